@@ -27,7 +27,6 @@ from rental_close.functions.months import month_label, parse_month
 from rental_close.operators.current import (KEY, current_bookings, current_feedbacks,
                                             current_financials)
 from rental_close.operators.feedback import normalize_feedbacks
-from rental_close.schemas import SNAPSHOT_COLUMNS
 from rental_close.session import configure, output_root
 from rental_close.sources.export_csv import (read_feedbacks_export, read_snapshot_export,
                                              write_feedbacks_export, write_snapshot_export)
@@ -135,5 +134,73 @@ def all_months_rows(spark: SparkSession, root: str) -> DataFrame:
     return close_of(Inputs(spark, root))
 
 
-__all__ = ["SNAPSHOT_COLUMNS", "snapshot_rows", "close_of", "monthly_close",
-           "monthly_close_all_months", "export_feedbacks", "feedback_export_of"]
+
+def changed_months_of(feeds: dict[str, DataFrame], cutoff: dt.datetime) -> DataFrame:
+    """Months with records received at or after ``cutoff``, with per-feed counts.
+
+    Records of all feeds are tagged, reduced to distinct ``record_id`` per feed
+    and counted in one aggregate per month.
+    """
+    parts = []
+    for name, feed in feeds.items():
+        recent = feed.where(F.col("month").isNotNull()
+                            & (F.col("received_at") >= F.lit(cutoff)))
+        parts.append(recent.select(F.lit(name).alias("feed"), "record_id", "month",
+                                   "received_at").dropDuplicates(["feed", "record_id"]))
+    records = parts[0]
+    for part in parts[1:]:
+        records = records.unionByName(part)
+    counts = [F.count(F.when(F.col("feed") == name, True)).alias(f"{name}_records")
+              for name in feeds]
+    return (records.groupBy("month")
+            .agg(*counts, F.max("received_at").alias("latest_received_at"))
+            .select(month_label("month").alias("month"), *[f"{n}_records" for n in feeds],
+                    "latest_received_at"))
+
+
+DEFAULT_CUTOFF = dt.datetime(2025, 12, 1)
+
+
+def changed_months_since(spark: SparkSession, root: str,
+                         cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Months whose bookings, financials or feedback got records since ``cutoff``."""
+    configure(spark)
+    inputs = Inputs(spark, root)
+    changed = changed_months_of({"booking": inputs.booking_feed,
+                                 "financial": inputs.financial_feed,
+                                 "feedback": inputs.feedback_feed}, cutoff)
+    return changed
+
+
+def changed_close_months(inputs: Inputs, cutoff: dt.datetime) -> list[dt.date]:
+    """Months with booking or financial records received at or after ``cutoff``.
+
+    The answer has at most one value per calendar month, so it is small by
+    construction; it is brought to the driver to prune the feeds' scans.
+    """
+    months = None
+    for feed in (inputs.booking_feed, inputs.financial_feed):
+        part = (feed.where(F.col("month").isNotNull() & (F.col("received_at") >= F.lit(cutoff)))
+                .select("month").distinct())
+        months = part if months is None else months.union(part)
+    return sorted({r.month for r in months.distinct().collect()})
+
+
+def incremental_monthly_close(spark: SparkSession, root: str,
+                              cutoff: dt.datetime = DEFAULT_CUTOFF,
+                              output: str | None = None) -> DataFrame:
+    """Close again only the months that changed since ``cutoff``.
+
+    Only those months' CSV folders are replaced (dynamic partition overwrite);
+    every other month's output stays as it was, and a rerun with the same cutoff
+    rewrites the same folders with the same rows.
+    """
+    configure(spark)
+    inputs = Inputs(spark, root)
+    out = os.path.join(output or output_root(spark, "monthly_close_all_months", root),
+                       "consolidated")
+    months = changed_close_months(inputs, cutoff)
+    labels = [m.strftime("%Y-%m") for m in months]
+    if months:
+        write_snapshot_export(close_of(inputs, months), out)
+    return read_snapshot_export(spark, out, labels)

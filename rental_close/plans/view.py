@@ -33,19 +33,22 @@ VIEW_NAME = "monthly_consolidated"
 
 
 def consolidated_view(properties: DataFrame, bookings: DataFrame, financials: DataFrame,
-                      feedbacks: DataFrame) -> DataFrame:
+                      feedbacks: DataFrame, complaints_as_map: bool = False) -> DataFrame:
     """The 16-column view over the property master and the current fact tables.
 
     ``bookings``, ``financials`` and ``feedbacks`` hold one row per key with raw
-    feed columns (complaints as text), e.g. from ``current_records``.
+    feed columns (complaints as text), e.g. from ``current_records``. Complaints
+    come out as JSON text, or as the parsed map with ``complaints_as_map=True``
+    for jobs that total them.
     """
+    complaints = complaints_or_empty("complaint_categories")
+    if not complaints_as_map:
+        complaints = complaints_json(complaints)
     b = bookings.select(*KEY, "num_reservations", "occupied_days",
                         F.col("gross_revenue").alias("_gross_b"))
     f = financials.select(*KEY, "platform_fee_pct", "extra_cost",
                           F.col("gross_revenue").alias("_gross_f"), "net_revenue")
-    fb = feedbacks.select(*KEY, "avg_rating",
-                          complaints_json(complaints_or_empty("complaint_categories"))
-                          .alias("complaint_categories"),
+    fb = feedbacks.select(*KEY, "avg_rating", complaints.alias("complaint_categories"),
                           summary_or_null("summary_ai").alias("summary_ai"))
     facts = b.join(f, KEY, "left").join(fb, KEY, "left")
     props = properties.select("property_id", "owner_name", "city", "state", "region")
@@ -60,12 +63,12 @@ def consolidated_view(properties: DataFrame, bookings: DataFrame, financials: Da
     )
 
 
-def view_from_inputs(inputs: Inputs) -> DataFrame:
+def view_from_inputs(inputs: Inputs, complaints_as_map: bool = False) -> DataFrame:
     """The view over the raw input tables: current records of each feed first."""
     return consolidated_view(inputs.rental_properties,
                              current_bookings(inputs.booking_feed),
                              current_financials(inputs.financial_feed),
-                             current_feedbacks(inputs.feedback_feed))
+                             current_feedbacks(inputs.feedback_feed), complaints_as_map)
 
 
 def monthly_consolidated(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +124,7 @@ def query_view_of(view: DataFrame, columns, where=None, order_by=()) -> DataFram
 QUERY_VIEW_COLUMNS = ("property_id", "owner_name", "month", "net_revenue", "margin_pct")
 
 
-def recife_net_question(view: DataFrame, city: str = "Recife",
+def city_month_net_question(view: DataFrame, city: str = "Recife",
                         month: str | dt.date = "2025-11-01") -> DataFrame:
     """The standard chat question: a city's month ordered by net revenue."""
     return query_view_of(
@@ -134,4 +137,4 @@ def recife_net_question(view: DataFrame, city: str = "Recife",
 def query_view(spark: SparkSession, root: str, city: str = "Recife",
                month: str | dt.date = "2025-11-01") -> DataFrame:
     """Net revenue and margin of one city's properties in one month, best first."""
-    return recife_net_question(monthly_consolidated(spark, root), city, month)
+    return city_month_net_question(monthly_consolidated(spark, root), city, month)

@@ -43,3 +43,22 @@ class Inputs:
 def read_stored(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one stored table (``properties``, ``bookings``, ...) written by the load."""
     return spark.read.schema(schemas.STORED[table]).parquet(path)
+
+
+def write_table(df: DataFrame, path: str, partition_by=("month",), dynamic: bool = False) -> None:
+    """Write ``df`` as a Parquet table at ``path``.
+
+    Fact tables are partitioned by ``month``. With ``dynamic=True`` only the
+    partitions present in ``df`` are replaced and every other month is left as
+    it was; otherwise the whole table is replaced.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+    writer.parquet(path)
+
+
+def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a table written by ``write_table`` with its declared schema, in schema order."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
