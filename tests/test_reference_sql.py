@@ -5,7 +5,7 @@ import os
 import pytest
 from conftest import assert_same_rows, duck_answer, sf_dir
 
-from rental_close.plans import close, feeds, quality, report, summaries, view
+from rental_close.plans import close, exports, feeds, load, quality, report, summaries, view
 from rental_close.reference_sql import reference_sql, reference_sql_files
 
 JOBS = {
@@ -55,6 +55,9 @@ JOBS = {
     "region_mismatches": quality.region_mismatches,
     "platform_fee": quality.platform_fee_job,
     "fee_mismatches": quality.fee_mismatches,
+    "dedupe_properties": load.dedupe_properties,
+    "upsert_properties": load.upsert_properties,
+    "select_snapshot": exports.select_snapshot,
 }
 JSON_COLUMNS = ("complaint_categories", "complaint_json")
 
