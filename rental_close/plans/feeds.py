@@ -263,3 +263,44 @@ def bookings_without_financials(spark: SparkSession, root: str) -> DataFrame:
     known = inputs.rental_properties.select("property_id")
     return (b.join(f, KEY, "left_anti").join(known, "property_id", "left_semi")
             .select(*KEY, "num_reservations", "gross_revenue"))
+
+
+RATING_LABEL = "Nota média"
+NO_RATING = "sem avaliação"
+NO_COMPLAINTS = "sem reclamações"
+COMPLAINTS_LABEL = "reclamações"
+
+
+def feedback_summary_text(rating, complaints):
+    """Summary sentence from a rating and a complaint map.
+
+    ``Nota média 4.20; reclamações: limpeza 3, checkin 1`` lists the categories
+    with complaints, most frequent first (ties by name); a month without a
+    rating or without complaints says so.
+    """
+    rating_text = F.when(rating.isNull(), F.lit(NO_RATING)).otherwise(
+        F.concat(F.lit(RATING_LABEL + " "), rating.cast("string")))
+    entries = F.map_entries(F.map_filter(complaints, lambda k, v: v > 0))
+    ordered = F.array_sort(entries, lambda a, b: F.when(a["value"] > b["value"], -1)
+                           .when(a["value"] < b["value"], 1)
+                           .when(a["key"] < b["key"], -1)
+                           .when(a["key"] > b["key"], 1).otherwise(0))
+    listed = F.array_join(F.transform(ordered, lambda e: F.concat(
+        e["key"], F.lit(" "), e["value"].cast("string"))), ", ")
+    complaint_text = F.when(F.size(entries) == 0, F.lit(NO_COMPLAINTS)).otherwise(
+        F.concat(F.lit(COMPLAINTS_LABEL + ": "), listed))
+    return F.concat(rating_text, F.lit("; "), complaint_text)
+
+
+def summarize_feedback_of(feedback_feed: DataFrame) -> DataFrame:
+    """Per current feedback record: rating, parsed complaints and a written summary."""
+    current = current_feedbacks(feedback_feed).select(
+        *KEY, "avg_rating", complaints_or_empty("complaint_categories").alias("m"))
+    return current.select(*KEY, "avg_rating", complaints_json("m").alias("complaint_categories"),
+                          feedback_summary_text(F.col("avg_rating"), F.col("m"))
+                          .alias("summary_ai"))
+
+
+def summarize_feedback(spark: SparkSession, root: str) -> DataFrame:
+    """The feedback summary of every property and month, written from its figures."""
+    return summarize_feedback_of(_inputs(spark, root).feedback_feed)

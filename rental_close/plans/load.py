@@ -32,7 +32,7 @@ from rental_close.operators.upsert import (first_property_records, has_repeated_
 from rental_close.plans.exports import exported_periods, select_snapshot_of
 from rental_close.plans.feeds import latest_feedbacks_of
 from rental_close.schemas import MONEY, PCT, PROPERTY_ATTRS
-from rental_close.session import configure, output_root
+from rental_close.session import configure, output_root, work_dir
 from rental_close.sources.export_csv import consolidated_lines_of, feedback_lines_of
 from rental_close.sources.fs import path_exists, read_marker, remove_own, write_marker
 from rental_close.sources.tables import Inputs, read_table, write_table
@@ -128,10 +128,17 @@ class Store:
         write_table(df, staging, partition_by=parts)
         return staging
 
-    def replace(self, table: str, df: DataFrame) -> None:
-        """Rewrite ``table`` whole with ``df``."""
-        staging = self._staged(df, table)
+    def replace(self, table: str, df: DataFrame, reads_table: bool = True) -> None:
+        """Rewrite ``table`` whole with ``df``.
+
+        When ``df`` reads the table itself it is staged first, so the table is
+        never overwritten while it is being read.
+        """
         parts = () if table == "properties" else ("month",)
+        if not reads_table:
+            write_table(df, self.table_path(table), partition_by=parts)
+            return
+        staging = self._staged(df, table)
         write_table(read_table(self.spark, staging, schemas.STORED[table]),
                     self.table_path(table), partition_by=parts)
         remove_own(self.spark, staging)
@@ -157,7 +164,7 @@ class Store:
         """Write the initial stored tables from the master and the feeds."""
         initial = initial_tables(inputs)
         for table in tables:
-            self.replace(table, initial[table])
+            self.replace(table, initial[table], reads_table=False)
 
 
 # ------------------------------------------------------------------ loading one month
@@ -229,6 +236,7 @@ def load_snapshot(spark: SparkSession, root: str, month: str | dt.date = "2025-1
     feeds; otherwise the tables left by earlier loads are the targets.
     """
     configure(spark)
+    work_dir(spark)
     inputs = Inputs(spark, root)
     store = Store(spark, output or output_root(spark, "load_snapshot", root))
     if fresh or not all(store.exists(t) for t in TABLES):
@@ -236,8 +244,9 @@ def load_snapshot(spark: SparkSession, root: str, month: str | dt.date = "2025-1
     lines = inputs.export_lines
     chosen = _chosen_periods(lines, label(month))
     cons_p, fb_p = chosen.get("consolidated"), chosen.get("feedbacks")
-    cons = _period_rows(consolidated_lines_of(lines), cons_p) if cons_p else None
-    fb = _period_rows(feedback_lines_of(lines), fb_p) if fb_p else None
+    # Each batch is parsed once and checkpointed; validation, counts and writes reuse it.
+    cons = _period_rows(consolidated_lines_of(lines), cons_p).checkpoint() if cons_p else None
+    fb = _period_rows(feedback_lines_of(lines), fb_p).checkpoint() if fb_p else None
     report, apply = plan_load(store, cons, cons_p, fb, fb_p)
     apply_load(store, apply, loaded_at)
     path = os.path.join(store.path, "report")
@@ -256,6 +265,7 @@ def load_all_snapshots(spark: SparkSession, root: str, loaded_at: dt.datetime =
     uninterrupted replay.
     """
     configure(spark)
+    work_dir(spark)
     inputs = Inputs(spark, root)
     store = Store(spark, output or output_root(spark, "load_all_snapshots", root))
     progress = os.path.join(store.path, "_progress")
@@ -266,7 +276,9 @@ def load_all_snapshots(spark: SparkSession, root: str, loaded_at: dt.datetime =
     # Exported months are bounded by the calendar; the replay walks them in order.
     pairs = {(r.dataset, r.period) for r in exported_periods(lines).collect()}
     periods = sorted({p for _, p in pairs})
-    cons_all, fb_all = consolidated_lines_of(lines), feedback_lines_of(lines)
+    # The export lines are parsed once and checkpointed; every month's load reuses them.
+    cons_all = consolidated_lines_of(lines).checkpoint()
+    fb_all = feedback_lines_of(lines).checkpoint()
     report_root = os.path.join(store.path, "report")
     for period in periods:
         if read_marker(spark, os.path.join(progress, f"{period}.done")) is not None:

@@ -54,6 +54,7 @@ FIELD_PATTERN = r'\G,("(?:[^"]|"")*"|[^,]*)'
 
 def _write(df: DataFrame, path: str) -> None:
     (df.withColumn("period", F.col("month"))
+       .hint("rebalance", "period")
        .write.partitionBy("period")
        .mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
@@ -65,7 +66,8 @@ def write_snapshot_export(snapshot: DataFrame, path: str) -> None:
     """Write snapshot rows as one CSV folder per month under ``path``.
 
     Only the months present in ``snapshot`` are replaced (dynamic partition
-    overwrite); the 17 columns keep their order and the header.
+    overwrite); the 17 columns keep their order and the header. Rows are
+    rebalanced on the month first, so each month folder gets few files.
     """
     _write(snapshot.select(*schemas.SNAPSHOT_COLUMNS), path)
 

@@ -51,7 +51,14 @@ def write_table(df: DataFrame, path: str, partition_by=("month",), dynamic: bool
     Fact tables are partitioned by ``month``. With ``dynamic=True`` only the
     partitions present in ``df`` are replaced and every other month is left as
     it was; otherwise the whole table is replaced.
+
+    Rows are rebalanced on the partition columns first: adaptive execution
+    gathers each month into few tasks and splits a month too large for one
+    task, so every month gets a few files of a useful size instead of one small
+    file per month from every task.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
