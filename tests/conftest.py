@@ -35,8 +35,7 @@ def root():
 
 @pytest.fixture(scope="session")
 def odd_root():
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    return os.path.join(data_root(), "odd")
 
 
 def duck_answer(sql: str, root: str) -> pd.DataFrame:
