@@ -159,3 +159,48 @@ def close_report(spark: SparkSession, root: str, month: str | dt.date = "2025-11
     """The monthly close report of ``month`` as text lines."""
     label = parse_month(month).strftime("%Y-%m")
     return report_lines_of(_close(spark, root, [month]), label)
+
+
+def month_over_month_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Per property and booked month: gross and net beside the previous booked month's.
+
+    The window runs per property over its booked months, a group bounded by the
+    calendar, so no task holds more than one property's months.
+    """
+    snapshot = _close(spark, root)
+    window = Window.partitionBy("property_id").orderBy("month")
+    return snapshot.select(
+        "property_id", "month", "gross_revenue", "net_revenue",
+        F.lag("month").over(window).alias("previous_month"),
+        F.lag("gross_revenue").over(window).alias("previous_gross"),
+        F.lag("net_revenue").over(window).alias("previous_net"),
+    ).withColumn("gross_change", (F.col("gross_revenue") - F.col("previous_gross"))
+                 .cast("decimal(18,2)"))
+
+
+def owner_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, each owner's share of the portfolio's gross revenue, in percent.
+
+    Owner totals and month totals are both aggregates; the month totals (one row
+    per month) are joined back on the month.
+    """
+    snapshot = _close(spark, root)
+    owners = snapshot.groupBy("month", "owner_name").agg(
+        F.count(F.lit(1)).alias("properties"), sum_or_zero("gross_revenue").alias("owner_gross"))
+    months = snapshot.groupBy("month").agg(sum_or_zero("gross_revenue").alias("month_gross"))
+    share = F.when(F.col("month_gross") > 0,
+                   F.round(F.col("owner_gross") * 100 / F.col("month_gross"), 2))
+    return owners.join(months, "month").select(
+        "month", "owner_name", "properties", "owner_gross", share.cast("decimal(18,2)")
+        .alias("gross_share_pct"))
+
+
+def portfolio_ytd(spark: SparkSession, root: str) -> DataFrame:
+    """Year-to-date gross and net revenue of the portfolio at each closed month."""
+    kpis = kpis_of(_close(spark, root)).withColumn("year", F.substring("month", 1, 4))
+    window = (Window.partitionBy("year").orderBy("month")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return kpis.select(
+        "month", "total_gross", "total_net",
+        F.sum("total_gross").over(window).cast("decimal(18,2)").alias("ytd_gross"),
+        F.sum("total_net").over(window).cast("decimal(18,2)").alias("ytd_net"))

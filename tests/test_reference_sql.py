@@ -28,6 +28,9 @@ JOBS = {
     "owner_month_summary": report.owner_month_summary,
     "top_properties": report.top_properties,
     "top_properties_by_region": report.top_properties_by_region,
+    "month_over_month_revenue": report.month_over_month_revenue,
+    "owner_concentration": report.owner_concentration,
+    "portfolio_ytd": report.portfolio_ytd,
     "latest_bookings": feeds.latest_bookings,
     "latest_financials": feeds.latest_financials,
     "latest_feedbacks": feeds.latest_feedbacks,
