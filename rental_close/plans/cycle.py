@@ -22,7 +22,7 @@ from rental_close.functions.months import label, month_from_label, parse_month
 from rental_close.plans.close import monthly_close
 from rental_close.plans.load import LOADED_AT, Store, apply_load, plan_load
 from rental_close.plans.view import consolidated_view, negative_margin_last_month_of
-from rental_close.session import configure, output_root
+from rental_close.session import configure, output_root, work_dir
 from rental_close.sources.export_csv import read_feedbacks_export
 from rental_close.sources.tables import Inputs
 
@@ -39,6 +39,7 @@ def monthly_cycle(spark: SparkSession, root: str, month: str | dt.date = "2025-1
                   output: str | None = None) -> DataFrame:
     """Run the month's close, export, load, flagship question and notification."""
     configure(spark)
+    work_dir(spark)
     inputs = Inputs(spark, root)
     out = output or output_root(spark, "monthly_cycle", root)
     period = label(month)
@@ -50,10 +51,11 @@ def monthly_cycle(spark: SparkSession, root: str, month: str | dt.date = "2025-1
     n_snapshot, n_feedback = snapshot.count(), feedback.count()
 
     store = Store(spark, os.path.join(out, "store"))
-    store.initialize(inputs)
+    store.initialize(inputs, hold=True)
     report, apply = plan_load(store, snapshot_rows, period,
                               feedback_rows if n_feedback else None, period)
     apply_load(store, apply, loaded_at)
+    store.flush()
 
     view = consolidated_view(store.read("properties"), store.read("bookings"),
                              store.read("financials"), store.read("feedbacks"))

@@ -107,25 +107,36 @@ def feedbacks_batch(feedback_rows: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ the store
 
 class Store:
-    """The stored tables under one folder, written through staging copies."""
+    """The stored tables under one folder, written through staging copies.
+
+    Freshly initialized tables may be held as checkpointed DataFrames (``base``)
+    until their first upsert or ``flush``, so a fresh load writes each table once
+    instead of writing it, then rewriting the months its batch touches.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.base: dict[str, DataFrame] = {}
 
     def table_path(self, table: str) -> str:
         return os.path.join(self.path, "tables", table)
 
     def read(self, table: str) -> DataFrame:
+        if table in self.base:
+            return self.base[table]
         return read_table(self.spark, self.table_path(table), schemas.STORED[table])
 
     def exists(self, table: str) -> bool:
-        return path_exists(self.spark, os.path.join(self.table_path(table), "_SUCCESS"))
+        return table in self.base or path_exists(
+            self.spark, os.path.join(self.table_path(table), "_SUCCESS"))
+
+    def _parts(self, table: str) -> tuple:
+        return () if table == "properties" else ("month",)
 
     def _staged(self, df: DataFrame, table: str) -> DataFrame:
         staging = os.path.join(self.path, "_staging", f"{table}-{uuid.uuid4().hex}")
-        parts = () if table == "properties" else ("month",)
-        write_table(df, staging, partition_by=parts)
+        write_table(df, staging, partition_by=self._parts(table))
         return staging
 
     def replace(self, table: str, df: DataFrame, reads_table: bool = True) -> None:
@@ -134,18 +145,22 @@ class Store:
         When ``df`` reads the table itself it is staged first, so the table is
         never overwritten while it is being read.
         """
-        parts = () if table == "properties" else ("month",)
         if not reads_table:
-            write_table(df, self.table_path(table), partition_by=parts)
+            write_table(df, self.table_path(table), partition_by=self._parts(table))
             return
         staging = self._staged(df, table)
         write_table(read_table(self.spark, staging, schemas.STORED[table]),
-                    self.table_path(table), partition_by=parts)
+                    self.table_path(table), partition_by=self._parts(table))
         remove_own(self.spark, staging)
 
     def upsert(self, table: str, batch: DataFrame, loaded_at: dt.datetime) -> None:
         """Upsert ``batch``; fact tables rewrite only the months the batch touches."""
         keys, columns = KEYS[table], MEASURES[table]
+        if table in self.base:
+            merged = upsert(self.base.pop(table), batch, keys, columns, loaded_at)
+            self.replace(table, merged.select(*schemas.STORED[table].fieldNames()),
+                         reads_table=False)
+            return
         if table == "properties":
             self.replace(table, upsert(self.read(table), batch, keys, columns, loaded_at))
             return
@@ -160,11 +175,23 @@ class Store:
                     self.table_path(table), dynamic=True)
         remove_own(self.spark, staging)
 
-    def initialize(self, inputs: Inputs, tables=TABLES) -> None:
-        """Write the initial stored tables from the master and the feeds."""
+    def initialize(self, inputs: Inputs, tables=TABLES, hold: bool = False) -> None:
+        """Build the initial tables from the master and the feeds.
+
+        They are written at once, or with ``hold`` kept as checkpointed
+        DataFrames until ``flush`` or their first upsert writes them.
+        """
         initial = initial_tables(inputs)
         for table in tables:
-            self.replace(table, initial[table], reads_table=False)
+            if hold:
+                self.base[table] = initial[table].checkpoint()
+            else:
+                self.replace(table, initial[table], reads_table=False)
+
+    def flush(self) -> None:
+        """Write every table still held as a checkpointed DataFrame."""
+        for table in list(self.base):
+            self.replace(table, self.base.pop(table), reads_table=False)
 
 
 # ------------------------------------------------------------------ loading one month
@@ -240,7 +267,7 @@ def load_snapshot(spark: SparkSession, root: str, month: str | dt.date = "2025-1
     inputs = Inputs(spark, root)
     store = Store(spark, output or output_root(spark, "load_snapshot", root))
     if fresh or not all(store.exists(t) for t in TABLES):
-        store.initialize(inputs)
+        store.initialize(inputs, hold=True)
     lines = inputs.export_lines
     chosen = _chosen_periods(lines, label(month))
     cons_p, fb_p = chosen.get("consolidated"), chosen.get("feedbacks")
@@ -249,6 +276,7 @@ def load_snapshot(spark: SparkSession, root: str, month: str | dt.date = "2025-1
     fb = _period_rows(feedback_lines_of(lines), fb_p).checkpoint() if fb_p else None
     report, apply = plan_load(store, cons, cons_p, fb, fb_p)
     apply_load(store, apply, loaded_at)
+    store.flush()
     path = os.path.join(store.path, "report")
     write_table(spark.createDataFrame(report, REPORT), path, partition_by=())
     return read_table(spark, path, REPORT)
@@ -269,9 +297,12 @@ def load_all_snapshots(spark: SparkSession, root: str, loaded_at: dt.datetime =
     inputs = Inputs(spark, root)
     store = Store(spark, output or output_root(spark, "load_all_snapshots", root))
     progress = os.path.join(store.path, "_progress")
-    if read_marker(spark, os.path.join(progress, "started")) is None:
-        store.initialize(inputs)
-        write_marker(spark, os.path.join(progress, "started"), "initialized")
+    started_marker = os.path.join(progress, "started")
+    started = read_marker(spark, started_marker) is not None
+    if not started:
+        # Held until the first month's writes; until the marker exists a restart
+        # simply starts again from the master and the feeds.
+        store.initialize(inputs, hold=True)
     lines = inputs.export_lines
     # Exported months are bounded by the calendar; the replay walks them in order.
     pairs = {(r.dataset, r.period) for r in exported_periods(lines).collect()}
@@ -292,7 +323,14 @@ def load_all_snapshots(spark: SparkSession, root: str, loaded_at: dt.datetime =
             write_table(spark.createDataFrame(rows, T.StructType(
                 [f for f in REPORT.fields if f.name != "period"])), saved, partition_by=())
         apply_load(store, apply, loaded_at)
+        if not started:
+            store.flush()
+            write_marker(spark, started_marker, "initialized")
+            started = True
         write_marker(spark, os.path.join(progress, f"{period}.done"), "done")
+    if not started:
+        store.flush()
+        write_marker(spark, started_marker, "initialized")
     if not periods:
         return spark.createDataFrame([], REPORT).select(
             "period", *[c for c in REPORT.fieldNames() if c != "period"])
@@ -307,13 +345,15 @@ def load_all_snapshots(spark: SparkSession, root: str, loaded_at: dt.datetime =
 def _upsert_job(spark: SparkSession, root: str, table: str, batch_of, month, loaded_at,
                 output: str | None) -> DataFrame:
     configure(spark)
+    work_dir(spark)
     inputs = Inputs(spark, root)
     store = Store(spark, output or output_root(spark, f"upsert_{table}", root))
-    store.initialize(inputs, tables=(table,))
+    store.initialize(inputs, tables=(table,), hold=True)
     batch = batch_of(inputs, label(month))
     if batch is not None:
         store.upsert(table, batch, loaded_at)
-    return store.read(table)
+    store.flush()
+    return read_table(spark, store.table_path(table), schemas.STORED[table])
 
 
 def _snapshot_batch(inputs: Inputs, month: str) -> DataFrame | None:
