@@ -104,6 +104,25 @@ def feedbacks_batch(feedback_rows: DataFrame) -> DataFrame:
                                 F.lit(None).cast("string").alias("summary_ai"))
 
 
+def split_consolidated(snapshot_rows: DataFrame) -> dict[str, DataFrame]:
+    """Project snapshot rows into the property, booking and financial batches.
+
+    Both fact batches carry the reconciled gross; missing measures load as 0.
+    """
+    return {"properties": properties_batch(snapshot_rows),
+            "bookings": bookings_batch(snapshot_rows),
+            "financials": financials_batch(snapshot_rows)}
+
+
+def fill_load_defaults(df: DataFrame, table: str) -> DataFrame:
+    """Missing booking or financial measures as 0, cast back to their column types."""
+    schema = schemas.STORED[table]
+    measures = [m for m in MEASURES[table] if m in df.columns]
+    return df.select(*[
+        F.coalesce(F.col(c), F.lit(0)).cast(schema[c].dataType).alias(c) if c in measures
+        else F.col(c) for c in df.columns])
+
+
 # ------------------------------------------------------------------ the store
 
 class Store:
@@ -211,9 +230,7 @@ def plan_load(store: Store, snapshot_rows: DataFrame | None, cons_period: str |
     snapshot_ok = False
     if snapshot_rows is not None:
         snapshot_ok = not has_repeated_keys(snapshot_rows, KEY)
-        batches = {"properties": properties_batch(snapshot_rows),
-                   "bookings": bookings_batch(snapshot_rows),
-                   "financials": financials_batch(snapshot_rows)}
+        batches = split_consolidated(snapshot_rows)
         for table in ("properties", "bookings", "financials"):
             if not snapshot_ok:
                 report.append(_rejected(store, table, cons_period))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rental_close import schemas
+from rental_close.sources.fs import has_data_files, path_exists
 
 
 def table_path(root: str, name: str) -> str:
@@ -69,3 +71,31 @@ def write_table(df: DataFrame, path: str, partition_by=("month",), dynamic: bool
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a table written by ``write_table`` with its declared schema, in schema order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def conform_table(df: DataFrame, table: str) -> DataFrame:
+    """Turn records into stored table ``table``: declared columns in order, each cast
+    to its type; a column the records lack becomes a typed NULL."""
+    schema = schemas.STORED[table]
+    present = set(df.columns)
+    return df.select(*[
+        (df[f.name].cast(f.dataType) if f.name in present
+         else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields])
+
+
+def ensure_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Create the four stored tables under ``root`` if absent; return their paths.
+
+    A missing table is written empty with its declared schema (facts partitioned
+    by month); an existing one is left alone.
+    """
+    paths = {}
+    for table, schema in schemas.STORED.items():
+        path = os.path.join(root, table)
+        paths[table] = path
+        if path_exists(spark, os.path.join(path, "_SUCCESS")) or has_data_files(spark, path):
+            continue
+        parts = () if table == "properties" else ("month",)
+        write_table(spark.createDataFrame([], schema), path, partition_by=parts)
+    return paths

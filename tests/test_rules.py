@@ -149,3 +149,35 @@ def test_snapshot_csv_round_trip_is_exact(spark):
     expected = df.withColumn("state", F.when(F.col("state") != "", F.col("state")))
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, expected.collect()),
                                                                   key=repr)
+
+
+def test_conform_pack_split_and_key_checks(spark):
+    from rental_close.functions.complaints import pack_complaints
+    from rental_close.operators.checks import duplicate_keys
+    from rental_close.plans.load import fill_load_defaults, split_consolidated
+    from rental_close.sources.tables import conform_table, ensure_tables, read_stored
+
+    raw = spark.createDataFrame([("P1", "2025-11-01", "3")], "property_id string, month string, num_reservations string")
+    conformed = conform_table(raw, "bookings")
+    assert conformed.schema == schemas.BOOKINGS
+    assert conformed.first().asDict() == {"property_id": "P1", "month": dt.date(2025, 11, 1),
+                                          "num_reservations": 3, "occupied_days": None,
+                                          "gross_revenue": None, "created_at": None}
+    assert fill_load_defaults(conformed, "bookings").first().occupied_days == 0
+    counts = spark.createDataFrame([("P1", 1, 0, 2)], "property_id string, limpeza int, manutencao int, checkin int")
+    assert pack_complaints(counts).first().complaint_categories == {"limpeza": 1, "manutencao": 0, "checkin": 2}
+    facts = spark.createDataFrame([("P1", 1), ("P1", 1), ("P2", 1), (None, 2)], "property_id string, m int")
+    assert set(map(tuple, duplicate_keys(facts, ["property_id", "m"]).collect())) == {
+        (None, 2, 1), ("P1", 1, 2)}
+    snap = spark.createDataFrame([("P1", "Ana", None, None, None, None, dt.date(2025, 11, 1), None,
+                                   None, None, None, None, None, None, D("5.00"), None, None)],
+                                 T.StructType([T.StructField("month", T.DateType())
+                                               if f.name == "month" else f
+                                               for f in schemas.SNAPSHOT.fields]))
+    parts = split_consolidated(snap)
+    assert parts["bookings"].first().gross_revenue == D("5.00")
+    assert parts["financials"].first().net_revenue == D("0.00")
+    root = tempfile.mkdtemp(prefix="rc-tables-")
+    paths = ensure_tables(spark, root)
+    assert read_stored(spark, paths["financials"], "financials").count() == 0
+    assert ensure_tables(spark, root) == paths
