@@ -94,7 +94,10 @@ def inactive_with_bookings(spark: SparkSession, root: str) -> DataFrame:
 def never_booked_properties(spark: SparkSession, root: str) -> DataFrame:
     """Master properties with no booking record of a known month, ids compared exactly."""
     inputs = _inputs(spark, root)
-    booked = inputs.booking_feed.where(F.col("month").isNotNull()).select("property_id")
+    # Distinct ids first: each task collapses its own rows, so a property with a
+    # flood of booking rows sends one row per task to the anti join.
+    booked = (inputs.booking_feed.where(F.col("month").isNotNull())
+              .select("property_id").distinct())
     return inputs.rental_properties.join(booked, "property_id", "left_anti").select(
         "property_id", "owner_name", "city", "status", "created_at")
 
