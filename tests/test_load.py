@@ -7,6 +7,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from conftest import sf_dir
 from conftest import duck_answer
 from export_reference import export_rows
 
@@ -115,6 +116,12 @@ def _compare(df, expected, keys, columns, json_cols=("complaint_categories",)):
                 assert _norm(a) == _norm(b), (key, c, a, b)
 
 
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request):
+    return sf_dir(request.param)
+
+
 @pytest.fixture(scope="module")
 def sample(root):
     bad, good = export_rows(root)

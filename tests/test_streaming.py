@@ -11,6 +11,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from conftest import sf_dir
 
 from rental_close.plans import feeds, load, quality, report
 from rental_close.sources.tables import Inputs
@@ -35,6 +36,12 @@ def _split(src_root, dst_root, name, parts, first_round):
     return pending
 
 
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request):
+    return sf_dir(request.param)
+
+
 @pytest.fixture
 def streamed_root(root):
     base = tempfile.mkdtemp(prefix="rc-stream-")
