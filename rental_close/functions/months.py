@@ -57,3 +57,13 @@ def previous_month(as_of: str | dt.date) -> dt.date:
 def label(value: str | dt.date) -> str:
     """``YYYY-MM`` label of a month given in any form ``parse_month`` takes."""
     return parse_month(value).strftime("%Y-%m")
+
+
+def local_instant(value: dt.datetime | str) -> Column:
+    """A timestamp without time zone as a literal, read as written.
+
+    Built from text, so neither the Python process's zone nor the session's
+    zone shifts it.
+    """
+    text = value if isinstance(value, str) else value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.lit(text).cast("timestamp_ntz")

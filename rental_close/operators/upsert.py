@@ -15,7 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rental_close.schemas import PROPERTY_ATTRS, TS
+from rental_close.functions.months import local_instant
+from rental_close.schemas import PROPERTY_ATTRS
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys, columns,
@@ -31,7 +32,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys, columns,
     values = [F.when(in_batch, F.col(f"_b_{c}")).otherwise(F.col(f"_t_{c}")).alias(c)
               for c in columns]
     created = F.when(F.col("_in_t"), F.col("_t_created_at")).otherwise(
-        F.lit(loaded_at).cast(TS)).alias("created_at")
+        local_instant(loaded_at)).alias("created_at")
     return joined.select(*keys, *values, created)
 
 

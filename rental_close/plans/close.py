@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rental_close.functions.money import margin_pct, occupancy_pct, reconciled_gross
-from rental_close.functions.months import month_label, parse_month
+from rental_close.functions.months import local_instant, month_label, parse_month
 from rental_close.operators.current import (KEY, current_bookings, current_feedbacks,
                                             current_financials)
 from rental_close.operators.feedback import normalize_feedbacks
@@ -144,7 +144,7 @@ def changed_months_of(feeds: dict[str, DataFrame], cutoff: dt.datetime) -> DataF
     parts = []
     for name, feed in feeds.items():
         recent = feed.where(F.col("month").isNotNull()
-                            & (F.col("received_at") >= F.lit(cutoff)))
+                            & (F.col("received_at") >= local_instant(cutoff)))
         parts.append(recent.select(F.lit(name).alias("feed"), "record_id", "month",
                                    "received_at").dropDuplicates(["feed", "record_id"]))
     records = parts[0]
@@ -180,7 +180,7 @@ def changed_close_months(inputs: Inputs, cutoff: dt.datetime) -> list[dt.date]:
     """
     months = None
     for feed in (inputs.booking_feed, inputs.financial_feed):
-        part = (feed.where(F.col("month").isNotNull() & (F.col("received_at") >= F.lit(cutoff)))
+        part = (feed.where(F.col("month").isNotNull() & (F.col("received_at") >= local_instant(cutoff)))
                 .select("month").distinct())
         months = part if months is None else months.union(part)
     return sorted({r.month for r in months.distinct().collect()})

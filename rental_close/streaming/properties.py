@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rental_close import schemas
+from rental_close.functions.months import local_instant
 from rental_close.operators.upsert import first_property_records
 from rental_close.schemas import PROPERTY_ATTRS, TS
 from rental_close.session import configure, output_root
@@ -42,7 +43,7 @@ def merge_property_updates(stored: DataFrame, updates: DataFrame,
     created = current.select("property_id", "created_at")
     return (winners.join(created, "property_id", "left")
             .select("property_id", *PROPERTY_ATTRS,
-                    F.coalesce(F.col("created_at"), F.lit(loaded_at).cast(TS)).alias("created_at"),
+                    F.coalesce(F.col("created_at"), local_instant(loaded_at)).alias("created_at"),
                     F.col("received_at").alias("updated_from")))
 
 
