@@ -31,9 +31,13 @@ def upsert(target: DataFrame, batch: DataFrame, keys, columns,
     in_batch = F.coalesce(F.col("_in_b"), F.lit(False))
     values = [F.when(in_batch, F.col(f"_b_{c}")).otherwise(F.col(f"_t_{c}")).alias(c)
               for c in columns]
-    created = F.when(F.col("_in_t"), F.col("_t_created_at")).otherwise(
-        local_instant(loaded_at)).alias("created_at")
-    return joined.select(*keys, *values, created)
+    created = stamp_created_at(F.col("_in_t"), F.col("_t_created_at"), loaded_at)
+    return joined.select(*keys, *values, created.alias("created_at"))
+
+
+def stamp_created_at(in_target, target_created_at, loaded_at: dt.datetime):
+    """Creation time: kept for a key already stored, the load time for a new key."""
+    return F.when(in_target, target_created_at).otherwise(local_instant(loaded_at))
 
 
 def upsert_counts(target_keys: DataFrame, batch_keys: DataFrame, keys) -> dict[str, int]:

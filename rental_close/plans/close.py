@@ -33,16 +33,32 @@ from rental_close.sources.export_csv import (read_feedbacks_export, read_snapsho
 from rental_close.sources.tables import Inputs
 
 
-def snapshot_rows(properties: DataFrame, bookings: DataFrame,
-                  financials: DataFrame) -> DataFrame:
-    """The 17 snapshot columns over the master and current booking and financial rows."""
+def join_financials(bookings: DataFrame, financials: DataFrame) -> DataFrame:
+    """Bookings with the financial record of the same property and month, if any.
+
+    Both gross figures are kept under their own names.
+    """
     b = bookings.select(*KEY, "num_reservations",
                         F.col("gross_revenue").alias("gross_booking_revenue"), "occupied_days")
     f = financials.select(*KEY, "platform_fee_pct", "extra_cost",
                           F.col("gross_revenue").alias("gross_financial_revenue"), "net_revenue")
-    facts = b.join(f, KEY, "left")
+    return b.join(f, KEY, "left")
+
+
+def join_bookings(properties: DataFrame, facts: DataFrame) -> DataFrame:
+    """Property columns for every booked row of a property in the master; status unfiltered."""
     props = properties.select("property_id", "owner_name", "city", "state", "region", "status")
-    rows = props.join(facts, "property_id", "inner")
+    return props.join(facts, "property_id", "inner")
+
+
+def snapshot_rows(properties: DataFrame, bookings: DataFrame,
+                  financials: DataFrame) -> DataFrame:
+    """The 17 snapshot columns over the master and current booking and financial rows.
+
+    The fact join runs first, on the key both current tables are partitioned
+    by, and only its result meets the master.
+    """
+    rows = join_bookings(properties, join_financials(bookings, financials))
     gross = reconciled_gross("gross_financial_revenue", "gross_booking_revenue")
     return rows.select(
         "property_id", "owner_name", "city", "state", "region", "status",

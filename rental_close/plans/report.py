@@ -27,7 +27,7 @@ def _close(spark: SparkSession, root: str, months=None) -> DataFrame:
     return close_of(Inputs(spark, root), months)
 
 
-def kpis_of(snapshot: DataFrame, by=("month",)) -> DataFrame:
+def kpi_totals(snapshot: DataFrame, by=("month",)) -> DataFrame:
     """Row count, total gross, total net and the mean rounded occupancy per group."""
     return snapshot.groupBy(*by).agg(
         F.count(F.lit(1)).alias("properties"),
@@ -39,7 +39,7 @@ def kpis_of(snapshot: DataFrame, by=("month",)) -> DataFrame:
 
 def monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
     """The three portfolio KPIs of the close for every month."""
-    return kpis_of(_close(spark, root))
+    return kpi_totals(_close(spark, root))
 
 
 def ranking_order() -> tuple[Column, Column]:
@@ -68,7 +68,7 @@ def top_properties_by_region(spark: SparkSession, root: str, k: int = 5) -> Data
 
 def owner_month_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per owner, exactly as stored, and month: properties, gross, net, mean occupancy."""
-    return kpis_of(_close(spark, root), by=("owner_name", "month")).select(
+    return kpi_totals(_close(spark, root), by=("owner_name", "month")).select(
         "owner_name", "month", "properties", "total_gross", "total_net", "mean_occupancy")
 
 
@@ -197,7 +197,7 @@ def owner_concentration(spark: SparkSession, root: str) -> DataFrame:
 
 def portfolio_ytd(spark: SparkSession, root: str) -> DataFrame:
     """Year-to-date gross and net revenue of the portfolio at each closed month."""
-    kpis = kpis_of(_close(spark, root)).withColumn("year", F.substring("month", 1, 4))
+    kpis = kpi_totals(_close(spark, root)).withColumn("year", F.substring("month", 1, 4))
     window = (Window.partitionBy("year").orderBy("month")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return kpis.select(

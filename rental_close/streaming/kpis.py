@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 from rental_close.functions.money import margin_pct, occupancy_pct, reconciled_gross
 from rental_close.functions.months import month_label
 from rental_close.operators.current import KEY, keyed_rows
-from rental_close.plans.report import kpis_of
+from rental_close.plans.report import kpi_totals
 from rental_close.schemas import MONEY, PCT
 from rental_close.session import configure, output_root
+from rental_close.sources.fs import remove_own
 from rental_close.sources.tables import Inputs
 from rental_close.streaming.runtime import KeyedTable, feed_stream, run_to_end
 
@@ -81,7 +82,7 @@ def kpis_from_current(current: DataFrame, properties: DataFrame) -> DataFrame:
     snapshot = rows.select(month_label("month").alias("month"), gross.alias("gross_revenue"),
                            "net_revenue", occupancy_pct("occupied_days").alias("occupancy_pct"),
                            margin_pct("net_revenue", gross).alias("margin_pct"))
-    return kpis_of(snapshot).select(*KPIS.fieldNames())
+    return kpi_totals(snapshot).select(*KPIS.fieldNames())
 
 
 def stream_month_kpis(spark: SparkSession, root: str, output: str | None = None,
@@ -99,6 +100,7 @@ def stream_month_kpis(spark: SparkSession, root: str, output: str | None = None,
         current.replace_rows(staged)
         touched = current.read().where(F.col("month").isin(months))
         kpis.replace_rows(kpis_from_current(touched, properties))
+        remove_own(spark, staging)
 
     tagged = tagged_facts(feed_stream(spark, root, "booking_feed", max_files_per_trigger),
                           feed_stream(spark, root, "financial_feed", max_files_per_trigger))
