@@ -224,4 +224,5 @@ def answer_questions(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     work_dir(spark)
     inputs = Inputs(spark, root)
-    return answer_questions_of(inputs.chat_questions, view_from_inputs(inputs))
+    view = view_from_inputs(inputs, feedback_columns=("avg_rating", "complaint_categories"))
+    return answer_questions_of(inputs.chat_questions, view)

@@ -19,15 +19,16 @@ from rental_close.functions.money import exact_mean, sum_or_zero
 from rental_close.functions.months import parse_month
 from rental_close.functions.text import pairs_text
 from rental_close.plans.view import (QUERY_VIEW_COLUMNS, city_month_net_question,
-                                     monthly_consolidated, view_from_inputs)
+                                     view_from_inputs)
 from rental_close.schemas import MONEY, PCT, RATING
 from rental_close.session import configure
 from rental_close.sources.tables import Inputs
 
 
-def _view(spark: SparkSession, root: str, complaints_as_map: bool = False) -> DataFrame:
+def _view(spark: SparkSession, root: str, complaints_as_map: bool = False,
+          feedback_columns=()) -> DataFrame:
     configure(spark)
-    return view_from_inputs(Inputs(spark, root), complaints_as_map)
+    return view_from_inputs(Inputs(spark, root), complaints_as_map, feedback_columns)
 
 
 def region_month_summary_of(view: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def region_month_summary_of(view: DataFrame) -> DataFrame:
 
 def region_month_summary(spark: SparkSession, root: str) -> DataFrame:
     """Region-by-month portfolio summary from the consolidated view."""
-    return region_month_summary_of(_view(spark, root))
+    return region_month_summary_of(_view(spark, root, feedback_columns=("avg_rating",)))
 
 
 def city_month_summary_of(view: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def city_month_summary_of(view: DataFrame) -> DataFrame:
 
 def city_month_summary(spark: SparkSession, root: str) -> DataFrame:
     """City-by-month summary; spelling variants of a city stay separate groups."""
-    return city_month_summary_of(_view(spark, root))
+    return city_month_summary_of(_view(spark, root, feedback_columns=("avg_rating",)))
 
 
 def complaints_by_region_of(view_with_map: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ def complaints_by_region_of(view_with_map: DataFrame) -> DataFrame:
 
 def complaints_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Cleaning, maintenance and check-in complaints per region and month."""
-    return complaints_by_region_of(_view(spark, root, complaints_as_map=True))
+    return complaints_by_region_of(_view(spark, root, complaints_as_map=True,
+                                         feedback_columns=("complaint_categories",)))
 
 
 def negative_margin_by_region_month_of(view: DataFrame) -> DataFrame:
@@ -114,7 +116,8 @@ def low_rated_properties_of(view: DataFrame, month: str | dt.date = "2025-11-01"
 def low_rated_properties(spark: SparkSession, root: str, month: str | dt.date = "2025-11-01",
                          threshold: float = 3.00) -> DataFrame:
     """A common chat question: poorly rated properties of a month."""
-    return low_rated_properties_of(_view(spark, root), month, threshold)
+    return low_rated_properties_of(
+        _view(spark, root, feedback_columns=("avg_rating", "complaint_categories")), month, threshold)
 
 
 def preview_of(ordered: DataFrame, order_by, n: int = 20) -> DataFrame:
@@ -137,8 +140,7 @@ def preview_order():
 def preview_rows(spark: SparkSession, root: str, n: int = 20, city: str = "Recife",
                  month: str | dt.date = "2025-11-01") -> DataFrame:
     """The chat reply's cap: the first ``n`` rows of the standard question."""
-    view = monthly_consolidated(spark, root)
-    answer = city_month_net_question(view, city, month)
+    answer = city_month_net_question(_view(spark, root), city, month)
     return preview_of(answer, preview_order(), n)
 
 

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from rental_close.functions.complaints import complaints_json, complaints_or_empty
 from rental_close.functions.money import margin_pct, reconciled_gross
 from rental_close.functions.months import parse_month, previous_month
-from rental_close.operators.current import (KEY, current_bookings, current_feedbacks,
-                                            current_financials)
+from rental_close.functions.complaints import COMPLAINT_MAP as MAP_TYPE
+from rental_close.operators.current import (KEY, current_bookings, current_financials,
+                                            current_records)
 from rental_close.operators.feedback import summary_or_null
-from rental_close.schemas import VIEW_COLUMNS
+from rental_close.schemas import RATING, VIEW_COLUMNS
 from rental_close.session import configure
 from rental_close.sources.tables import Inputs
 
@@ -33,42 +34,72 @@ VIEW_NAME = "monthly_consolidated"
 
 
 def consolidated_view(properties: DataFrame, bookings: DataFrame, financials: DataFrame,
-                      feedbacks: DataFrame, complaints_as_map: bool = False) -> DataFrame:
+                      feedbacks: DataFrame | None, complaints_as_map: bool = False) -> DataFrame:
     """The 16-column view over the property master and the current fact tables.
 
     ``bookings``, ``financials`` and ``feedbacks`` hold one row per key with raw
     feed columns (complaints as text), e.g. from ``current_records``. Complaints
     come out as JSON text, or as the parsed map with ``complaints_as_map=True``
-    for jobs that total them.
+    for jobs that total them. Feedback columns the ``feedbacks`` rows lack (or
+    all of them, when ``feedbacks`` is None) come out NULL; the feedback join
+    never changes which rows the view has, so a job that needs no feedback
+    column can leave it out.
     """
-    complaints = complaints_or_empty("complaint_categories")
-    if not complaints_as_map:
-        complaints = complaints_json(complaints)
     b = bookings.select(*KEY, "num_reservations", "occupied_days",
                         F.col("gross_revenue").alias("_gross_b"))
     f = financials.select(*KEY, "platform_fee_pct", "extra_cost",
                           F.col("gross_revenue").alias("_gross_f"), "net_revenue")
-    fb = feedbacks.select(*KEY, "avg_rating", complaints.alias("complaint_categories"),
-                          summary_or_null("summary_ai").alias("summary_ai"))
-    facts = b.join(f, KEY, "left").join(fb, KEY, "left")
+    facts = b.join(f, KEY, "left")
+    if feedbacks is not None:
+        present = set(feedbacks.columns)
+        complaints = complaints_or_empty("complaint_categories")
+        if not complaints_as_map:
+            complaints = complaints_json(complaints)
+        fb = feedbacks.select(
+            *KEY,
+            F.col("avg_rating") if "avg_rating" in present else F.lit(None).alias("avg_rating"),
+            (complaints if "complaint_categories" in present else F.lit(None))
+            .alias("complaint_categories"),
+            (summary_or_null("summary_ai") if "summary_ai" in present else F.lit(None))
+            .alias("summary_ai"))
+        facts = facts.join(fb, KEY, "left")
+    else:
+        facts = facts.select("*", F.lit(None).alias("avg_rating"),
+                             F.lit(None).alias("complaint_categories"),
+                             F.lit(None).alias("summary_ai"))
     props = properties.select("property_id", "owner_name", "city", "state", "region")
     joined = props.join(facts, "property_id", "left")
     gross = reconciled_gross("_gross_f", "_gross_b")
+    complaint_type = MAP_TYPE if complaints_as_map else "string"
     return joined.select(
         "property_id", "owner_name", "city", "state", "region", "month",
         "num_reservations", "occupied_days", gross.alias("gross_revenue"),
         "platform_fee_pct", "extra_cost", "net_revenue",
         margin_pct("net_revenue", gross).alias("margin_pct"),
-        "avg_rating", "complaint_categories", "summary_ai",
+        F.col("avg_rating").cast(RATING).alias("avg_rating"),
+        F.col("complaint_categories").cast(complaint_type).alias("complaint_categories"),
+        F.col("summary_ai").cast("string").alias("summary_ai"),
     )
 
 
-def view_from_inputs(inputs: Inputs, complaints_as_map: bool = False) -> DataFrame:
-    """The view over the raw input tables: current records of each feed first."""
+FEEDBACK_COLUMNS = ("avg_rating", "complaint_categories", "summary_ai")
+
+
+def view_from_inputs(inputs: Inputs, complaints_as_map: bool = False,
+                     feedback_columns=FEEDBACK_COLUMNS) -> DataFrame:
+    """The view over the raw input tables: current records of each feed first.
+
+    Only the feedback columns a job names are carried through the feedback
+    aggregation, so long summary texts are not shuffled for a job that needs the
+    rating alone, and no feedback is read at all when none is named.
+    """
+    feedbacks = None
+    if feedback_columns:
+        feedbacks = current_records(inputs.feedback_feed, tuple(feedback_columns))
     return consolidated_view(inputs.rental_properties,
                              current_bookings(inputs.booking_feed),
                              current_financials(inputs.financial_feed),
-                             current_feedbacks(inputs.feedback_feed), complaints_as_map)
+                             feedbacks, complaints_as_map)
 
 
 def monthly_consolidated(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +131,9 @@ def negative_margin_last_month_of(view: DataFrame, region: str = "Nordeste",
 def negative_margin_last_month(spark: SparkSession, root: str, region: str = "Nordeste",
                                as_of: str | dt.date | None = "2025-12-10") -> DataFrame:
     """The flagship question over the tables under ``root``."""
-    return negative_margin_last_month_of(monthly_consolidated(spark, root), region, as_of)
+    configure(spark)
+    view = view_from_inputs(Inputs(spark, root), feedback_columns=())
+    return negative_margin_last_month_of(view, region, as_of)
 
 
 def query_view_of(view: DataFrame, columns, where=None, order_by=()) -> DataFrame:
@@ -137,4 +170,6 @@ def city_month_net_question(view: DataFrame, city: str = "Recife",
 def query_view(spark: SparkSession, root: str, city: str = "Recife",
                month: str | dt.date = "2025-11-01") -> DataFrame:
     """Net revenue and margin of one city's properties in one month, best first."""
-    return city_month_net_question(monthly_consolidated(spark, root), city, month)
+    configure(spark)
+    view = view_from_inputs(Inputs(spark, root), feedback_columns=())
+    return city_month_net_question(view, city, month)
