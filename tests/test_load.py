@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from conftest import sf_dir
 from conftest import duck_answer
-from export_reference import export_rows
+from export_expected import export_rows
 
 from rental_close.plans import exports, load
 from rental_close.reference_sql import reference_sql

@@ -6,7 +6,7 @@ import tempfile
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
-from export_reference import export_rows
+from export_expected import export_rows
 from pyspark.sql import functions as F
 
 from rental_close.plans import close, exports, report
