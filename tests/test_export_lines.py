@@ -1,12 +1,14 @@
 """Export line parsing checked against Python's csv module, line by line."""
 
 import csv
+import json
 import os
 import re
 from decimal import Decimal
 
 import duckdb
 import pytest
+from export_expected import parse_complaints
 
 from rental_close.sources.export_csv import (NUMERIC_FIELDS, bad_export_lines_of,
                                              read_consolidated_lines, read_feedback_lines,
@@ -71,6 +73,11 @@ def test_quarantine_and_typed_rows_match_csv_module(spark, which):
             assert row.gross_revenue == (Decimal(want).quantize(Decimal("0.01")) if want else None)
             n = rec["num_reservations"]
             assert row.num_reservations == (int(Decimal(n)) if n else None)
+        else:
+            rating = rec["avg_rating"]
+            assert row.avg_rating == (Decimal(rating).quantize(Decimal("0.01")) if rating else None)
+            assert json.loads(row.complaint_categories) == json.loads(
+                parse_complaints(rec["complaint_categories"] or None))
 
 
 def test_split_handles_quotes_commas_and_empty_fields(spark):

@@ -241,3 +241,17 @@ def test_batch_violations_match_brute_force(spark, root, sample):
                  if d == "feedbacks" and pid not in props and (p, pid) not in snap}
     got = {tuple(r) for r in exports.snapshot_batch_violations(spark, root).collect()}
     assert got == expected
+
+
+def test_a_later_load_rewrites_only_the_months_it_touches(spark, root):
+    out = tempfile.mkdtemp(prefix="rc-months-")
+    load.load_snapshot(spark, root, month="2025-10", output=out)
+    folder = os.path.join(out, "tables", "bookings")
+    before = {p: sorted(os.listdir(os.path.join(folder, p))) for p in os.listdir(folder)
+              if p.startswith("month=")}
+    load.load_snapshot(spark, root, month="2025-11", output=out, fresh=False)
+    after = {p: sorted(os.listdir(os.path.join(folder, p))) for p in os.listdir(folder)
+             if p.startswith("month=")}
+    touched = {p for p in after if before.get(p) != after[p]}
+    assert touched and touched <= {"month=2025-11-01", "month=2025-10-01", "month=2025-12-01"}
+    assert set(before) <= set(after)
