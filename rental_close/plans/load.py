@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -198,14 +199,16 @@ class Store:
         """Build the initial tables from the master and the feeds.
 
         They are written at once, or with ``hold`` kept as checkpointed
-        DataFrames until ``flush`` or their first upsert writes them.
+        DataFrames until ``flush`` or their first upsert writes them. The tables
+        are independent, so they are built side by side.
         """
         initial = initial_tables(inputs)
-        for table in tables:
-            if hold:
-                self.base[table] = initial[table].checkpoint()
-            else:
-                self.replace(table, initial[table], reads_table=False)
+        if hold:
+            self.base.update(_in_parallel(
+                {t: (lambda t=t: initial[t].checkpoint()) for t in tables}))
+            return
+        _in_parallel({t: (lambda t=t: self.replace(t, initial[t], reads_table=False))
+                      for t in tables})
 
     def flush(self) -> None:
         """Write every table still held as a checkpointed DataFrame."""
@@ -215,9 +218,17 @@ class Store:
 
 # ------------------------------------------------------------------ loading one month
 
-def _rejected(store: Store, table: str, period: str) -> tuple:
-    kept = store.read(table).count()
-    return (table, period, 0, 0, 0, kept, "rejected")
+def _in_parallel(tasks: dict):
+    """Run independent read-only Spark actions side by side; return their results by name.
+
+    Spark runs jobs submitted from several threads of one session concurrently,
+    so small validation and count jobs overlap instead of queueing.
+    """
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def plan_load(store: Store, snapshot_rows: DataFrame | None, cons_period: str | None,
@@ -225,34 +236,48 @@ def plan_load(store: Store, snapshot_rows: DataFrame | None, cons_period: str |
     """Validate the batches of one load and count them against the current tables.
 
     Returns the report rows and the batches to apply; nothing is written here.
+    The checks run first, then the counts; both are read-only and run side by side.
     """
-    report, apply = [], []
-    snapshot_ok = False
+    checks = {}
     if snapshot_rows is not None:
-        snapshot_ok = not has_repeated_keys(snapshot_rows, KEY)
-        batches = split_consolidated(snapshot_rows)
-        for table in ("properties", "bookings", "financials"):
-            if not snapshot_ok:
-                report.append(_rejected(store, table, cons_period))
-                continue
-            counts = upsert_counts(store.read(table), batches[table], KEYS[table])
-            report.append((table, cons_period, counts["batch_keys"], counts["inserted"],
-                           counts["updated"], counts["kept"], "loaded"))
-            apply.append((table, batches[table]))
+        checks["snapshot_repeats"] = lambda: has_repeated_keys(snapshot_rows, KEY)
     if feedback_rows is not None:
+        checks["feedback_repeats"] = lambda: has_repeated_keys(feedback_rows, KEY)
+    found = _in_parallel(checks)
+    snapshot_ok = snapshot_rows is not None and not found["snapshot_repeats"]
+    batches, periods, counts_of = {}, {}, {}
+    if snapshot_rows is not None:
+        for table, batch in split_consolidated(snapshot_rows).items():
+            periods[table] = cons_period
+            if snapshot_ok:
+                batches[table] = batch
+    feedback_ok = False
+    if feedback_rows is not None:
+        periods["feedbacks"] = fb_period
         known = store.read("properties").select("property_id")
         if snapshot_ok:
             known = known.unionByName(snapshot_rows.select("property_id"))
         unknown = feedback_rows.select("property_id").join(known, "property_id", "left_anti")
-        ok = (not has_repeated_keys(feedback_rows, KEY)) and not unknown.limit(1).collect()
-        if ok:
-            batch = feedbacks_batch(feedback_rows)
-            counts = upsert_counts(store.read("feedbacks"), batch, KEY)
-            report.append(("feedbacks", fb_period, counts["batch_keys"], counts["inserted"],
-                           counts["updated"], counts["kept"], "loaded"))
-            apply.append(("feedbacks", batch))
+        feedback_ok = not found["feedback_repeats"] and not unknown.limit(1).collect()
+        if feedback_ok:
+            batches["feedbacks"] = feedbacks_batch(feedback_rows)
+    for table in periods:
+        if table in batches:
+            counts_of[table] = (lambda t=table: upsert_counts(store.read(t), batches[t], KEYS[t]))
+        else:
+            counts_of[table] = (lambda t=table: store.read(t).count())
+    counted = _in_parallel(counts_of)
+    report, apply = [], []
+    for table in TABLES:
+        if table not in periods:
+            continue
+        if table in batches:
+            c = counted[table]
+            report.append((table, periods[table], c["batch_keys"], c["inserted"], c["updated"],
+                           c["kept"], "loaded"))
+            apply.append((table, batches[table]))
         else:
-            report.append(_rejected(store, "feedbacks", fb_period))
+            report.append((table, periods[table], 0, 0, 0, counted[table], "rejected"))
     return report, apply
 
 
