@@ -162,7 +162,9 @@ def _answers(view: DataFrame, params: DataFrame, form: QuestionForm) -> DataFram
     ranked = joined.withColumn(
         "row_no", F.row_number().over(Window.partitionBy("question_id").orderBy(*_order(form))))
     types = {f.name: f.dataType for f in view.schema.fields}
-    return (ranked.where(F.col("row_no") <= limit)
+    # The literal bound comes first so Spark keeps only CAP rows per question in
+    # each task before the shuffle; the per-question ``n`` never exceeds CAP.
+    return (ranked.where(F.col("row_no") <= CAP).where(F.col("row_no") <= limit)
             .select("question_id", F.col("row_no").cast("int"),
                     pairs_text([(c, types[c]) for c in form.columns]).alias("text")))
 

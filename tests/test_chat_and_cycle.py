@@ -87,3 +87,26 @@ def test_monthly_cycle_runs_every_step(spark, root):
     flagship = view.negative_margin_last_month(spark, root).count()
     assert steps[len(steps) - 1].rows == flagship
     assert "2025-11" in steps[len(steps)].detail
+
+
+def test_top_questions_keep_the_first_rows_up_to_the_cap(spark):
+    # Made-up view rows and questions for the test: 25 properties in one month,
+    # two sharing a net revenue so the id breaks the tie.
+    rows = [_row(f"P{i:02d}", "Ana", "Recife", "Nordeste", NOV, D(i), D("100.00"), D(i), None)
+            for i in range(25)]
+    rows.append(_row("P99", "Ana", "Recife", "Nordeste", NOV, D(24), D("100.00"), D(24), None))
+    asked = dt.datetime(2025, 11, 20, 9, 0)
+    questions = spark.createDataFrame([
+        (1, asked, "u", "top 3 imóveis por receita líquida em 2025-11"),
+        (2, asked, "u", "top 50 imóveis por receita líquida em 2025-11"),
+    ], CHAT_QUESTIONS)
+    answers = chat.answer_questions_of(questions, spark.createDataFrame(rows, VIEW_SCHEMA))
+    plan = answers._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+    got = {}
+    for r in answers.collect():
+        got.setdefault(r.question_id, []).append((r.row_no, r.text.split(";")[0]))
+    by_net = sorted(rows, key=lambda r: (-r[11], r[0]))
+    expected = [(i + 1, f"property_id: {r[0]}") for i, r in enumerate(by_net)]
+    assert sorted(got[1]) == expected[:3]
+    assert sorted(got[2]) == expected[:chat.CAP]
