@@ -390,8 +390,11 @@ def _upsert_job(spark: SparkSession, root: str, table: str, batch_of, month, loa
     work_dir(spark)
     inputs = Inputs(spark, root)
     store = Store(spark, output or output_root(spark, f"upsert_{table}", root))
-    store.initialize(inputs, tables=(table,), hold=True)
-    batch = batch_of(inputs, label(month))
+    # Building the initial table and checking the batch are independent.
+    batch = _in_parallel({
+        "initial": lambda: store.initialize(inputs, tables=(table,), hold=True),
+        "batch": lambda: batch_of(inputs, label(month)),
+    })["batch"]
     if batch is not None:
         store.upsert(table, batch, loaded_at)
     store.flush()
