@@ -282,9 +282,15 @@ def plan_load(store: Store, snapshot_rows: DataFrame | None, cons_period: str |
 
 
 def apply_load(store: Store, apply, loaded_at: dt.datetime) -> None:
-    """Write the accepted batches, properties first, then the fact tables."""
-    for table, batch in apply:
-        store.upsert(table, batch, loaded_at)
+    """Write the accepted batches, properties first, then the fact tables.
+
+    Each fact table's upsert reads and writes only that table, so they run side
+    by side once the properties are written.
+    """
+    batches = dict(apply)
+    if "properties" in batches:
+        store.upsert("properties", batches.pop("properties"), loaded_at)
+    _in_parallel({t: (lambda t=t: store.upsert(t, batches[t], loaded_at)) for t in batches})
 
 
 def _chosen_periods(export_lines: DataFrame, month: str) -> dict[str, str]:
@@ -308,14 +314,23 @@ def load_snapshot(spark: SparkSession, root: str, month: str | dt.date = "2025-1
     work_dir(spark)
     inputs = Inputs(spark, root)
     store = Store(spark, output or output_root(spark, "load_snapshot", root))
-    if fresh or not all(store.exists(t) for t in TABLES):
-        store.initialize(inputs, hold=True)
     lines = inputs.export_lines
-    chosen = _chosen_periods(lines, label(month))
-    cons_p, fb_p = chosen.get("consolidated"), chosen.get("feedbacks")
-    # Each batch is parsed once and checkpointed; validation, counts and writes reuse it.
-    cons = _period_rows(consolidated_lines_of(lines), cons_p).checkpoint() if cons_p else None
-    fb = _period_rows(feedback_lines_of(lines), fb_p).checkpoint() if fb_p else None
+
+    def batches():
+        chosen = _chosen_periods(lines, label(month))
+        cons_p, fb_p = chosen.get("consolidated"), chosen.get("feedbacks")
+        # Each batch is parsed once and checkpointed; validation, counts and writes reuse it.
+        parsed = _in_parallel({
+            "cons": lambda: (_period_rows(consolidated_lines_of(lines), cons_p).checkpoint()
+                             if cons_p else None),
+            "fb": lambda: (_period_rows(feedback_lines_of(lines), fb_p).checkpoint()
+                           if fb_p else None)})
+        return cons_p, parsed["cons"], fb_p, parsed["fb"]
+
+    steps = {"batches": batches}
+    if fresh or not all(store.exists(t) for t in TABLES):
+        steps["initial"] = lambda: store.initialize(inputs, hold=True)
+    cons_p, cons, fb_p, fb = _in_parallel(steps)["batches"]
     report, apply = plan_load(store, cons, cons_p, fb, fb_p)
     apply_load(store, apply, loaded_at)
     store.flush()
@@ -341,17 +356,21 @@ def load_all_snapshots(spark: SparkSession, root: str, loaded_at: dt.datetime =
     progress = os.path.join(store.path, "_progress")
     started_marker = os.path.join(progress, "started")
     started = read_marker(spark, started_marker) is not None
+    lines = inputs.export_lines
+    steps = {
+        # Exported months are bounded by the calendar; the replay walks them in order.
+        "pairs": lambda: {(r.dataset, r.period) for r in exported_periods(lines).collect()},
+        # The export lines are parsed once and checkpointed; every month's load reuses them.
+        "cons": lambda: consolidated_lines_of(lines).checkpoint(),
+        "fb": lambda: feedback_lines_of(lines).checkpoint(),
+    }
     if not started:
         # Held until the first month's writes; until the marker exists a restart
         # simply starts again from the master and the feeds.
-        store.initialize(inputs, hold=True)
-    lines = inputs.export_lines
-    # Exported months are bounded by the calendar; the replay walks them in order.
-    pairs = {(r.dataset, r.period) for r in exported_periods(lines).collect()}
+        steps["initial"] = lambda: store.initialize(inputs, hold=True)
+    done = _in_parallel(steps)
+    pairs, cons_all, fb_all = done["pairs"], done["cons"], done["fb"]
     periods = sorted({p for _, p in pairs})
-    # The export lines are parsed once and checkpointed; every month's load reuses them.
-    cons_all = consolidated_lines_of(lines).checkpoint()
-    fb_all = feedback_lines_of(lines).checkpoint()
     report_root = os.path.join(store.path, "report")
     for period in periods:
         if read_marker(spark, os.path.join(progress, f"{period}.done")) is not None:
