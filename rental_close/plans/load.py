@@ -204,10 +204,10 @@ class Store:
         """
         initial = initial_tables(inputs)
         if hold:
-            self.base.update(_in_parallel(
+            self.base.update(side_by_side(
                 {t: (lambda t=t: initial[t].checkpoint()) for t in tables}))
             return
-        _in_parallel({t: (lambda t=t: self.replace(t, initial[t], reads_table=False))
+        side_by_side({t: (lambda t=t: self.replace(t, initial[t], reads_table=False))
                       for t in tables})
 
     def flush(self) -> None:
@@ -218,7 +218,7 @@ class Store:
 
 # ------------------------------------------------------------------ loading one month
 
-def _in_parallel(tasks: dict):
+def side_by_side(tasks: dict):
     """Run independent read-only Spark actions side by side; return their results by name.
 
     Spark runs jobs submitted from several threads of one session concurrently,
@@ -243,7 +243,7 @@ def plan_load(store: Store, snapshot_rows: DataFrame | None, cons_period: str |
         checks["snapshot_repeats"] = lambda: has_repeated_keys(snapshot_rows, KEY)
     if feedback_rows is not None:
         checks["feedback_repeats"] = lambda: has_repeated_keys(feedback_rows, KEY)
-    found = _in_parallel(checks)
+    found = side_by_side(checks)
     snapshot_ok = snapshot_rows is not None and not found["snapshot_repeats"]
     batches, periods, counts_of = {}, {}, {}
     if snapshot_rows is not None:
@@ -266,7 +266,7 @@ def plan_load(store: Store, snapshot_rows: DataFrame | None, cons_period: str |
             counts_of[table] = (lambda t=table: upsert_counts(store.read(t), batches[t], KEYS[t]))
         else:
             counts_of[table] = (lambda t=table: store.read(t).count())
-    counted = _in_parallel(counts_of)
+    counted = side_by_side(counts_of)
     report, apply = [], []
     for table in TABLES:
         if table not in periods:
@@ -290,7 +290,7 @@ def apply_load(store: Store, apply, loaded_at: dt.datetime) -> None:
     batches = dict(apply)
     if "properties" in batches:
         store.upsert("properties", batches.pop("properties"), loaded_at)
-    _in_parallel({t: (lambda t=t: store.upsert(t, batches[t], loaded_at)) for t in batches})
+    side_by_side({t: (lambda t=t: store.upsert(t, batches[t], loaded_at)) for t in batches})
 
 
 def _chosen_periods(export_lines: DataFrame, month: str) -> dict[str, str]:
@@ -320,7 +320,7 @@ def load_snapshot(spark: SparkSession, root: str, month: str | dt.date = "2025-1
         chosen = _chosen_periods(lines, label(month))
         cons_p, fb_p = chosen.get("consolidated"), chosen.get("feedbacks")
         # Each batch is parsed once and checkpointed; validation, counts and writes reuse it.
-        parsed = _in_parallel({
+        parsed = side_by_side({
             "cons": lambda: (_period_rows(consolidated_lines_of(lines), cons_p).checkpoint()
                              if cons_p else None),
             "fb": lambda: (_period_rows(feedback_lines_of(lines), fb_p).checkpoint()
@@ -330,7 +330,7 @@ def load_snapshot(spark: SparkSession, root: str, month: str | dt.date = "2025-1
     steps = {"batches": batches}
     if fresh or not all(store.exists(t) for t in TABLES):
         steps["initial"] = lambda: store.initialize(inputs, hold=True)
-    cons_p, cons, fb_p, fb = _in_parallel(steps)["batches"]
+    cons_p, cons, fb_p, fb = side_by_side(steps)["batches"]
     report, apply = plan_load(store, cons, cons_p, fb, fb_p)
     apply_load(store, apply, loaded_at)
     store.flush()
@@ -368,7 +368,7 @@ def load_all_snapshots(spark: SparkSession, root: str, loaded_at: dt.datetime =
         # Held until the first month's writes; until the marker exists a restart
         # simply starts again from the master and the feeds.
         steps["initial"] = lambda: store.initialize(inputs, hold=True)
-    done = _in_parallel(steps)
+    done = side_by_side(steps)
     pairs, cons_all, fb_all = done["pairs"], done["cons"], done["fb"]
     periods = sorted({p for _, p in pairs})
     report_root = os.path.join(store.path, "report")
@@ -410,7 +410,7 @@ def _upsert_job(spark: SparkSession, root: str, table: str, batch_of, month, loa
     inputs = Inputs(spark, root)
     store = Store(spark, output or output_root(spark, f"upsert_{table}", root))
     # Building the initial table and checking the batch are independent.
-    batch = _in_parallel({
+    batch = side_by_side({
         "initial": lambda: store.initialize(inputs, tables=(table,), hold=True),
         "batch": lambda: batch_of(inputs, label(month)),
     })["batch"]
