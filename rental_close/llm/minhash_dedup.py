@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rental_close.llm.components import connected_components
@@ -32,6 +32,9 @@ SHINGLE_WORDS = 5
 #: Shingles that are compared in one task; larger clusters are split into blocks of half of it.
 TASK_SHINGLES = 2_000_000
 
+#: Bits of the filter that finds the documents to compare before their texts are shuffled.
+FILTER_BITS = 1 << 26
+
 _U = np.uint64
 _HASH_BITS = 44
 
@@ -229,5 +232,22 @@ def _verified(rows: DataFrame, copies: DataFrame, clusters: DataFrame, threshold
     tasks = max(1, math.ceil((sized.agg(F.sum("shingles")).first()[0] or 0) / (TASK_SHINGLES / 4)))
     dealt = dealt.select("doc_id", "cluster", "block",
                          F.pmod(F.xxhash64("cluster", "block"), F.lit(tasks)).alias("task"))
-    return (rows.join(dealt, "doc_id").groupBy("task")
+    return (_likely(rows, sized).join(dealt, "doc_id").groupBy("task")
             .applyInArrow(_links(threshold), "a bigint, b bigint"))
+
+
+def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose id is in ``wanted``, and a few others.
+
+    The ids are hashed to bits of a bitmap of fixed size, 8 MB at most however many there are,
+    which every executor gets. The more ids, the more other rows pass it.
+    """
+    def bit() -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+
+    bitmaps = wanted.select(bit().alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bitmap"))
+    place = F.bitmap_bit_position(bit())
+    byte = F.conv(F.hex(F.substring("bitmap", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(bit()) == F.col("bucket"))
+            .where(F.getbit(byte, (place % 8).cast("int")) == 1).drop("bucket", "bitmap"))
