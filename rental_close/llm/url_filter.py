@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rental_close.llm.storage import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: Levels of the tree; what lies deeper belongs to the template of its first levels.
@@ -70,8 +72,8 @@ def path_templates(shapes: DataFrame) -> DataFrame:
             "host", "template", "segment",
             F.when((F.col("segment") != "") & (varies | F.coalesce(alike, F.lit(False))), "*")
             .otherwise(F.col("segment")).alias("branch"))
-        tree = tree.join(choice, ["host", "template", "segment"]).withColumn(
-            "template", F.concat_ws("/", "template", "branch")).drop("segment", "branch")
+        tree = stored(tree.join(choice, ["host", "template", "segment"]).withColumn(
+            "template", F.concat_ws("/", "template", "branch")).drop("segment", "branch"), "path-tree")
     totals = tree.groupBy("host", "template").agg(F.sum("labelled").alias("of_labelled"),
                                                   F.sum("blocked").alias("of_blocked"))
     return tree.join(totals, ["host", "template"]).select("host", "shape", "template",
@@ -100,7 +102,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str
         F.count("*").alias("pages"), F.count("decided").alias("labelled"),
         F.count(F.when(F.col("decided") == "block", 1)).alias("blocked"))
     share = (F.col("of_blocked") + PRIOR_PAGES * PRIOR_SHARE) / (F.col("of_labelled") + PRIOR_PAGES)
-    return (named.join(path_templates(shapes), ["host", "shape"], "left")
+    return (named.join(path_templates(stored(shapes, "path-shapes")), ["host", "shape"], "left")
             .withColumn("blocked_share", share)
             .select(F.col("page_id").alias(id_col), "host", "path", "rule",
                     F.coalesce("decided", F.when(F.col("blocked_share") > max_blocked, "block"),
