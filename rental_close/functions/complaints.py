@@ -22,18 +22,23 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+_KEY = r"""(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+')"""
+_PAIR = _KEY + r"\s*+:\s*+[^\s,{}\[\]]++"
+#: One object of names and plain values, from its first brace to its last.
+ONE_OBJECT = r"(?s)\A\{\s*+(?:" + _PAIR + r"\s*+(?:,\s*+" + _PAIR + r"\s*+)*+)?+\}\z"
+
+
 def parse_complaints(text: Column | str) -> Column:
     """Map of category to count, or NULL when the text is not a readable object.
 
     Spark's JSON reader accepts single-quoted names and rejects lists, ``None``,
     quoted or fractional counts and broken text. Two more checks make it strict:
-    the trimmed text must end where the object ends, and a JSON ``null`` count
-    makes the whole text unreadable.
+    one object must span the whole text but for white space around it, and a JSON
+    ``null`` count makes the whole text unreadable.
     """
-    t = F.trim(_c(text))
+    t = F.btrim(_c(text), F.lit(" \t\r\n"))
     parsed = F.from_json(t, COMPLAINT_MAP)
-    shaped = t.startswith("{") & t.endswith("}")
-    return F.when(shaped & ~F.exists(F.map_values(parsed), lambda v: v.isNull()), parsed)
+    return F.when(t.rlike(ONE_OBJECT) & ~F.exists(F.map_values(parsed), lambda v: v.isNull()), parsed)
 
 
 def complaints_or_empty(text: Column | str) -> Column:

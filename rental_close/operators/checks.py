@@ -17,15 +17,22 @@ FEEDS = ("bookings", "financials", "feedbacks")
 
 def tagged_records(feeds: dict[str, DataFrame], columns=("record_id", "property_id", "month",
                                                          "received_at")) -> DataFrame:
-    """Distinct records of every feed with the feed's name in ``feed``."""
-    parts = [distinct_records(df.select(*columns)).select(F.lit(name).alias("feed"), *columns)
-             for name, df in feeds.items()]
+    """The records of every feed as delivered, with the feed's name in ``feed``.
+
+    Re-delivered copies are equal rows: filter first, then call ``without_copies`` on the rest.
+    """
+    parts = [df.select(F.lit(name).alias("feed"), *columns) for name, df in feeds.items()]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def without_copies(records: DataFrame) -> DataFrame:
+    """One row per feed and record."""
+    return records.dropDuplicates(["feed", "record_id"])
+
+
 def orphans(records: DataFrame, properties: DataFrame) -> DataFrame:
     """Records whose non-NULL ``property_id`` matches no master id exactly."""
     known = properties.select("property_id")

@@ -39,6 +39,7 @@ NOT_UNDERSTOOD = "Não entendi a pergunta."
 READ_ONLY = "Consulta não permitida: somente leitura."
 NO_COLUMN = "Consulta não permitida: coluna não autorizada."
 NO_ROWS = "Nenhum resultado encontrado."
+MORE_ROWS = f"Há mais linhas; a lista mostra as primeiras {CAP}."
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,9 @@ class QuestionForm:
     columns: tuple[str, ...]
     order: tuple[tuple[str, str], ...]
     row_filter: str | None = None
+    #: For questions that ask for one figure: its name, the value it adds up over all
+    #: matching rows, and whether the mean is wanted.
+    figure: tuple[str, str, bool] | None = None
 
 
 FORMS = (
@@ -62,7 +66,8 @@ FORMS = (
     QuestionForm("gross_by_city", r"(?iu)faturamento bruto de (.+?) em " + MONTH,
                  ("city", "month"), ("city", "month"),
                  ("property_id", "owner_name", "month", "gross_revenue"),
-                 (("gross_revenue", "desc"), ("property_id", "asc"))),
+                 (("gross_revenue", "desc"), ("property_id", "asc")),
+                 figure=("gross_revenue", "gross_revenue", False)),
     QuestionForm("top_net", r"(?iu)top ([0-9]+) im[oó]veis por receita l[ií]quida em " + MONTH,
                  ("n", "month"), ("month",), ("property_id", "owner_name", "month", "net_revenue"),
                  (("net_revenue", "desc"), ("property_id", "asc"))),
@@ -75,11 +80,13 @@ FORMS = (
                  r"(?iu)receita l[ií]quida total do ([a-zçã]+) entre " + MONTH + " e " + MONTH,
                  ("region", "month_from", "month_to"), ("region", "month"),
                  ("property_id", "month", "net_revenue"),
-                 (("month", "asc"), ("property_id", "asc"))),
+                 (("month", "asc"), ("property_id", "asc")),
+                 figure=("net_revenue", "net_revenue", False)),
     QuestionForm("cleaning_last_month",
                  r"(?iu)reclama[cç][oõ]es de limpeza .*?em (.+?) no [uú]ltimo m[eê]s",
                  ("city",), ("city", "month"), ("property_id", "month", "complaint_categories"),
-                 (("property_id", "asc"),)),
+                 (("property_id", "asc"),),
+                 figure=("limpeza", "CAST(get_json_object(complaint_categories, '$.limpeza') AS BIGINT)", False)),
     QuestionForm("owner_low_rating",
                  r"(?iu)im[oó]veis de (.+?) com nota m[eé]dia menor que ([0-9]+(?:[.,][0-9]+)?)",
                  ("owner_name", "threshold"), ("owner_name",),
@@ -92,7 +99,8 @@ FORMS = (
                  "avg_rating IS NULL"),
     QuestionForm("occupancy_month", r"(?iu)ocupa[cç][aã]o m[eé]dia .*?" + MONTH,
                  ("month",), ("month",), ("property_id", "month", "occupied_days"),
-                 (("property_id", "asc"),)),
+                 (("property_id", "asc"),),
+                 figure=("occupancy_pct", "occupied_days * 100 / CAST(30 AS DECIMAL(4,0))", True)),
 )
 
 #: Question forms that need a column outside the view (the status of a property).
@@ -122,7 +130,7 @@ def _params(questions: DataFrame) -> DataFrame:
             elif key == "threshold":
                 value = F.regexp_replace(value, ",", ".").try_cast(RATING)
             elif key == "n":
-                value = F.least(value.try_cast("int"), F.lit(CAP))
+                value = value.try_cast("int")
             current = columns[key]
             columns[key] = F.when(is_form, value) if current is None else current.when(is_form, value)
     for key in columns:
@@ -143,30 +151,52 @@ def _order(form: QuestionForm) -> list[Column]:
 
 
 def _answers(view: DataFrame, params: DataFrame, form: QuestionForm) -> DataFrame:
-    asked = params.where(F.col("intent") == form.intent)
-    rows = view.where(F.col("month").isNotNull())
+    """Answer lines of one form's questions.
+
+    Equal questions are answered once: the view meets the distinct parameters, and the
+    answers then go to all questions that have them.
+    """
+    asked = params.where(F.col("intent") == form.intent).withColumn(
+        "ask", F.to_json(F.struct(*[F.col(g) for g in (*form.groups, "month") if g in params.columns])))
+    wanted = asked.drop("question_id", "question").dropDuplicates(["ask"])
     if "month_from" in form.groups:
-        low = F.least("month_from", "month_to")
-        high = F.greatest("month_from", "month_to")
-        asked = asked.withColumn("month", F.explode(F.sequence(
-            low, high, F.expr("INTERVAL 1 MONTH"))))
-    keys = list(form.keys)
-    wanted = asked.select(*keys).distinct()
-    rows = rows.join(wanted, keys, "left_semi")
-    if form.row_filter and "threshold" not in form.row_filter:
-        rows = rows.where(form.row_filter)
-    joined = rows.join(asked.select("question_id", *keys, "threshold", "n"), keys, "inner")
-    if form.row_filter and "threshold" in form.row_filter:
+        wanted = wanted.withColumn("month", F.explode(F.sequence(
+            F.least("month_from", "month_to"), F.greatest("month_from", "month_to"),
+            F.expr("INTERVAL 1 MONTH"))))
+    rows = view.where(F.col("month").isNotNull())
+    found = _figure(rows, wanted, form) if form.figure else _list(rows, wanted, form)
+    return asked.select("question_id", "ask").join(found, "ask").select("question_id", "row_no", "text")
+
+
+def _figure(rows: DataFrame, wanted: DataFrame, form: QuestionForm) -> DataFrame:
+    """One line per distinct question: the total or mean over all rows that match."""
+    name, value, mean = form.figure
+    totals = rows.groupBy(*form.keys).agg(F.sum(F.expr(value)).alias("total"),
+                                          F.count(F.expr(value)).alias("values"),
+                                          F.count("*").alias("rows"))
+    found = wanted.select("ask", *form.keys).join(totals, list(form.keys)).groupBy("ask").agg(
+        F.sum("total").alias("total"), F.sum("values").alias("values"), F.sum("rows").alias("rows"))
+    figure = F.round(F.try_divide("total", "values"), 2) if mean else F.col("total")
+    figure = F.coalesce(figure.cast("string"), F.lit("0"))
+    return found.select("ask", F.lit(1).alias("row_no"),
+                        F.concat(F.lit(f"{name}: "), figure, F.lit(", rows: "), F.col("rows")).alias("text"))
+
+
+def _list(rows: DataFrame, wanted: DataFrame, form: QuestionForm) -> DataFrame:
+    """The first rows per distinct question, and a last line where the reply's cap cut them."""
+    joined = rows.join(wanted.select("ask", *form.keys, "threshold", "n"), list(form.keys))
+    if form.row_filter:
         joined = joined.where(form.row_filter)
-    limit = F.coalesce(F.col("n"), F.lit(CAP))
     ranked = joined.withColumn(
-        "row_no", F.row_number().over(Window.partitionBy("question_id").orderBy(*_order(form))))
-    types = {f.name: f.dataType for f in view.schema.fields}
-    # The literal bound comes first so Spark keeps only CAP rows per question in
-    # each task before the shuffle; the per-question ``n`` never exceeds CAP.
-    return (ranked.where(F.col("row_no") <= CAP).where(F.col("row_no") <= limit)
-            .select("question_id", F.col("row_no").cast("int"),
-                    pairs_text([(c, types[c]) for c in form.columns]).alias("text")))
+        "row_no", F.row_number().over(Window.partitionBy("ask").orderBy(*_order(form))))
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    # The literal bound comes first so Spark keeps only that many rows per question in each
+    # task before the shuffle.
+    kept = ranked.where(F.col("row_no") <= CAP + 1).where(
+        F.col("row_no") <= F.coalesce("n", F.lit(CAP + 1)))
+    line = pairs_text([(c, types[c]) for c in form.columns])
+    return kept.select("ask", F.col("row_no").cast("int"),
+                       F.when(F.col("row_no") > CAP, MORE_ROWS).otherwise(line).alias("text"))
 
 
 def relevant_rows(view: DataFrame, params: DataFrame) -> DataFrame:

@@ -35,8 +35,9 @@ from rental_close.plans.feeds import latest_feedbacks_of
 from rental_close.schemas import MONEY, PCT, PROPERTY_ATTRS
 from rental_close.session import configure, output_root, work_dir
 from rental_close.sources.export_csv import consolidated_lines_of, feedback_lines_of
-from rental_close.sources.fs import path_exists, read_marker, remove_own, write_marker
-from rental_close.sources.tables import Inputs, read_table, write_table
+from rental_close.sources.fs import path_exists, read_marker, write_marker
+from rental_close.sources.tables import (Inputs, finish_publishing, publish, read_table,
+                                         write_table)
 
 LOADED_AT = dt.datetime(2026, 1, 6)
 TABLES = ("properties", "bookings", "financials", "feedbacks")
@@ -138,6 +139,8 @@ class Store:
         self.spark = spark
         self.path = path
         self.base: dict[str, DataFrame] = {}
+        for table in TABLES:
+            finish_publishing(spark, self.table_path(table), schemas.STORED[table], self._parts(table))
 
     def table_path(self, table: str) -> str:
         return os.path.join(self.path, "tables", table)
@@ -168,10 +171,8 @@ class Store:
         if not reads_table:
             write_table(df, self.table_path(table), partition_by=self._parts(table))
             return
-        staging = self._staged(df, table)
-        write_table(read_table(self.spark, staging, schemas.STORED[table]),
-                    self.table_path(table), partition_by=self._parts(table))
-        remove_own(self.spark, staging)
+        publish(self.spark, self._staged(df, table), self.table_path(table),
+                schemas.STORED[table], self._parts(table))
 
     def upsert(self, table: str, batch: DataFrame, loaded_at: dt.datetime) -> None:
         """Upsert ``batch``; fact tables rewrite only the months the batch touches."""
@@ -191,9 +192,8 @@ class Store:
         target = self.read(table).where(F.col("month").isin(months))
         merged = upsert(target, batch, keys, columns, loaded_at)
         staging = self._staged(merged.select(*schemas.STORED[table].fieldNames()), table)
-        write_table(read_table(self.spark, staging, schemas.STORED[table]),
-                    self.table_path(table), dynamic=True)
-        remove_own(self.spark, staging)
+        publish(self.spark, staging, self.table_path(table), schemas.STORED[table], self._parts(table),
+                dynamic=True)
 
     def initialize(self, inputs: Inputs, tables=TABLES, hold: bool = False) -> None:
         """Build the initial tables from the master and the feeds.
@@ -420,9 +420,10 @@ def _upsert_job(spark: SparkSession, root: str, table: str, batch_of, month, loa
     return read_table(spark, store.table_path(table), schemas.STORED[table])
 
 
-def _snapshot_batch(inputs: Inputs, month: str) -> DataFrame | None:
+def _snapshot_batch(inputs: Inputs, month: str, or_latest: bool = False) -> DataFrame | None:
+    """The month's snapshot rows; for a month never exported None, or the latest one's rows."""
     chosen = _chosen_periods(inputs.export_lines, month).get("consolidated")
-    if chosen is None:
+    if chosen is None or chosen != month and not or_latest:
         return None
     rows = _period_rows(consolidated_lines_of(inputs.export_lines), chosen)
     return None if has_repeated_keys(rows, KEY) else rows
@@ -433,7 +434,7 @@ def upsert_snapshot_properties(spark: SparkSession, root: str, month: str | dt.d
                                output: str | None = None) -> DataFrame:
     """Load one exported month's property columns into the property master."""
     def batch_of(inputs, m):
-        rows = _snapshot_batch(inputs, m)
+        rows = _snapshot_batch(inputs, m, or_latest=True)
         return None if rows is None else properties_batch(rows)
     return _upsert_job(spark, root, "properties", batch_of, month, loaded_at, output)
 
@@ -463,7 +464,7 @@ def upsert_feedbacks(spark: SparkSession, root: str, month: str | dt.date = "202
         lines = inputs.export_lines
         chosen = _chosen_periods(lines, m)
         fb_p = chosen.get("feedbacks")
-        if fb_p is None:
+        if fb_p != m:
             return None
         rows = _period_rows(feedback_lines_of(lines), fb_p)
         known = inputs.rental_properties.select("property_id")

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from rental_close.functions.regions import derived_region, platform_fee
 from rental_close.operators.checks import (key_problems, orphans, quarantine_reason,
-                                           tagged_records)
+                                           tagged_records, without_copies)
 from rental_close.operators.current import KEY, current_bookings, current_financials
 from rental_close.schemas import FEE
 from rental_close.session import configure, output_root
@@ -39,14 +39,14 @@ def orphan_facts(spark: SparkSession, root: str) -> DataFrame:
     """Records of any feed, all versions, whose property id is unknown to the master."""
     inputs = _inputs(spark, root)
     records = tagged_records(_feeds(inputs))
-    return orphans(records, inputs.rental_properties).select(
+    return without_copies(orphans(records, inputs.rental_properties)).select(
         "feed", "record_id", "property_id", "month", "received_at")
 
 
 def quarantine_of(inputs: Inputs) -> DataFrame:
     """Records that can never load, with the first failing check."""
     records = tagged_records(_feeds(inputs), ("record_id", "property_id", "month"))
-    return quarantine_reason(records, inputs.rental_properties).select(
+    return without_copies(quarantine_reason(records, inputs.rental_properties)).select(
         "feed", "record_id", "property_id", "month", "reason")
 
 
@@ -76,8 +76,8 @@ def late_records(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     records = tagged_records(_feeds(inputs)).where(F.col("month").isNotNull())
     end = F.add_months("month", 1)
     late = F.datediff(F.to_date("received_at"), end)
-    return (records.withColumn("days_late", late.cast("int"))
-            .where(F.col("days_late") >= days)
+    return (without_copies(records.withColumn("days_late", late.cast("int"))
+                           .where(F.col("days_late") >= days))
             .select("feed", "record_id", "property_id", "month", "received_at", "days_late"))
 
 

@@ -136,21 +136,24 @@ def negative_margin_last_month(spark: SparkSession, root: str, region: str = "No
     return negative_margin_last_month_of(view, region, as_of)
 
 
-def query_view_of(view: DataFrame, columns, where=None, order_by=()) -> DataFrame:
-    """Read-only select, filter and order over the view's sixteen columns.
+def query_view_of(view: DataFrame, columns, where=None, order_by=(), limit: int | None = None) -> DataFrame:
+    """Read-only select, filter, order and row limit over the view's sixteen columns.
 
     ``columns`` are output column names; ``where`` is a boolean Column over view
-    columns; ``order_by`` holds Columns or names. A name outside the view raises
-    ``ValueError`` before any work is planned.
+    columns; ``order_by`` holds Columns or names; ``limit`` keeps the first rows in that
+    order. A name outside the view raises an error before any work is done.
     """
     unknown = [c for c in columns if c not in VIEW_COLUMNS]
     if unknown:
         raise ValueError(f"not a column of {VIEW_NAME}: {', '.join(map(str, unknown))}")
-    restricted = view.select(*VIEW_COLUMNS)
+    # Under a name of its own, the filter and the order cannot reach columns behind the view.
+    restricted = view.select(*VIEW_COLUMNS).alias(VIEW_NAME)
     if where is not None:
         restricted = restricted.where(where)
     if order_by:
         restricted = restricted.orderBy(*order_by)
+    if limit is not None:
+        restricted = restricted.limit(limit)
     return restricted.select(*columns)
 
 

@@ -82,5 +82,6 @@ def output_root(spark: SparkSession, job: str, source: str) -> str:
     rerun replaces the output of an earlier run instead of adding to it.
     """
     base = spark.conf.get(OUTPUT_CONF, None) or os.path.join(work_dir(spark), "rental_close")
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    named = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(named.encode()).hexdigest()[:12]
     return os.path.join(base, job, tag)

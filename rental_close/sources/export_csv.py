@@ -47,7 +47,8 @@ NUMERIC_FIELDS = {
 NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 PERIOD_PATTERN = r"period=([0-9]{4}-[0-9]{2})"
 # One field after a leading comma: a quoted field with doubled quotes, or plain text.
-FIELD_PATTERN = r'\G,("(?:[^"]|"")*"|[^,]*)'
+# It never goes back over what it has read, so a field may be of any length.
+FIELD_PATTERN = r'\G,("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 # --------------------------------------------------------------------------- writing

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rental_close import schemas
-from rental_close.sources.fs import has_data_files, path_exists
+from rental_close.sources.fs import (has_data_files, path_exists, read_marker, remove_own,
+                                     write_marker)
 
 
 def table_path(root: str, name: str) -> str:
@@ -99,3 +100,29 @@ def ensure_tables(spark: SparkSession, root: str) -> dict[str, str]:
         parts = () if table == "properties" else ("month",)
         write_table(spark.createDataFrame([], schema), path, partition_by=parts)
     return paths
+
+
+def publish(spark: SparkSession, staging: str, path: str, schema, partition_by=("month",),
+            dynamic: bool = False) -> None:
+    """Overwrite the table at ``path`` with the complete copy at ``staging``, then drop the copy.
+
+    A marker beside the table names the copy for as long as the table may be half written.
+    After a stop, ``finish_publishing`` finds it there and writes the table again.
+    """
+    write_marker(spark, _marker(path), f"{'dynamic' if dynamic else 'static'} {staging}")
+    write_table(read_table(spark, staging, schema), path, partition_by=partition_by, dynamic=dynamic)
+    write_marker(spark, _marker(path), "")
+    remove_own(spark, staging)
+
+
+def finish_publishing(spark: SparkSession, path: str, schema, partition_by=("month",)) -> None:
+    """Complete a ``publish`` to ``path`` that was stopped; its copy stays where it is."""
+    mode, _, staging = (read_marker(spark, _marker(path)) or "").partition(" ")
+    if staging:
+        write_table(read_table(spark, staging, schema), path, partition_by=partition_by,
+                    dynamic=mode == "dynamic")
+        write_marker(spark, _marker(path), "")
+
+
+def _marker(path: str) -> str:
+    return path.rstrip("/") + ".publishing"

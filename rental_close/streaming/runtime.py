@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from rental_close import schemas
 from rental_close.sources.fs import has_data_files, path_exists, remove_own
-from rental_close.sources.tables import read_table, table_path, write_table
+from rental_close.sources.tables import (finish_publishing, publish, read_table, table_path,
+                                         write_table)
 
 
 def feed_stream(spark: SparkSession, root: str, name: str,
@@ -58,6 +59,7 @@ class KeyedTable:
         self.partition_by = tuple(partition_by)
 
     def exists(self) -> bool:
+        finish_publishing(self.spark, self.path, self.schema, self.partition_by)
         return has_data_files(self.spark, self.path)
 
     def read(self) -> DataFrame:
@@ -76,8 +78,7 @@ class KeyedTable:
         """Replace the rows of the keys in ``rows`` (complete new values) and add new keys."""
         staged, staging = self.stage(rows)
         if not self.exists():
-            write_table(staged, self.path, partition_by=self.partition_by)
-            remove_own(self.spark, staging)
+            publish(self.spark, staging, self.path, self.schema, self.partition_by)
             return
         old = self.read()
         if self.partition_by:
@@ -86,11 +87,10 @@ class KeyedTable:
             values = [r[0] for r in staged.select(col).distinct().collect()]
             old = old.where(F.col(col).isin(values))
         merged = old.join(staged.select(*self.keys), self.keys, "left_anti").unionByName(staged)
-        again, staging2 = self.stage(merged)
-        write_table(again, self.path, partition_by=self.partition_by,
-                    dynamic=bool(self.partition_by))
+        _, complete = self.stage(merged)
+        publish(self.spark, complete, self.path, self.schema, self.partition_by,
+                dynamic=bool(self.partition_by))
         remove_own(self.spark, staging)
-        remove_own(self.spark, staging2)
 
 
 def run_to_end(query_builder, checkpoint: str):

@@ -7,6 +7,8 @@ from decimal import Decimal as D
 
 from pyspark.sql import types as T
 
+from pyspark.sql import functions as F
+
 from rental_close.plans import chat, cycle, feeds, view
 from rental_close.schemas import CHAT_QUESTIONS, VIEW_COLUMNS
 
@@ -61,8 +63,7 @@ def test_answers_follow_the_question_forms(spark):
     assert [t.split(";")[0] for _, _, t in sorted(got[5], key=lambda x: x[1])] == ["property_id: P1"]
     assert sorted(t.split(";")[0] for _, _, t in got[6]) == ["property_id: P3", "property_id: P4"]
     assert got[7] == [("no_rows", None, chat.NO_ROWS)]
-    assert [t for _, _, t in got[8]] == [
-        'property_id: P4; month: 2025-10-01; complaint_categories: {"limpeza": 2}']
+    assert [t for _, _, t in got[8]] == ["limpeza: 2, rows: 1"]
     assert got[9] == [("refused", None, chat.NO_COLUMN)]
 
 
@@ -109,4 +110,22 @@ def test_top_questions_keep_the_first_rows_up_to_the_cap(spark):
     by_net = sorted(rows, key=lambda r: (-r[11], r[0]))
     expected = [(i + 1, f"property_id: {r[0]}") for i, r in enumerate(by_net)]
     assert sorted(got[1]) == expected[:3]
-    assert sorted(got[2]) == expected[:chat.CAP]
+    assert sorted(got[2]) == [*expected[:chat.CAP], (chat.CAP + 1, chat.MORE_ROWS.split(";")[0])]
+
+
+def test_figures_cover_all_matching_rows(spark):
+    # Made-up view rows and questions for the test: more rows than a list may show.
+    rows = [_row(f"P{i:02d}", "Ana", "Recife", "Nordeste", month, D(i), D("100.10"), D(i), None)
+            for i in range(45) for month in (OCT, NOV)]
+    asked = dt.datetime(2025, 11, 20, 9, 0)
+    questions = spark.createDataFrame([
+        *[(i, asked, "u", "qual foi o faturamento bruto de Recife em 2025-11") for i in range(30)],
+        (30, asked, "u", "receita líquida total do Nordeste entre 2025-10 e 2025-11"),
+        (31, asked, "u", "ocupação média do portfólio no mês 2025-11?"),
+    ], CHAT_QUESTIONS)
+    view_rows = spark.createDataFrame(rows, VIEW_SCHEMA)
+    got = {r.question_id: r.text for r in chat.answer_questions_of(questions, view_rows).collect()}
+    days = [r.occupied_days for r in view_rows.where(F.col("month") == NOV).collect()]
+    assert {got[i] for i in range(30)} == {"gross_revenue: 4504.50, rows: 45"}
+    assert got[30] == f"net_revenue: {2 * sum(range(45))}.00, rows: 90"
+    assert got[31] == f"occupancy_pct: {D(sum(days)) * 100 / 30 / 45:.2f}, rows: 45"
