@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from rental_close.plans import (chat, close, cycle, exports, feeds, load, quality, report,
-                                summaries, view)
+from rental_close.plans import (chat, close, cycle, exports, feeds, load, master, quality, recovery,
+                                report, statements, summaries, view)
 from rental_close.streaming import kpis, latest, properties, quarantine
 
 JOBS = {
@@ -62,6 +62,13 @@ JOBS = {
     "month_over_month_revenue": report.month_over_month_revenue,
     "owner_concentration": report.owner_concentration,
     "portfolio_ytd": report.portfolio_ytd,
+    "close_restatements": statements.close_restatements,
+    "owner_statements": statements.owner_statements,
+    "unusual_revenue": statements.unusual_revenue,
+    "most_complained_properties": summaries.most_complained_properties,
+    "property_history": master.property_history,
+    "standardize_cities": master.standardize_cities,
+    "recover_lost_records": recovery.recover_lost_records,
     "read_consolidated_csv": exports.read_consolidated_csv,
     "read_feedbacks_csv": exports.read_feedbacks_csv,
     "bad_export_lines": exports.bad_export_lines,

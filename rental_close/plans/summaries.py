@@ -19,7 +19,7 @@ from rental_close.functions.money import exact_mean, sum_or_zero
 from rental_close.functions.months import parse_month
 from rental_close.functions.text import pairs_text
 from rental_close.plans.view import (QUERY_VIEW_COLUMNS, city_month_net_question,
-                                     view_from_inputs)
+                                     query_view_of, view_from_inputs)
 from rental_close.schemas import MONEY, PCT, RATING
 from rental_close.session import configure
 from rental_close.sources.tables import Inputs
@@ -154,3 +154,19 @@ def format_rows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """Render the previewed answer rows as chat lines."""
     return format_rows_of(preview_rows(spark, root, n))
 
+
+
+def most_complained_properties(spark: SparkSession, root: str, month: str | dt.date = "2025-11-01",
+                               limit: int = 20) -> DataFrame:
+    """The properties with the most guest complaints in ``month``, most first."""
+    view = _view(spark, root, complaints_as_map=True,
+                 feedback_columns=("avg_rating", "complaint_categories"))
+    complaints = F.aggregate(F.map_values("complaint_categories"), F.lit(0).cast("bigint"),
+                             lambda total, count: total + count)
+    first = query_view_of(view, ("property_id", "owner_name", "city", "avg_rating", "complaint_categories"),
+                          where=(F.col("month") == F.lit(parse_month(month))) & (complaints > 0),
+                          order_by=(complaints.desc(), F.col("property_id")), limit=limit)
+    # At most ``limit`` rows are left to number.
+    rank = F.row_number().over(Window.orderBy(F.col("complaints").desc(), "property_id"))
+    return first.withColumn("complaints", complaints).select(
+        rank.cast("int").alias("rank"), "property_id", "owner_name", "city", "avg_rating", "complaints")

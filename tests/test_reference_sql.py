@@ -5,7 +5,8 @@ import os
 import pytest
 from conftest import assert_same_rows, duck_answer, sf_dir
 
-from rental_close.plans import close, exports, feeds, load, quality, report, summaries, view
+from rental_close.plans import (close, exports, feeds, load, master, quality, recovery, report,
+                                statements, summaries, view)
 from rental_close.reference_sql import reference_sql, reference_sql_files
 
 JOBS = {
@@ -61,6 +62,13 @@ JOBS = {
     "dedupe_properties": load.dedupe_properties,
     "upsert_properties": load.upsert_properties,
     "select_snapshot": exports.select_snapshot,
+    "close_restatements": statements.close_restatements,
+    "owner_statements": statements.owner_statements,
+    "unusual_revenue": statements.unusual_revenue,
+    "most_complained_properties": summaries.most_complained_properties,
+    "property_history": master.property_history,
+    "standardize_cities": master.standardize_cities,
+    "recover_lost_records": recovery.recover_lost_records,
 }
 JSON_COLUMNS = ("complaint_categories", "complaint_json")
 
