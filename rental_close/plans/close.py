@@ -27,9 +27,8 @@ from rental_close.functions.months import local_instant, month_label, parse_mont
 from rental_close.operators.current import (KEY, current_bookings, current_feedbacks,
                                             current_financials)
 from rental_close.operators.feedback import normalize_feedbacks
-from rental_close.session import configure, output_root
-from rental_close.sources.export_csv import (read_feedbacks_export, read_snapshot_export,
-                                             write_feedbacks_export, write_snapshot_export)
+from rental_close.session import configure, output_root, work_dir
+from rental_close.sources.export_csv import write_feedbacks_export, write_snapshot_export
 from rental_close.sources.tables import Inputs
 
 
@@ -106,29 +105,32 @@ def monthly_close(spark: SparkSession, root: str, month: str | dt.date = "2025-1
     The snapshot goes to ``<output>/consolidated/period=YYYY-MM`` and the feedback
     export to ``<output>/feedbacks/period=YYYY-MM``; only that month's folders are
     replaced, so closing one month leaves every other month's files alone. A
-    month without feedback writes no feedback folder. The returned rows are read
-    back from the written files, so the close is computed once.
+    month without feedback writes no feedback folder. The close is computed once, into a
+    checkpoint that both the files and the returned rows come from.
     """
     configure(spark)
+    work_dir(spark)
     inputs = Inputs(spark, root)
     out = output or output_root(spark, "monthly_close", root)
     label = parse_month(month).strftime("%Y-%m")
-    write_snapshot_export(close_of(inputs, [month]), os.path.join(out, "consolidated"))
-    write_feedbacks_export(feedback_export_of(inputs.feedback_feed, [month]),
-                           os.path.join(out, "feedbacks"))
-    return read_snapshot_export(spark, os.path.join(out, "consolidated"), [label])
+    snapshot = close_of(inputs, [month]).checkpoint()
+    write_snapshot_export(snapshot, os.path.join(out, "consolidated"), [label])
+    write_feedbacks_export(feedback_export_of(inputs.feedback_feed, [month]).checkpoint(),
+                           os.path.join(out, "feedbacks"), [label])
+    return snapshot
 
 
 def export_feedbacks(spark: SparkSession, root: str, month: str | dt.date = "2025-11",
                      output: str | None = None) -> DataFrame:
     """Write the month's feedback CSV (nothing when it has no rows) and return its rows."""
     configure(spark)
+    work_dir(spark)
     inputs = Inputs(spark, root)
     out = output or output_root(spark, "export_feedbacks", root)
     label = parse_month(month).strftime("%Y-%m")
-    write_feedbacks_export(feedback_export_of(inputs.feedback_feed, [month]),
-                           os.path.join(out, "feedbacks"))
-    return read_feedbacks_export(spark, os.path.join(out, "feedbacks"), [label])
+    feedback = feedback_export_of(inputs.feedback_feed, [month]).checkpoint()
+    write_feedbacks_export(feedback, os.path.join(out, "feedbacks"), [label])
+    return feedback
 
 
 def monthly_close_all_months(spark: SparkSession, root: str,
@@ -139,9 +141,11 @@ def monthly_close_all_months(spark: SparkSession, root: str,
     restart after a stop simply runs again and ends with the same files.
     """
     configure(spark)
+    work_dir(spark)
     out = output or output_root(spark, "monthly_close_all_months", root)
-    write_snapshot_export(close_of(Inputs(spark, root)), os.path.join(out, "consolidated"))
-    return read_snapshot_export(spark, os.path.join(out, "consolidated"))
+    snapshot = close_of(Inputs(spark, root)).checkpoint()
+    write_snapshot_export(snapshot, os.path.join(out, "consolidated"))
+    return snapshot
 
 
 def all_months_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +154,6 @@ def all_months_rows(spark: SparkSession, root: str) -> DataFrame:
     return close_of(Inputs(spark, root))
 
 
-
 def changed_months_of(feeds: dict[str, DataFrame], cutoff: dt.datetime) -> DataFrame:
     """Months with records received at or after ``cutoff``, with per-feed counts.
 
@@ -212,11 +215,11 @@ def incremental_monthly_close(spark: SparkSession, root: str,
     rewrites the same folders with the same rows.
     """
     configure(spark)
+    work_dir(spark)
     inputs = Inputs(spark, root)
     out = os.path.join(output or output_root(spark, "monthly_close_all_months", root),
                        "consolidated")
     months = changed_close_months(inputs, cutoff)
-    labels = [m.strftime("%Y-%m") for m in months]
-    if months:
-        write_snapshot_export(close_of(inputs, months), out)
-    return read_snapshot_export(spark, out, labels)
+    snapshot = close_of(inputs, months).checkpoint()
+    write_snapshot_export(snapshot, out, [m.strftime("%Y-%m") for m in months])
+    return snapshot

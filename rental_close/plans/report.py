@@ -10,6 +10,7 @@ map-side.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from rental_close.functions.money import exact_mean, sum_or_zero
 from rental_close.functions.months import parse_month
 from rental_close.functions.text import money_text, short_number_text
 from rental_close.plans.close import close_of
-from rental_close.session import configure
+from rental_close.session import configure, output_root, work_dir
 from rental_close.sources.tables import Inputs
 
 
@@ -155,10 +156,20 @@ def report_lines_of(snapshot: DataFrame, label: str, k: int = 5) -> DataFrame:
     return lines.select(F.lit(label).alias("month"), F.col("line_no").cast("int"), "text")
 
 
-def close_report(spark: SparkSession, root: str, month: str | dt.date = "2025-11") -> DataFrame:
-    """The monthly close report of ``month`` as text lines."""
+def close_report(spark: SparkSession, root: str, month: str | dt.date = "2025-11",
+                 output: str | None = None) -> DataFrame:
+    """The monthly close report of ``month`` as text lines.
+
+    It is also written as a text file to ``<output>/reports/period=YYYY-MM``, by default
+    beside the snapshots of ``monthly_close``.
+    """
+    work_dir(spark)
     label = parse_month(month).strftime("%Y-%m")
-    return report_lines_of(_close(spark, root, [month]), label)
+    lines = report_lines_of(_close(spark, root, [month]), label).checkpoint()
+    out = output or output_root(spark, "monthly_close", root)
+    (lines.repartition(1).sortWithinPartitions("line_no").select("text")
+     .write.mode("overwrite").text(os.path.join(out, "reports", f"period={label}")))
+    return lines
 
 
 def month_over_month_revenue(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,8 @@ handled on its own, so parsing never shuffles.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +23,7 @@ from pyspark.sql import types as T
 from rental_close import schemas
 from rental_close.functions.complaints import complaints_json, complaints_or_empty
 from rental_close.functions.months import LABEL_PATTERN, month_from_label
-from rental_close.sources.fs import has_data_files
+from rental_close.sources.fs import folder_names, has_data_files
 
 CSV_OPTIONS = {
     "header": "true",
@@ -29,11 +31,18 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
-    "nullValue": "",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# NULL is an empty field and empty text is "". The reader takes a null value that no text holds,
+# else it would read both as NULL.
+WRITE_OPTIONS = CSV_OPTIONS | {"nullValue": ""}
+READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\0", "multiLine": "true"}
+#: Text may hold line breaks, so a file is read by one task; this bounds its size.
+ROWS_PER_FILE = 1_000_000
+
 DATASETS = {"consolidated": schemas.SNAPSHOT_COLUMNS,
             "feedbacks": schemas.FEEDBACK_EXPORT_COLUMNS}
 
@@ -53,36 +62,49 @@ FIELD_PATTERN = r'\G,("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 # --------------------------------------------------------------------------- writing
 
-def _write(df: DataFrame, path: str) -> None:
+def _write(df: DataFrame, path: str, periods) -> None:
+    """Replace the months of ``df``, and empty those of ``periods`` (None: all) it has no rows of."""
     (df.withColumn("period", F.col("month"))
        .hint("rebalance", "period")
        .write.partitionBy("period")
        .mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
-       .options(**CSV_OPTIONS)
+       .option("maxRecordsPerFile", ROWS_PER_FILE)
+       .options(**WRITE_OPTIONS)
        .csv(path))
+    written = {name.removeprefix("period=") for name in folder_names(df.sparkSession, path)
+               if name.startswith("period=")}
+    if periods is not None:
+        written &= set(periods)
+    if written:
+        # Months are bounded by the calendar.
+        present = {row["month"] for row in df.select("month").distinct().collect()}
+        for period in written - present:
+            df.limit(0).write.mode("overwrite").options(**WRITE_OPTIONS).csv(
+                os.path.join(path, f"period={period}"))
 
 
-def write_snapshot_export(snapshot: DataFrame, path: str) -> None:
+def write_snapshot_export(snapshot: DataFrame, path: str, periods=None) -> None:
     """Write snapshot rows as one CSV folder per month under ``path``.
 
-    Only the months present in ``snapshot`` are replaced (dynamic partition
-    overwrite); the 17 columns keep their order and the header. Rows are
-    rebalanced on the month first, so each month folder gets few files.
+    ``periods`` are the months that ``snapshot`` stands for (None: all). Their folders are
+    replaced, those of other months stay. A month that had rows before and has none now keeps a
+    file with only the header; one that never had any gets no folder. The 17 columns keep
+    their order.
     """
-    _write(snapshot.select(*schemas.SNAPSHOT_COLUMNS), path)
+    _write(snapshot.select(*schemas.SNAPSHOT_COLUMNS), path, periods)
 
 
-def write_feedbacks_export(feedbacks: DataFrame, path: str) -> None:
-    """Write feedback export rows; a month without rows gets no folder at all."""
-    _write(feedbacks.select(*schemas.FEEDBACK_EXPORT_COLUMNS), path)
+def write_feedbacks_export(feedbacks: DataFrame, path: str, periods=None) -> None:
+    """Write feedback export rows, one CSV folder per month, as ``write_snapshot_export`` does."""
+    _write(feedbacks.select(*schemas.FEEDBACK_EXPORT_COLUMNS), path, periods)
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, periods) -> DataFrame:
     with_period = T.StructType(schema.fields + [T.StructField("period", T.StringType())])
     if not has_data_files(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(with_period).options(**CSV_OPTIONS).csv(path)
+    df = spark.read.schema(with_period).options(**READ_OPTIONS).csv(path)
     if periods is not None:
         df = df.where(F.col("period").isin(list(periods)))
     return df.drop("period")

@@ -30,6 +30,12 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in ``path``; none when it is absent."""
+    fs, hpath = _fs_path(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (a staging copy), recursively."""
     fs, hpath = _fs_path(spark, path)

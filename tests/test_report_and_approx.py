@@ -40,6 +40,12 @@ def test_close_report_lines(spark, root):
     assert got == list(enumerate(lines, start=1))
 
 
+def test_close_report_is_written_beside_the_snapshot(spark, root, tmp_path):
+    lines = report.close_report(spark, root, output=str(tmp_path)).orderBy("line_no").collect()
+    files = list((tmp_path / "reports" / "period=2025-11").glob("part-*.txt"))
+    assert [f.read_text(encoding="utf-8").splitlines() for f in files] == [[r.text for r in lines]]
+
+
 def test_close_report_of_an_empty_month(spark, root):
     got = [r.text for r in report.close_report(spark, root, "1990-01").orderBy("line_no").collect()]
     assert got == ["Relatório Mensal 1990-01", "Top 5 imóveis por faturamento bruto",

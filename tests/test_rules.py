@@ -6,7 +6,6 @@ import tempfile
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rental_close import schemas
@@ -17,7 +16,8 @@ from rental_close.functions.regions import derived_region, platform_fee
 from rental_close.operators.current import current_bookings
 from rental_close.operators.upsert import upsert
 from rental_close.plans.view import query_view_of
-from rental_close.sources.export_csv import read_snapshot_export, write_snapshot_export
+from rental_close.sources.export_csv import (read_feedbacks_export, read_snapshot_export,
+                                             write_feedbacks_export, write_snapshot_export)
 
 MONEY = "decimal(18,2)"
 
@@ -136,19 +136,28 @@ def test_query_view_rejects_unlisted_columns(spark):
 
 
 def test_snapshot_csv_round_trip_is_exact(spark):
-    # Made-up owner names with commas, quotes, trailing spaces and accents.
+    # Made-up owner names with commas, quotes, line breaks, trailing spaces and accents.
     rows = [("P1", 'Pousada "Mar", Ltda', "São Paulo", "BR", "Sudeste", "active", "2025-11", 3,
              D("10.50"), 31, D("15.00"), D("0.00"), None, D("-1.25"), D("10.50"), D("103.33"), None),
-            ("P2", "Dono  ", None, "", "Sul", None, "2025-11", None, None, None, None, None,
+            ("P2", "Dono\r\n de \n\"casa\"  ", None, "", "Sul", None, "2025-11", None, None, None, None, None,
              D("1.00"), None, D("1.00"), None, D("-12.00"))]
     df = spark.createDataFrame(rows, schemas.SNAPSHOT)
     path = os.path.join(tempfile.mkdtemp(prefix="rc-csv-"), "consolidated")
     write_snapshot_export(df, path)
     back = read_snapshot_export(spark, path, ["2025-11"])
-    # The file writes NULL as an empty field, so empty text reads back as NULL.
-    expected = df.withColumn("state", F.when(F.col("state") != "", F.col("state")))
-    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, expected.collect()),
-                                                                  key=repr)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_a_month_that_lost_its_rows_is_emptied_and_others_stay(spark, tmp_path):
+    path = str(tmp_path / "feedbacks")
+    rows = spark.createDataFrame([("P1", "2025-10", D("4.00"), "{}"), ("P1", "2025-11", D("5.00"), "{}")],
+                                 schemas.FEEDBACK_EXPORT)
+    write_feedbacks_export(rows, path)
+    write_feedbacks_export(rows.limit(0), path, ["2025-11", "2025-12"])
+    assert [r.month for r in read_feedbacks_export(spark, path).collect()] == ["2025-10"]
+    assert not os.path.exists(os.path.join(path, "period=2025-12"))
+    write_feedbacks_export(rows.limit(0), path)
+    assert read_feedbacks_export(spark, path).count() == 0
 
 
 def test_conform_pack_split_and_key_checks(spark):

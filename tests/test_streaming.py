@@ -12,8 +12,12 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 from conftest import sf_dir
+from pyspark.sql import functions as F
 
+from rental_close.operators.current import (current_bookings, current_feedbacks,
+                                            current_financials)
 from rental_close.plans import feeds, load, quality, report
+from rental_close.schemas import FEED_MEASURES
 from rental_close.sources.tables import Inputs
 from rental_close.streaming import kpis, latest, properties, quarantine
 
@@ -100,3 +104,11 @@ def test_stream_quarantine_equals_batch_quarantine(spark, root, streamed_root):
     got = quarantine.stream_quarantine(spark, data, output=out + "/q", max_files_per_trigger=1)
     expected = quality.quarantine_of(Inputs(spark, root))
     assert _rows(got) == _rows(expected)
+    known = Inputs(spark, root).rental_properties.select("property_id")
+    for feed, current in (("bookings", current_bookings), ("financials", current_financials),
+                          ("feedbacks", current_feedbacks)):
+        columns = ["property_id", "month", *FEED_MEASURES[feed]]
+        loadable = current(Inputs(spark, root).feed(feed)).join(known, "property_id", "left_semi")
+        assert _rows(quarantine.current_table(spark, out + "/q", feed).read().select(
+            *[F.col(c).cast("string") for c in columns]).na.fill("")) == _rows(loadable.select(
+                *[F.col(c).cast("string") for c in columns]).na.fill(""))
