@@ -68,9 +68,3 @@ def other_total(complaints: Column | str, categories=CATEGORIES) -> Column:
     kept = F.map_filter(_c(complaints), lambda k, v: ~F.array_contains(listed, k))
     return F.aggregate(F.map_values(kept), F.lit(0).cast("bigint"),
                        lambda acc, v: acc + v.cast("bigint"))
-
-
-def pack_complaints(df, categories=CATEGORIES, into: str = "complaint_categories"):
-    """Pack one integer column per category into a single complaint map column."""
-    pairs = [x for c in categories for x in (F.lit(c), F.col(c).cast("int"))]
-    return df.withColumn(into, F.create_map(*pairs)).drop(*categories)

@@ -81,6 +81,7 @@ JOBS = {
     "upsert_bookings": load.upsert_bookings,
     "upsert_financials": load.upsert_financials,
     "upsert_feedbacks": load.upsert_feedbacks,
+    "initialize_store": load.initialize_store,
     "load_snapshot": load.load_snapshot,
     "load_all_snapshots": load.load_all_snapshots,
     "monthly_cycle": cycle.monthly_cycle,

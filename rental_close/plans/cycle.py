@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from rental_close.functions.months import label, month_from_label, parse_month
 from rental_close.plans.close import monthly_close
-from rental_close.plans.load import LOADED_AT, Store, apply_load, plan_load, side_by_side
+from rental_close.plans.load import LOADED_AT, apply_load, open_store, plan_load, side_by_side
 from rental_close.plans.view import consolidated_view, negative_margin_last_month_of
 from rental_close.session import configure, output_root, work_dir
 from rental_close.sources.export_csv import read_feedbacks_export
@@ -44,7 +44,7 @@ def monthly_cycle(spark: SparkSession, root: str, month: str | dt.date = "2025-1
     out = output or output_root(spark, "monthly_cycle", root)
     period = label(month)
     exports = os.path.join(out, "exports")
-    store = Store(spark, os.path.join(out, "store"))
+    store = open_store(spark, "monthly_cycle", root, output and os.path.join(output, "store"))
 
     def close_and_count():
         snapshot = monthly_close(spark, root, month, output=exports)
@@ -55,13 +55,12 @@ def monthly_cycle(spark: SparkSession, root: str, month: str | dt.date = "2025-1
     # The store's initial tables come from the inputs alone, not from the close.
     snapshot, feedback, n_snapshot, n_feedback = side_by_side({
         "close": close_and_count,
-        "initial": lambda: store.initialize(inputs, hold=True)})["close"]
+        "initial": lambda: store.initialize(inputs)})["close"]
     snapshot_rows = snapshot.withColumn("month", month_from_label("month"))
     feedback_rows = feedback.withColumn("month", month_from_label("month"))
     report, apply = plan_load(store, snapshot_rows, period,
                               feedback_rows if n_feedback else None, period)
     apply_load(store, apply, loaded_at)
-    store.flush()
 
     view = consolidated_view(store.read("properties"), store.read("bookings"),
                              store.read("financials"), store.read("feedbacks"))

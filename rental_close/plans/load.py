@@ -32,12 +32,13 @@ from rental_close.operators.upsert import (first_property_records, has_repeated_
                                            upsert_counts)
 from rental_close.plans.exports import exported_periods, select_snapshot_of
 from rental_close.plans.feeds import latest_feedbacks_of
-from rental_close.schemas import MONEY, PCT, PROPERTY_ATTRS
+from rental_close.plans.view import VIEW_NAME, consolidated_view
+from rental_close.schemas import PROPERTY_ATTRS
 from rental_close.session import configure, output_root, work_dir
 from rental_close.sources.export_csv import consolidated_lines_of, feedback_lines_of
 from rental_close.sources.fs import path_exists, read_marker, write_marker
-from rental_close.sources.tables import (Inputs, finish_publishing, publish, read_table,
-                                         write_table)
+from rental_close.sources.tables import (Inputs, conform_table, finish_publishing, publish,
+                                         read_table, write_table)
 
 LOADED_AT = dt.datetime(2026, 1, 6)
 TABLES = ("properties", "bookings", "financials", "feedbacks")
@@ -61,16 +62,14 @@ REPORT = T.StructType([
 
 def initial_tables(inputs: Inputs) -> dict[str, DataFrame]:
     """The stored tables before any load: the master and the current feed records."""
-    b = current_bookings(inputs.booking_feed)
     f = current_financials(inputs.financial_feed)
-    return {
-        "properties": inputs.rental_properties.select(*schemas.PROPERTIES.fieldNames()),
-        "bookings": b.select(*schemas.BOOKINGS.fieldNames()),
-        "financials": f.withColumn("margin_pct", margin_pct("net_revenue", "gross_revenue"))
-                       .select(*schemas.FINANCIALS.fieldNames()),
-        "feedbacks": latest_feedbacks_of(inputs.feedback_feed)
-                     .select(*schemas.FEEDBACKS.fieldNames()),
+    rows = {
+        "properties": inputs.rental_properties,
+        "bookings": current_bookings(inputs.booking_feed),
+        "financials": f.withColumn("margin_pct", margin_pct("net_revenue", "gross_revenue")),
+        "feedbacks": latest_feedbacks_of(inputs.feedback_feed),
     }
+    return {table: conform_table(df, table) for table, df in rows.items()}
 
 
 # ------------------------------------------------------------------ batches
@@ -80,24 +79,21 @@ def properties_batch(snapshot_rows: DataFrame) -> DataFrame:
     return first_property_records(snapshot_rows.select("property_id", *PROPERTY_ATTRS))
 
 
+def fill_load_defaults(df: DataFrame, table: str) -> DataFrame:
+    """Missing booking or financial measures as 0, cast back to their column types."""
+    schema = schemas.STORED[table]
+    return df.select(*KEY, *[F.coalesce(F.col(c), F.lit(0)).cast(schema[c].dataType).alias(c)
+                             for c in MEASURES[table]])
+
+
 def bookings_batch(snapshot_rows: DataFrame) -> DataFrame:
     """Booking measures of snapshot rows; the reconciled gross is loaded, NULLs as 0."""
-    return snapshot_rows.select(
-        *KEY,
-        F.coalesce("num_reservations", F.lit(0)).cast("int").alias("num_reservations"),
-        F.coalesce("occupied_days", F.lit(0)).cast("int").alias("occupied_days"),
-        F.coalesce("gross_revenue", F.lit(0)).cast(MONEY).alias("gross_revenue"))
+    return fill_load_defaults(snapshot_rows, "bookings")
 
 
 def financials_batch(snapshot_rows: DataFrame) -> DataFrame:
     """Financial columns of every snapshot row, the reconciled gross, NULLs as 0."""
-    return snapshot_rows.select(
-        *KEY,
-        F.coalesce("platform_fee_pct", F.lit(0)).cast(schemas.FEE).alias("platform_fee_pct"),
-        F.coalesce("extra_cost", F.lit(0)).cast(MONEY).alias("extra_cost"),
-        F.coalesce("gross_revenue", F.lit(0)).cast(MONEY).alias("gross_revenue"),
-        F.coalesce("net_revenue", F.lit(0)).cast(MONEY).alias("net_revenue"),
-        F.coalesce("margin_pct", F.lit(0)).cast(PCT).alias("margin_pct"))
+    return fill_load_defaults(snapshot_rows, "financials")
 
 
 def feedbacks_batch(feedback_rows: DataFrame) -> DataFrame:
@@ -116,29 +112,14 @@ def split_consolidated(snapshot_rows: DataFrame) -> dict[str, DataFrame]:
             "financials": financials_batch(snapshot_rows)}
 
 
-def fill_load_defaults(df: DataFrame, table: str) -> DataFrame:
-    """Missing booking or financial measures as 0, cast back to their column types."""
-    schema = schemas.STORED[table]
-    measures = [m for m in MEASURES[table] if m in df.columns]
-    return df.select(*[
-        F.coalesce(F.col(c), F.lit(0)).cast(schema[c].dataType).alias(c) if c in measures
-        else F.col(c) for c in df.columns])
-
-
 # ------------------------------------------------------------------ the store
 
 class Store:
-    """The stored tables under one folder, written through staging copies.
-
-    Freshly initialized tables may be held as checkpointed DataFrames (``base``)
-    until their first upsert or ``flush``, so a fresh load writes each table once
-    instead of writing it, then rewriting the months its batch touches.
-    """
+    """The stored tables under one folder, written through staging copies."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.base: dict[str, DataFrame] = {}
         for table in TABLES:
             finish_publishing(spark, self.table_path(table), schemas.STORED[table], self._parts(table))
 
@@ -146,13 +127,10 @@ class Store:
         return os.path.join(self.path, "tables", table)
 
     def read(self, table: str) -> DataFrame:
-        if table in self.base:
-            return self.base[table]
         return read_table(self.spark, self.table_path(table), schemas.STORED[table])
 
     def exists(self, table: str) -> bool:
-        return table in self.base or path_exists(
-            self.spark, os.path.join(self.table_path(table), "_SUCCESS"))
+        return path_exists(self.spark, os.path.join(self.table_path(table), "_SUCCESS"))
 
     def _parts(self, table: str) -> tuple:
         return () if table == "properties" else ("month",)
@@ -177,11 +155,6 @@ class Store:
     def upsert(self, table: str, batch: DataFrame, loaded_at: dt.datetime) -> None:
         """Upsert ``batch``; fact tables rewrite only the months the batch touches."""
         keys, columns = KEYS[table], MEASURES[table]
-        if table in self.base:
-            merged = upsert(self.base.pop(table), batch, keys, columns, loaded_at)
-            self.replace(table, merged.select(*schemas.STORED[table].fieldNames()),
-                         reads_table=False)
-            return
         if table == "properties":
             self.replace(table, upsert(self.read(table), batch, keys, columns, loaded_at))
             return
@@ -195,25 +168,66 @@ class Store:
         publish(self.spark, staging, self.table_path(table), schemas.STORED[table], self._parts(table),
                 dynamic=True)
 
-    def initialize(self, inputs: Inputs, tables=TABLES, hold: bool = False) -> None:
-        """Build the initial tables from the master and the feeds.
+    def initialize(self, inputs: Inputs, tables=TABLES, rebuild: bool = False) -> None:
+        """Build the tables that are absent (all with ``rebuild``) from the master and the feeds.
 
-        They are written at once, or with ``hold`` kept as checkpointed
-        DataFrames until ``flush`` or their first upsert writes them. The tables
-        are independent, so they are built side by side.
+        The tables are independent, so they are built side by side.
         """
         initial = initial_tables(inputs)
-        if hold:
-            self.base.update(side_by_side(
-                {t: (lambda t=t: initial[t].checkpoint()) for t in tables}))
-            return
         side_by_side({t: (lambda t=t: self.replace(t, initial[t], reads_table=False))
-                      for t in tables})
+                      for t in tables if rebuild or not self.exists(t)})
+
+
+def open_store(spark: SparkSession, job: str, root: str, output: str | None) -> Store:
+    """The store at ``output``, whose tables stay from load to load, or a new one of its own."""
+    return Store(spark, output or os.path.join(output_root(spark, job, root), uuid.uuid4().hex))
+
+
+INITIALIZED = T.StructType([
+    T.StructField("table_name", T.StringType()), T.StructField("month", T.DateType()),
+    T.StructField("stored", T.LongType()), T.StructField("refused", T.LongType()),
+])
 
-    def flush(self) -> None:
-        """Write every table still held as a checkpointed DataFrame."""
-        for table in list(self.base):
-            self.replace(table, self.base.pop(table), reads_table=False)
+
+def initialize_store(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Create the stored tables that are absent; count stored and refused records per month.
+
+    The fact tables take the current records of their feeds. Those of properties that the
+    master lacks are refused and kept apart under ``<output>/refused``. Tables that exist stay as
+    they are. The reporting view is registered over the stored tables.
+    """
+    configure(spark)
+    work_dir(spark)
+    inputs = Inputs(spark, root)
+    store = open_store(spark, "initialize_store", root, output)
+    store.initialize(inputs, tables=("properties",))
+    initial = initial_tables(inputs)
+    known = inputs.rental_properties.select("property_id", F.lit(True).alias("known"))
+
+    def refused_path(table: str) -> str:
+        return os.path.join(store.path, "refused", table)
+
+    def fill(table: str) -> None:
+        records = initial[table].join(known, "property_id", "left").checkpoint()
+        # The table comes last: once it exists, its refused records do too.
+        write_table(records.where("known is null").drop("known"), refused_path(table))
+        store.replace(table, records.where("known").drop("known"), reads_table=False)
+
+    facts = [t for t in TABLES if t != "properties"]
+    side_by_side({t: (lambda t=t: fill(t)) for t in facts if not store.exists(t)})
+    consolidated_view(*[store.read(t) for t in TABLES]).createOrReplaceTempView(VIEW_NAME)
+
+    counts = store.read("properties").agg(
+        F.lit("properties").alias("table_name"), F.lit(None).cast("date").alias("month"),
+        F.count("*").alias("stored"), F.lit(0).cast("bigint").alias("refused"))
+    for table in facts:
+        refused = read_table(spark, refused_path(table), schemas.STORED[table])
+        rows = store.read(table).select("month", F.lit(1).alias("kept")).unionByName(
+            refused.select("month", F.lit(0).alias("kept")))
+        counts = counts.unionByName(rows.groupBy("month").agg(
+            F.sum("kept").alias("stored"), F.sum(1 - F.col("kept")).alias("refused"))
+            .select(F.lit(table).alias("table_name"), "month", "stored", "refused"))
+    return counts.select(*INITIALIZED.fieldNames())
 
 
 # ------------------------------------------------------------------ loading one month
@@ -303,17 +317,17 @@ def _period_rows(rows: DataFrame, period: str) -> DataFrame:
 
 
 def load_snapshot(spark: SparkSession, root: str, month: str | dt.date = "2025-11",
-                  loaded_at: dt.datetime = LOADED_AT, output: str | None = None,
-                  fresh: bool = True) -> DataFrame:
+                  loaded_at: dt.datetime = LOADED_AT, output: str | None = None) -> DataFrame:
     """Load one exported month into the stored tables and report per table.
 
-    With ``fresh`` the stored tables are first rebuilt from the master and the
-    feeds; otherwise the tables left by earlier loads are the targets.
+    The targets are the tables at ``output``; absent ones are built first from the master
+    and the feeds. Only the months of the batch are rewritten. Without ``output`` the load
+    gets a store of its own.
     """
     configure(spark)
     work_dir(spark)
     inputs = Inputs(spark, root)
-    store = Store(spark, output or output_root(spark, "load_snapshot", root))
+    store = open_store(spark, "load_snapshot", root, output)
     lines = inputs.export_lines
 
     def batches():
@@ -327,13 +341,10 @@ def load_snapshot(spark: SparkSession, root: str, month: str | dt.date = "2025-1
                            if fb_p else None)})
         return cons_p, parsed["cons"], fb_p, parsed["fb"]
 
-    steps = {"batches": batches}
-    if fresh or not all(store.exists(t) for t in TABLES):
-        steps["initial"] = lambda: store.initialize(inputs, hold=True)
-    cons_p, cons, fb_p, fb = side_by_side(steps)["batches"]
+    cons_p, cons, fb_p, fb = side_by_side({
+        "batches": batches, "initial": lambda: store.initialize(inputs)})["batches"]
     report, apply = plan_load(store, cons, cons_p, fb, fb_p)
     apply_load(store, apply, loaded_at)
-    store.flush()
     path = os.path.join(store.path, "report")
     write_table(spark.createDataFrame(report, REPORT), path, partition_by=())
     return read_table(spark, path, REPORT)
@@ -347,15 +358,19 @@ def load_all_snapshots(spark: SparkSession, root: str, loaded_at: dt.datetime =
     writes and a marker after them. A restart skips finished months, reuses the
     saved report of an unfinished one and re-applies its (idempotent) writes, so
     no month is counted or loaded twice and the final tables equal those of one
-    uninterrupted replay.
+    uninterrupted replay. Once a replay has finished, the next call starts a new one.
     """
     configure(spark)
     work_dir(spark)
     inputs = Inputs(spark, root)
     store = Store(spark, output or output_root(spark, "load_all_snapshots", root))
-    progress = os.path.join(store.path, "_progress")
+    running = os.path.join(store.path, "replay")
+    run = read_marker(spark, running)
+    if not run:
+        run = uuid.uuid4().hex
+        write_marker(spark, running, run)
+    progress = os.path.join(store.path, "_progress", run)
     started_marker = os.path.join(progress, "started")
-    started = read_marker(spark, started_marker) is not None
     lines = inputs.export_lines
     steps = {
         # Exported months are bounded by the calendar; the replay walks them in order.
@@ -364,14 +379,13 @@ def load_all_snapshots(spark: SparkSession, root: str, loaded_at: dt.datetime =
         "cons": lambda: consolidated_lines_of(lines).checkpoint(),
         "fb": lambda: feedback_lines_of(lines).checkpoint(),
     }
-    if not started:
-        # Held until the first month's writes; until the marker exists a restart
-        # simply starts again from the master and the feeds.
-        steps["initial"] = lambda: store.initialize(inputs, hold=True)
+    if read_marker(spark, started_marker) is None:
+        steps["initial"] = lambda: store.initialize(inputs, rebuild=True)
     done = side_by_side(steps)
+    write_marker(spark, started_marker, "initialized")
     pairs, cons_all, fb_all = done["pairs"], done["cons"], done["fb"]
     periods = sorted({p for _, p in pairs})
-    report_root = os.path.join(store.path, "report")
+    report_root = os.path.join(store.path, "report", run)
     for period in periods:
         if read_marker(spark, os.path.join(progress, f"{period}.done")) is not None:
             continue
@@ -384,14 +398,8 @@ def load_all_snapshots(spark: SparkSession, root: str, loaded_at: dt.datetime =
             write_table(spark.createDataFrame(rows, T.StructType(
                 [f for f in REPORT.fields if f.name != "period"])), saved, partition_by=())
         apply_load(store, apply, loaded_at)
-        if not started:
-            store.flush()
-            write_marker(spark, started_marker, "initialized")
-            started = True
         write_marker(spark, os.path.join(progress, f"{period}.done"), "done")
-    if not started:
-        store.flush()
-        write_marker(spark, started_marker, "initialized")
+    write_marker(spark, running, "")
     if not periods:
         return spark.createDataFrame([], REPORT).select(
             "period", *[c for c in REPORT.fieldNames() if c != "period"])
@@ -408,15 +416,14 @@ def _upsert_job(spark: SparkSession, root: str, table: str, batch_of, month, loa
     configure(spark)
     work_dir(spark)
     inputs = Inputs(spark, root)
-    store = Store(spark, output or output_root(spark, f"upsert_{table}", root))
+    store = open_store(spark, f"upsert_{table}", root, output)
     # Building the initial table and checking the batch are independent.
     batch = side_by_side({
-        "initial": lambda: store.initialize(inputs, tables=(table,), hold=True),
+        "initial": lambda: store.initialize(inputs, tables=(table,)),
         "batch": lambda: batch_of(inputs, label(month)),
     })["batch"]
     if batch is not None:
         store.upsert(table, batch, loaded_at)
-    store.flush()
     return read_table(spark, store.table_path(table), schemas.STORED[table])
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rental_close import schemas
-from rental_close.sources.fs import (has_data_files, path_exists, read_marker, remove_own,
-                                     write_marker)
+from rental_close.sources.fs import read_marker, remove_own, write_marker
 
 
 def table_path(root: str, name: str) -> str:
@@ -43,11 +42,6 @@ class Inputs:
         return read_input(self.spark, self.root, schemas.FEED_TABLES[kind])
 
 
-def read_stored(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one stored table (``properties``, ``bookings``, ...) written by the load."""
-    return spark.read.schema(schemas.STORED[table]).parquet(path)
-
-
 def write_table(df: DataFrame, path: str, partition_by=("month",), dynamic: bool = False) -> None:
     """Write ``df`` as a Parquet table at ``path``.
 
@@ -85,23 +79,6 @@ def conform_table(df: DataFrame, table: str) -> DataFrame:
         for f in schema.fields])
 
 
-def ensure_tables(spark: SparkSession, root: str) -> dict[str, str]:
-    """Create the four stored tables under ``root`` if absent; return their paths.
-
-    A missing table is written empty with its declared schema (facts partitioned
-    by month); an existing one is left alone.
-    """
-    paths = {}
-    for table, schema in schemas.STORED.items():
-        path = os.path.join(root, table)
-        paths[table] = path
-        if path_exists(spark, os.path.join(path, "_SUCCESS")) or has_data_files(spark, path):
-            continue
-        parts = () if table == "properties" else ("month",)
-        write_table(spark.createDataFrame([], schema), path, partition_by=parts)
-    return paths
-
-
 def publish(spark: SparkSession, staging: str, path: str, schema, partition_by=("month",),
             dynamic: bool = False) -> None:
     """Overwrite the table at ``path`` with the complete copy at ``staging``, then drop the copy.

@@ -13,7 +13,6 @@ from export_expected import export_rows
 
 from rental_close.plans import exports, load
 from rental_close.reference_sql import reference_sql
-from rental_close.sources.fs import remove_own
 
 LOADED = dt.datetime(2026, 1, 6)
 
@@ -201,17 +200,24 @@ def _expected_replay(root, sample):
     return report, tables
 
 
-def test_load_all_snapshots_replays_in_order_and_resumes(spark, root, sample):
+def test_load_all_snapshots_replays_in_order_and_resumes(spark, root, sample, monkeypatch):
     expected, tables = _expected_replay(root, sample)
     out = tempfile.mkdtemp(prefix="rc-load-all-")
-    got = sorted(tuple(r) for r in load.load_all_snapshots(spark, root, output=out).collect())
-    assert got == sorted(expected)
     # A stop after the last month's writes but before its marker: the restart reuses
     # the saved report and re-applies idempotent writes.
     last = max(r[0] for r in expected)
-    remove_own(spark, os.path.join(out, "_progress", f"{last}.done"))
-    again = sorted(tuple(r) for r in load.load_all_snapshots(spark, root, output=out).collect())
-    assert again == got
+    mark = load.write_marker
+
+    def stop_at_last(spark, path, text):
+        if path.endswith(f"{last}.done"):
+            raise RuntimeError("stopped")
+        mark(spark, path, text)
+
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+        stopped.setattr(load, "write_marker", stop_at_last)
+        load.load_all_snapshots(spark, root, output=out)
+    got = sorted(tuple(r) for r in load.load_all_snapshots(spark, root, output=out).collect())
+    assert got == sorted(expected)
     store = load.Store(spark, out)
     _compare(store.read("bookings"), tables["bookings"], ("property_id", "month"),
              ("num_reservations", "occupied_days", "gross_revenue", "created_at"))
@@ -227,7 +233,7 @@ def test_load_snapshot_reports_each_table(spark, root, sample):
                   for r in got) == sorted(expected)
     # Loading the same batch again changes nothing.
     before = sorted(map(tuple, load.Store(spark, out).read("bookings").collect()))
-    load.load_snapshot(spark, root, output=out, fresh=False)
+    load.load_snapshot(spark, root, output=out)
     after = sorted(map(tuple, load.Store(spark, out).read("bookings").collect()))
     assert before == after
 
@@ -249,9 +255,29 @@ def test_a_later_load_rewrites_only_the_months_it_touches(spark, root):
     folder = os.path.join(out, "tables", "bookings")
     before = {p: sorted(os.listdir(os.path.join(folder, p))) for p in os.listdir(folder)
               if p.startswith("month=")}
-    load.load_snapshot(spark, root, month="2025-11", output=out, fresh=False)
+    load.load_snapshot(spark, root, month="2025-11", output=out)
     after = {p: sorted(os.listdir(os.path.join(folder, p))) for p in os.listdir(folder)
              if p.startswith("month=")}
     touched = {p for p in after if before.get(p) != after[p]}
     assert touched and touched <= {"month=2025-11-01", "month=2025-10-01", "month=2025-12-01"}
     assert set(before) <= set(after)
+
+
+def test_a_month_that_was_never_exported_changes_nothing(spark, root, tmp_path):
+    got = load.upsert_bookings(spark, root, month="2031-01", output=str(tmp_path))
+    assert got.count() == len(_targets(root)["bookings"])
+    assert got.where(got.created_at == LOADED).isEmpty()
+
+
+def test_initialized_store_refuses_unknown_properties_and_keeps_its_tables(spark, root, tmp_path):
+    targets = _targets(root)
+    known = {key[0] for key in targets["properties"]}
+    expected = Counter()
+    for table in ("bookings", "financials", "feedbacks"):
+        expected.update((table, month, pid in known) for pid, month in targets[table])
+    for _ in range(2):  # the second call finds the tables in place
+        got = load.initialize_store(spark, root, output=str(tmp_path)).collect()
+        assert {(r.table_name, str(r.month), r.stored, r.refused) for r in got} == {
+            (t, m, expected[t, m, True], expected[t, m, False]) for t, m, _ in expected} | {
+            ("properties", "None", len(known), 0)}
+        assert spark.table("monthly_consolidated").count() >= len(known)

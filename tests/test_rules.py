@@ -160,11 +160,10 @@ def test_a_month_that_lost_its_rows_is_emptied_and_others_stay(spark, tmp_path):
     assert read_feedbacks_export(spark, path).count() == 0
 
 
-def test_conform_pack_split_and_key_checks(spark):
-    from rental_close.functions.complaints import pack_complaints
+def test_conform_split_and_key_checks(spark):
     from rental_close.operators.checks import duplicate_keys
     from rental_close.plans.load import fill_load_defaults, split_consolidated
-    from rental_close.sources.tables import conform_table, ensure_tables, read_stored
+    from rental_close.sources.tables import conform_table
 
     raw = spark.createDataFrame([("P1", "2025-11-01", "3")], "property_id string, month string, num_reservations string")
     conformed = conform_table(raw, "bookings")
@@ -173,8 +172,6 @@ def test_conform_pack_split_and_key_checks(spark):
                                           "num_reservations": 3, "occupied_days": None,
                                           "gross_revenue": None, "created_at": None}
     assert fill_load_defaults(conformed, "bookings").first().occupied_days == 0
-    counts = spark.createDataFrame([("P1", 1, 0, 2)], "property_id string, limpeza int, manutencao int, checkin int")
-    assert pack_complaints(counts).first().complaint_categories == {"limpeza": 1, "manutencao": 0, "checkin": 2}
     facts = spark.createDataFrame([("P1", 1), ("P1", 1), ("P2", 1), (None, 2)], "property_id string, m int")
     assert set(map(tuple, duplicate_keys(facts, ["property_id", "m"]).collect())) == {
         (None, 2, 1), ("P1", 1, 2)}
@@ -186,7 +183,3 @@ def test_conform_pack_split_and_key_checks(spark):
     parts = split_consolidated(snap)
     assert parts["bookings"].first().gross_revenue == D("5.00")
     assert parts["financials"].first().net_revenue == D("0.00")
-    root = tempfile.mkdtemp(prefix="rc-tables-")
-    paths = ensure_tables(spark, root)
-    assert read_stored(spark, paths["financials"], "financials").count() == 0
-    assert ensure_tables(spark, root) == paths
