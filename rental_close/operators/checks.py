@@ -69,14 +69,3 @@ def key_problems(feed: DataFrame) -> DataFrame:
                 .when(F.col("at_latest") >= 2, "tied_latest"))
     return (per_key.withColumn("problem", problem).where(F.col("problem").isNotNull())
             .select("property_id", "month", "problem", F.col("records").cast("bigint")))
-
-
-def duplicate_keys(df: DataFrame, keys) -> DataFrame:
-    """Key check: every key that repeats or has a NULL part, with its row count."""
-    keys = list(keys)
-    null_part = None
-    for k in keys:
-        cond = F.col(k).isNull()
-        null_part = cond if null_part is None else null_part | cond
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-    return counts.where((F.col("rows") > 1) | null_part)

@@ -198,7 +198,7 @@ def owner_concentration(spark: SparkSession, root: str) -> DataFrame:
     snapshot = _close(spark, root)
     owners = snapshot.groupBy("month", "owner_name").agg(
         F.count(F.lit(1)).alias("properties"), sum_or_zero("gross_revenue").alias("owner_gross"))
-    months = snapshot.groupBy("month").agg(sum_or_zero("gross_revenue").alias("month_gross"))
+    months = owners.groupBy("month").agg(sum_or_zero("owner_gross").alias("month_gross"))
     share = F.when(F.col("month_gross") > 0,
                    F.round(F.col("owner_gross") * 100 / F.col("month_gross"), 2))
     return owners.join(months, "month").select(

@@ -97,8 +97,12 @@ def run_to_end(query_builder, checkpoint: str):
     """Start a streaming query on everything available now and wait until it ends.
 
     ``query_builder`` is a ``DataStreamWriter`` without trigger or checkpoint.
-    Restarting with the same checkpoint resumes after the last committed batch.
+    Restarting with the same checkpoint resumes after the last committed batch. State grows with
+    the records, so it is kept on the executors' disks instead of in their memory.
     """
+    SparkSession.active().conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     query = (query_builder.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -160,8 +160,7 @@ def test_a_month_that_lost_its_rows_is_emptied_and_others_stay(spark, tmp_path):
     assert read_feedbacks_export(spark, path).count() == 0
 
 
-def test_conform_split_and_key_checks(spark):
-    from rental_close.operators.checks import duplicate_keys
+def test_conform_and_split(spark):
     from rental_close.plans.load import fill_load_defaults, split_consolidated
     from rental_close.sources.tables import conform_table
 
@@ -172,9 +171,6 @@ def test_conform_split_and_key_checks(spark):
                                           "num_reservations": 3, "occupied_days": None,
                                           "gross_revenue": None, "created_at": None}
     assert fill_load_defaults(conformed, "bookings").first().occupied_days == 0
-    facts = spark.createDataFrame([("P1", 1), ("P1", 1), ("P2", 1), (None, 2)], "property_id string, m int")
-    assert set(map(tuple, duplicate_keys(facts, ["property_id", "m"]).collect())) == {
-        (None, 2, 1), ("P1", 1, 2)}
     snap = spark.createDataFrame([("P1", "Ana", None, None, None, None, dt.date(2025, 11, 1), None,
                                    None, None, None, None, None, None, D("5.00"), None, None)],
                                  T.StructType([T.StructField("month", T.DateType())
