@@ -210,7 +210,7 @@ def initialize_store(spark: SparkSession, root: str, output: str | None = None)
     def fill(table: str) -> None:
         records = initial[table].join(known, "property_id", "left").checkpoint()
         # The table comes last: once it exists, its refused records do too.
-        write_table(records.where("known is null").drop("known"), refused_path(table))
+        write_table(records.where("known is null").drop("known"), refused_path(table), partition_by=())
         store.replace(table, records.where("known").drop("known"), reads_table=False)
 
     facts = [t for t in TABLES if t != "properties"]
