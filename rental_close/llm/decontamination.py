@@ -2,11 +2,12 @@
 
 The edit distance between word sequences is mapped to a Hamming distance by a random walk:
 at each step the walk notes the word under it and moves on by one word or stays, as a random
-bit of that word and step says. Two sequences with few edits soon walk in step again, so
-their notes agree in most places. A few sampled notes make a key; the keys of every item at
-every offset are indexed, and the walk from every word of every document looks for them.
-Several independent walks reach the target recall. Each find is verified by the exact edit
-distance between the item and an item-sized window of the document.
+bit of that word and step says. Walks over equal words make equal notes. However the allowed
+edits are spread over an item, they leave some run of its words whole, whose least length
+follows from their number. So the notes over a run of that length make a key; the keys of
+every item at every offset are indexed, and the walk from every word of every document looks
+for them, which misses no item. Each find is verified by the exact edit distance between the
+item and an item-sized window of the document.
 """
 
 from __future__ import annotations
@@ -21,46 +22,46 @@ from pyspark.sql import functions as F
 
 from rental_close.llm.text import doc_slices, mix, text_bytes, word_hashes
 
-#: The steps whose notes make the key, for each of the independent walks.
-SAMPLED_STEPS = ((0, 2, 3, 5, 7, 9, 11), (0, 1, 3, 5, 6, 8, 10), (0, 1, 2, 4, 7, 8, 11))
-WALKS = len(SAMPLED_STEPS)
-#: Document words from one walk's start to the next, at most. Items are indexed at every
-#: offset, so an unedited item meets several starts.
-STRIDE = 4
-#: Words that a walk must have moved on by to make a telling key.
-MIN_MOVES = 4
+#: Steps of a walk, at most. One that hardly moves ends with fewer words noted.
+STEPS = 16
 #: Items looked for in one pass over the documents; more items take more passes.
 PASS_ITEMS = 20_000
 #: Items of fewer words are too short to tell a leak from common speech.
 MIN_WORDS = 5
 
+#: Finds whose windows are compared at once; bounds the memory of the temporary arrays.
+SLICE_FINDS = 1 << 15
+
 _FILTER_BITS = 22
 _U = np.uint64
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, walk: int,
-              wanted: list | None = None) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Keys of the walks from ``starts`` after each sampled step.
+def _place(key: np.ndarray) -> np.ndarray:
+    """The place of each key in a filter."""
+    return (key >> _U(64 - _FILTER_BITS)).astype(np.int64)
+
+
+def walk_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+              wanted: list | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Keys of the walks from ``starts`` after each step.
 
-    Entry ``k`` has the positions in ``starts`` of the walks that still go, their keys of the
-    first ``k + 1`` notes, and the words they have reached. A walk ends at its text's end, and, where ``wanted`` is
-    given, when its key is in no entry of the filter for that step.
+    Entry ``k`` has the positions in ``starts`` of the walks that still go, and their keys of
+    the first ``k + 1`` notes. A walk ends at its entry of ``ends``, and, where ``wanted`` is
+    given, when its key is not in the filter for that step.
     """
-    going, at = np.arange(len(starts)), starts.copy()
-    key = np.zeros(len(starts), _U)
-    out, steps = [], SAMPLED_STEPS[walk]
-    for step in range(steps[-1] + 1):
+    going, at = np.arange(len(starts)), starts
+    key, out = np.zeros(len(starts), _U), []
+    for step in range(STEPS):
         inside = at < ends[going]
         if not inside.all():
             going, at, key = going[inside], at[inside], key[inside]
         noted = words[at]
-        if step in steps:
-            key = mix(key ^ noted, 1 + walk)
-            if wanted is not None:
-                likely = wanted[len(out)][(key >> _U(64 - _FILTER_BITS)).astype(np.int64)]
-                going, at, key, noted = going[likely], at[likely], key[likely], noted[likely]
-            out.append((going, key, at))
-        move = noted * _U(2 * (walk * 64 + step) * 0x9E3779B97F4A7C15 % 2**64 + 1)
+        key = mix(key ^ noted, 1)
+        if wanted is not None:
+            likely = wanted[step][_place(key)]
+            going, at, key, noted = going[likely], at[likely], key[likely], noted[likely]
+        out.append((going, key))
+        move = noted * _U(2 * step * 0x9E3779B97F4A7C15 % 2**64 + 1)
         at = at + (move >> _U(63)).astype(np.int64)
     return out
 
@@ -68,60 +69,64 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, walk: int
 class ItemIndex:
     """The walk keys of all items at all offsets."""
 
-    def __init__(self, ids: list[int], texts: list[str]):
+    def __init__(self, ids: list[int], texts: list[str], max_edits: float):
         data, offsets = text_bytes(pa.array(texts, pa.string()))
         words, ends = word_hashes(data, offsets)
         self.ids, self.items = ids, [words[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
-        counts = np.diff(ends)
-        item = np.repeat(np.arange(len(ids)), counts)
-        offset = np.arange(len(words)) - ends[item]
-        used = counts[counts >= MIN_WORDS]
-        self.stride = max(1, min(STRIDE, used.min(initial=99) - max(map(max, SAMPLED_STEPS))))
-        walks = [walk_keys(words, np.arange(len(words)), ends[item + 1], walk) for walk in range(WALKS)]
-        # A walk that hardly moves notes few words and would be found everywhere. It is left
-        # out, unless an item then misses starts that a document's walk may have.
-        met = np.zeros((len(ids), self.stride), bool)
-        for levels in walks:
-            going, _, at = levels[-1]
-            moved = going[at - going >= MIN_MOVES]
-            met[item[moved], offset[moved] % self.stride] = True
-        whole = met.all(1)
+        self.counts = np.diff(ends)
+        self.allowed = (max_edits * self.counts).astype(np.int64)
+        item = np.repeat(np.arange(len(ids)), self.counts)
+        # So many edits cut the words they leave into one run more than there are edits.
+        run = np.maximum(1, -(-(self.counts - self.allowed) // (self.allowed + 1)))[item]
+        starts = np.flatnonzero((np.arange(len(words)) + run <= ends[item + 1]) & (self.counts[item] >= MIN_WORDS))
+        levels = walk_keys(words, starts, starts + run[starts])
+        last = np.zeros(len(starts), np.int64)
+        for level, (going, _) in enumerate(levels):
+            last[going] = level
+        entries = np.stack((item, np.arange(len(words)) - ends[item]), 1)[starts]
         self.keys, self.entries, self.filters = [], [], []
-        for levels in walks:
-            last = np.zeros(len(words), np.int64)
-            for level, (going, _, _) in enumerate(levels):
-                last[going] = level
-            keys, entries, filters = [], [], []
-            for level, (going, key, at) in enumerate(levels):
-                use = (counts[item[going]] >= MIN_WORDS) & np.where(
-                    whole[item[going]], (level == len(levels) - 1) & (at - going >= MIN_MOVES),
-                    (last[going] == level) & (offset[going] < self.stride))
-                order = np.argsort(key[use], kind="stable")
-                keys.append(key[use][order])
-                entries.append(np.stack((item[going][use], offset[going][use]), 1)[order])
-                seen = np.zeros(1 << _FILTER_BITS, bool)
-                seen[(key >> _U(64 - _FILTER_BITS)).astype(np.int64)] = True
-                filters.append(seen)
-            self.keys.append(keys)
-            self.entries.append(entries)
-            self.filters.append(filters)
+        for level, (going, key) in enumerate(levels):
+            use = last[going] == level
+            order = np.argsort(key[use], kind="stable")
+            self.keys.append(key[use][order])
+            self.entries.append(entries[going[use]][order])
+            self.filters.append(np.zeros(1 << _FILTER_BITS, bool))
+            self.filters[-1][_place(key)] = True
+        self.own_words = np.zeros(1 << _FILTER_BITS, bool)
+        self.own_words[_place(mix(words + mix(item.astype(_U))))] = True
 
     def candidates(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Distinct rows of text number, item number and the word where the item would begin."""
         text = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
-        starts, found = np.arange(0, len(words), self.stride), []
-        limits = ends[text[starts] + 1]
-        for walk in range(WALKS):
-            levels = walk_keys(words, starts, limits, walk, self.filters[walk])
-            for (going, key, _), keys, entries in zip(levels, self.keys[walk], self.entries[walk], strict=True):
-                low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, "right")
-                hits = high - low
-                at = np.repeat(low - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
-                item, offset = entries[at].T if len(at) else np.zeros((2, 0), np.int64)
-                start = starts[np.repeat(going, hits)]
-                found.append(np.stack((text[start], item, start - offset), 1))
+        found = [np.zeros((0, 3), np.int64)]
+        levels = walk_keys(words, np.arange(len(words)), ends[text + 1], self.filters)
+        for (going, key), keys, entries in zip(levels, self.keys, self.entries, strict=True):
+            low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, "right")
+            total = np.concatenate(([0], np.cumsum(high - low)))
+            for first in range(0, total[-1], SLICE_FINDS):
+                number = np.arange(first, min(first + SLICE_FINDS, total[-1]))
+                walk = np.searchsorted(total, number, "right") - 1
+                item, offset = entries[low[walk] + number - total[walk]].T
+                rows = np.unique(np.stack((text[going[walk]], item, going[walk] - offset), 1), axis=0)
+                found.append(rows[self._share_words(words, ends, *rows.T)])
         return np.unique(np.concatenate(found), axis=0)
 
+    def window(self, ends: np.ndarray, text: np.ndarray, item: np.ndarray,
+               start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words between which an item lies that would begin at ``start`` without edits."""
+        return (np.maximum(ends[text], start - self.allowed[item]),
+                np.minimum(ends[text + 1], start + self.counts[item] + self.allowed[item]))
+
+    def _share_words(self, words: np.ndarray, ends: np.ndarray, text: np.ndarray, item: np.ndarray,
+                     start: np.ndarray) -> np.ndarray:
+        """Whether the window has as many of the item's words as the edits must leave."""
+        low, high = self.window(ends, text, item, start)
+        first = np.cumsum(high - low) - (high - low)
+        at = np.arange((high - low).sum()) + np.repeat(low - first, high - low)
+        own = self.own_words[_place(mix(words[at] + np.repeat(mix(item.astype(_U)), high - low)))]
+        shared = np.add.reduceat(own, first, dtype=np.int64)
+        return shared >= self.counts[item] - self.allowed[item]
+
 
 def edit_distance_within(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
     """The fewest word edits that turn ``item`` into a part of ``window``, and where it ends.
@@ -180,22 +185,21 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
 
 def _search(sent, max_edits: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(*sent.value)
+        index = ItemIndex(*sent.value, max_edits)
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             for a, b in doc_slices(offsets):
                 part = offsets[a:b + 1]
                 words, ends = word_hashes(data[part[0]:part[-1]], part - part[0])
                 best: dict[tuple[int, int], tuple[int, int]] = {}
-                for text, item, start in index.candidates(words, ends).tolist():
+                rows = index.candidates(words, ends)
+                windows = np.stack(index.window(ends, *rows.T), 1)
+                for (text, item, _), (low, high) in zip(rows.tolist(), windows.tolist(), strict=True):
                     own = index.items[item]
-                    allowed = int(max_edits * len(own))
                     if best.get((text, item), (len(own),))[0] == 0:
                         continue
-                    low = max(ends[text], start - allowed)
-                    high = min(ends[text + 1], start + len(own) + allowed)
                     edits, end = edit_distance_within(own, words[low:high])
-                    if edits <= allowed:
+                    if edits <= index.allowed[item]:
                         found = edits, int(low + end - ends[text])
                         best[text, item] = min(best.get((text, item), found), found)
                 if best:

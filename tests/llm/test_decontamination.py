@@ -52,6 +52,22 @@ def test_items_are_found_whole_and_edited(spark, monkeypatch):
         assert not any(doc_id >= 1000 for doc_id, _ in found) and len(out) == len(found)
 
 
+def test_items_with_all_allowed_edits_are_found(spark):
+    chance, words = random.Random(8), invented_words(300)
+    items = [chance.choices(words, k=5 + k % 56) for k in range(224)]
+    documents = []
+    for k, item in enumerate(items):
+        edits = len(item) // 5
+        even = [int((j + 0.5) * len(item) / edits) for j in range(edits)]
+        for places in (even, chance.sample(range(len(item)), edits)):
+            edited = [w if j not in places else chance.choice(("", "new" + w, w + " new")) for j, w in enumerate(item)]
+            documents.append((k, " ".join(chance.choices(words, k=31) + edited + chance.choices(words, k=20))))
+    table = spark.createDataFrame(documents, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = decontamination.benchmark_leaks(table, benchmark).where("doc_id = item_id").groupBy("doc_id").count()
+    assert {r["doc_id"]: r["count"] for r in found.collect()} == dict.fromkeys(range(len(items)), 2)
+
+
 def test_odd_and_no_documents(spark, odd_documents, no_documents):
     benchmark = spark.createDataFrame([(1, "word " * 20), (2, None)], "item_id int, text string")
     out = decontamination.benchmark_leaks(odd_documents, benchmark).collect()
