@@ -1,8 +1,8 @@
 """URL filter: written rules first, then what labelled pages say of a host's path templates.
 
 The paths of a host form a tree of segments. Segments that vary from page to page become
-wildcards, and so do branches whose labelled pages are blocked about as often as those of
-their siblings. What remains are the host's path templates. A template is blocked when the
+wildcards. Branches whose labelled pages are blocked about as often as those of their siblings
+are merged, apart from the wildcards. What remains are the host's path templates. A template is blocked when the
 smoothed share of blocked pages among its labelled ones is high.
 """
 
@@ -19,10 +19,14 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEVELS = 3
 #: A segment with a smaller share of its parent's pages varies from page to page.
 MIN_BRANCH = 0.02
+#: With fewer labelled segments under a parent, each speaks for itself, not for those that vary.
+MIN_LABELLED_SEGMENTS = 5
 #: Branches whose blocked shares differ by fewer standard errors are alike.
 ALIKE = 2.0
 #: A template starts with so many pages' worth of this share of blocked ones.
 PRIOR_PAGES, PRIOR_SHARE = 5.0, 0.1
+#: What stands in a template for segments that vary, and for merged branches (no path has a "?").
+VARIES, MERGED = "*", "?"
 
 _URL = r"(?s)\A.*?://([^/?#]*)([^?#]*)"
 
@@ -62,16 +66,18 @@ def path_templates(shapes: DataFrame) -> DataFrame:
     for level in range(LEVELS):
         tree = tree.withColumn("segment", F.coalesce(F.get("shape", F.lit(level)), F.lit("")))
         branches = tree.groupBy("host", "template", "segment").agg(*[F.sum(c).alias(c) for c in counts])
-        parents = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in counts])
+        parents = branches.groupBy("host", "template").agg(
+            *[F.sum(c).alias(f"all_{c}") for c in counts], F.count_if(F.col("labelled") > 0).alias("labelled_segments"))
         share = F.try_divide("all_blocked", "all_labelled")
         gap = F.abs(F.try_divide("blocked", "labelled") - share)
         error = F.sqrt(F.try_divide(share * (1 - share), F.col("labelled"))) + 1e-6
         alike = (F.col("labelled") > 0) & (F.col("all_labelled") > F.col("labelled")) & (gap < ALIKE * error)
-        varies = F.col("pages") < MIN_BRANCH * F.col("all_pages")
+        speaks = (F.col("labelled") == 0) | (F.col("labelled_segments") >= MIN_LABELLED_SEGMENTS)
+        varies = (F.col("pages") < MIN_BRANCH * F.col("all_pages")) & speaks
         choice = branches.join(parents, ["host", "template"]).select(
             "host", "template", "segment",
-            F.when((F.col("segment") != "") & (varies | F.coalesce(alike, F.lit(False))), "*")
-            .otherwise(F.col("segment")).alias("branch"))
+            F.when(F.col("segment").isin("", VARIES), F.col("segment"))
+            .when(varies, VARIES).when(alike, MERGED).otherwise(F.col("segment")).alias("branch"))
         tree = stored(tree.join(choice, ["host", "template", "segment"]).withColumn(
             "template", F.concat_ws("/", "template", "branch")).drop("segment", "branch"), "path-tree")
     totals = tree.groupBy("host", "template").agg(F.sum("labelled").alias("of_labelled"),
@@ -96,7 +102,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str
                           url_path(F.col(url_col)).alias("path"))
              .withColumns({"rule": rule, "decided": verdict}))
     # Numbers differ from page to page: with them as wildcards few shapes are left to count.
-    segments = F.filter(F.split(F.regexp_replace("path", "[^/]*[0-9][^/]*", "*"), "/"), lambda s: s != "")
+    segments = F.filter(F.split(F.regexp_replace("path", "[^/]*[0-9][^/]*", VARIES), "/"), lambda s: s != "")
     named = named.withColumn("shape", F.slice(segments, 1, LEVELS))
     shapes = named.groupBy("host", "shape").agg(
         F.count("*").alias("pages"), F.count("decided").alias("labelled"),

@@ -81,3 +81,15 @@ def test_templates_of_blocked_pages_block_their_other_pages(spark):
     out = url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules)
     verdict = {r["page_id"]: (r["verdict"], r["rule"]) for r in out.collect()}
     assert verdict[9] == ("block", None) and verdict[69] == ("allow", None)
+
+
+def test_small_sections_without_a_rule_stay_allowed(spark):
+    """Neither sections nor numbers follow the blocked sections beside them, large or small."""
+    sizes = {"large.net": {"en": 700, "fr": 130, "es": 110, "de": 50, "it": 10, "2024": 10},
+             "small.net": {"en": 980, "fr": 8, "es": 10, "it": 10, "2024": 10}}
+    urls = [f"http://{host}/{section}/{k}" for host, sections in sizes.items()
+            for section, pages in sections.items() for k in range(pages)]
+    out = url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), URL_RULES)
+    verdicts = {(r["host"], r["path"].split("/")[1], r["verdict"]) for r in out.collect()}
+    assert verdicts == {(host, section, "block" if section in ("fr", "es") else "allow")
+                        for host, sections in sizes.items() for section in sections}
