@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rental_close.llm.text import doc_slices, mix, text_bytes, word_hashes
+from rental_close.llm.text import SLICE_BYTES, doc_slices, mix, text_bytes, word_hashes
 
 #: Steps of a walk, at most. One that hardly moves ends with fewer words noted.
 STEPS = 16
@@ -32,13 +32,15 @@ MIN_WORDS = 5
 #: Finds whose windows are compared at once; bounds the memory of the temporary arrays.
 SLICE_FINDS = 1 << 15
 
-_FILTER_BITS = 22
+#: Bits of a filter's size, at most; fewer items need less.
+FILTER_BITS = 22
+
 _U = np.uint64
 
 
-def _place(key: np.ndarray) -> np.ndarray:
-    """The place of each key in a filter."""
-    return (key >> _U(64 - _FILTER_BITS)).astype(np.int64)
+def _place(key: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """The place of each key in the filter ``held``, whose size is a power of two."""
+    return (key >> _U(65 - len(held).bit_length())).astype(np.int64)
 
 
 def walk_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray,
@@ -58,7 +60,7 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray,
         noted = words[at]
         key = mix(key ^ noted, 1)
         if wanted is not None:
-            likely = wanted[step][_place(key)]
+            likely = wanted[step][_place(key, wanted[step])]
             going, at, key, noted = going[likely], at[likely], key[likely], noted[likely]
         out.append((going, key))
         move = noted * _U(2 * step * 0x9E3779B97F4A7C15 % 2**64 + 1)
@@ -84,16 +86,17 @@ class ItemIndex:
         for level, (going, _) in enumerate(levels):
             last[going] = level
         entries = np.stack((item, np.arange(len(words)) - ends[item]), 1)[starts]
+        slots = 1 << min(FILTER_BITS, (16 * len(words) + 1).bit_length())
         self.keys, self.entries, self.filters = [], [], []
         for level, (going, key) in enumerate(levels):
             use = last[going] == level
             order = np.argsort(key[use], kind="stable")
             self.keys.append(key[use][order])
             self.entries.append(entries[going[use]][order])
-            self.filters.append(np.zeros(1 << _FILTER_BITS, bool))
-            self.filters[-1][_place(key)] = True
-        self.own_words = np.zeros(1 << _FILTER_BITS, bool)
-        self.own_words[_place(mix(words + mix(item.astype(_U))))] = True
+            self.filters.append(np.zeros(slots, bool))
+            self.filters[-1][_place(key, self.filters[-1])] = True
+        self.own_words = np.zeros(slots, bool)
+        self.own_words[_place(mix(words + mix(item.astype(_U))), self.own_words)] = True
 
     def candidates(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Distinct rows of text number, item number and the word where the item would begin."""
@@ -123,7 +126,8 @@ class ItemIndex:
         low, high = self.window(ends, text, item, start)
         first = np.cumsum(high - low) - (high - low)
         at = np.arange((high - low).sum()) + np.repeat(low - first, high - low)
-        own = self.own_words[_place(mix(words[at] + np.repeat(mix(item.astype(_U)), high - low)))]
+        key = mix(words[at] + np.repeat(mix(item.astype(_U)), high - low))
+        own = self.own_words[_place(key, self.own_words)]
         shared = np.add.reduceat(own, first, dtype=np.int64)
         return shared >= self.counts[item] - self.allowed[item]
 
@@ -188,7 +192,7 @@ def _search(sent, max_edits: float):
         index = ItemIndex(*sent.value, max_edits)
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
-            for a, b in doc_slices(offsets):
+            for a, b in doc_slices(offsets, SLICE_BYTES):
                 part = offsets[a:b + 1]
                 words, ends = word_hashes(data[part[0]:part[-1]], part - part[0])
                 best: dict[tuple[int, int], tuple[int, int]] = {}
