@@ -7,8 +7,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
-from conftest import sf_dir
-from conftest import duck_answer
+from close_checks import duck_answer, sf_dir
 from export_expected import export_rows
 
 from rental_close.plans import exports, load

@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import assert_same_rows, duck_answer, sf_dir
+from close_checks import assert_same_rows, duck_answer, sf_dir
 
 from rental_close.plans import (close, exports, feeds, load, master, quality, recovery, report,
                                 statements, summaries, view)

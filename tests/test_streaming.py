@@ -11,7 +11,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import sf_dir
+from close_checks import sf_dir
 from pyspark.sql import functions as F
 
 from rental_close.operators.current import (current_bookings, current_feedbacks,
