@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rental_close.llm import (byte_bpe, decontamination, license_scan, line_dedup, minhash_dedup,
-                              quality, toxicity, url_filter, vector_dedup)
+                              packing, quality, toxicity, url_filter, vector_dedup)
 
 #: Which parts of the web the corpus takes: verdict, host and path.
 URL_RULES = [
@@ -75,6 +75,14 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of a document lies in the training sequences, and a checksum of its ids."""
+    pieces = packing.pack_documents(table(spark, root, "documents"),
+                                    os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
 def leaked_items(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items that documents contain."""
     return decontamination.benchmark_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
