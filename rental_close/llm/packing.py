@@ -9,19 +9,26 @@ have left.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from rental_close.llm.byte_bpe import byte_characters
 from rental_close.llm.storage import stored
 
 #: Windows that a task keeps open.
@@ -36,28 +43,61 @@ GROUP_TEXTS = 256
 ID_BYTES = 4
 
 
+#: Words of these characters change only in case before they are encoded.
+_PLAIN = re.compile("[!-~\xa1-\u024f]+")
+#: Stands for the end of a word in the vocabulary of ``tiktoken``; no plain word has it.
+_END = "\x01"
+
+
 class WordCoder:
-    """Token ids of texts, for a tokenizer that drops spaces and lets no token cross one.
+    """Token ids of texts, for a BPE tokenizer with word ends that drops white space.
 
-    So each stretch between spaces is encoded once, then looked up. The strings of special
-    tokens are ordinary text.
+    No token crosses a space, so each stretch between spaces is encoded once, then looked up.
+    New stretches of plain characters are encoded together by ``tiktoken``, from the same
+    vocabulary with one byte for the end of a word: several times faster, with equal ids. The
+    tokenizer itself encodes all others. The strings of special tokens are ordinary text.
     """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core already
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        described = json.loads(tokenizer)
+        special = {token["content"] for token in described["added_tokens"]}
+        suffix = described["model"]["end_of_word_suffix"]
+        byte_of = {character: bytes([byte]) for byte, character in enumerate(byte_characters())}
+        ranks = {}
+        for token, rank in described["model"]["vocab"].items():
+            if token not in special:
+                body = token.removesuffix(suffix)
+                ranks[b"".join(map(byte_of.__getitem__, body)) + _END.encode() * (body != token)] = rank
+        self._words = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self._merges = tiktoken.Encoding("words", pat_str=f"[^{_END} ]+{_END}| ", mergeable_ranks=ranks,
+                                         special_tokens={})
+        self._space = ranks[b" "]
+        self._known: dict[str, bytes] = {"": b""}
+
+    def _encode_plain(self, words: list[str]) -> Iterator[bytes]:
+        marked = self._words.sub(rf"\g<0>{_END}", " ".join(words).lower())
+        ids = np.array(self._merges.encode_ordinary(marked), "<u4")
+        spaces, data = np.flatnonzero(ids == self._space), ids.tobytes()
+        for start, stop in zip([0, *(spaces + 1).tolist()], [*spaces.tolist(), len(ids)], strict=True):
+            yield data[ID_BYTES * start:ID_BYTES * stop]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         known = self._known
         if len(known) > CACHE_ENTRIES:
             known.clear()
+            known[""] = b""
         parts = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for part in parts for word in part if word not in known})
-        for word, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            known[word] = b"".join(i.to_bytes(ID_BYTES, "little") for i in found.ids)
+        new = set(chain.from_iterable(parts)).difference(known)
+        plain = [word for word in new if _PLAIN.fullmatch(word)]
+        if plain:
+            known.update(zip(plain, self._encode_plain(plain), strict=True))
+        others = list(new.difference(plain))
+        for word, found in zip(others, self._tokenizer.encode_batch(others, add_special_tokens=False), strict=True):
+            known[word] = np.array(found.ids, "<u4").tobytes()
         return [b"".join(map(known.__getitem__, part)) for part in parts]
 
 

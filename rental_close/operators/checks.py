@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rental_close.operators.current import distinct_records
+from rental_close.operators.prefilter import likely_members
 
 FEEDS = ("bookings", "financials", "feedbacks")
 
@@ -34,9 +35,15 @@ def without_copies(records: DataFrame) -> DataFrame:
 
 
 def orphans(records: DataFrame, properties: DataFrame) -> DataFrame:
-    """Records whose non-NULL ``property_id`` matches no master id exactly."""
-    known = properties.select("property_id")
-    return records.where(F.col("property_id").isNotNull()).join(known, "property_id", "left_anti")
+    """Records whose non-NULL ``property_id`` matches no master id exactly.
+
+    Only the distinct ids meet the master. The few it lacks then pick their records out of the
+    feeds, most of which a Bloom filter drops before anything is shuffled.
+    """
+    delivered = records.where(F.col("property_id").isNotNull()).select("property_id").distinct()
+    unknown = delivered.join(properties.select("property_id"), "property_id", "left_anti").checkpoint()
+    # An inner join with distinct ids: a semi join would be moved below the filter.
+    return likely_members(records, unknown, "property_id", unknown.count()).join(unknown, "property_id")
 
 
 def quarantine_reason(records: DataFrame, properties: DataFrame) -> DataFrame:

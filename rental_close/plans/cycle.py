@@ -3,11 +3,10 @@
 1. Close the month and write its snapshot and feedback CSVs.
 2. Load the files just written into the stored tables, validated first.
 3. Ask the flagship question over the view of the stored tables.
-4. Compose the notification text that closes the run.
+4. Write the closing notice with the answer beside the exports.
 
-The result is one row per step with what it touched and how many rows. Each
-step works on whole tables with Spark; only the per-step counts come back to
-the driver to fill the run summary.
+The result is one row per step. Each step works on whole tables with Spark; only
+the per-step counts come back to the driver to fill the run summary.
 """
 
 from __future__ import annotations
@@ -20,15 +19,16 @@ from pyspark.sql import types as T
 
 from rental_close.functions.months import label, month_from_label, parse_month
 from rental_close.plans.close import monthly_close
-from rental_close.plans.load import LOADED_AT, apply_load, open_store, plan_load, side_by_side
+from rental_close.plans.load import LOADED_AT, TABLES, apply_load, open_store, plan_load, side_by_side
 from rental_close.plans.view import consolidated_view, negative_margin_last_month_of
 from rental_close.session import configure, output_root, work_dir
 from rental_close.sources.export_csv import read_feedbacks_export
+from rental_close.sources.fs import write_marker
 from rental_close.sources.tables import Inputs
 
 CYCLE = T.StructType([
-    T.StructField("step_no", T.IntegerType()), T.StructField("step", T.StringType()),
-    T.StructField("detail", T.StringType()), T.StructField("rows", T.LongType()),
+    T.StructField("step", T.StringType()), T.StructField("rows", T.LongType()),
+    T.StructField("inserted", T.LongType()), T.StructField("status", T.StringType()),
 ])
 NOTICE = "Fechamento mensal {month} concluído. {rows} imóveis no relatório; " \
          "{losses} com margem negativa em {region}."
@@ -37,7 +37,13 @@ NOTICE = "Fechamento mensal {month} concluído. {rows} imóveis no relatório; "
 def monthly_cycle(spark: SparkSession, root: str, month: str | dt.date = "2025-11",
                   region: str = "Nordeste", loaded_at: dt.datetime = LOADED_AT,
                   output: str | None = None) -> DataFrame:
-    """Run the month's close, export, load, flagship question and notification."""
+    """Run the month's close, export, load, flagship question and notification.
+
+    ``rows`` counts the snapshot's rows for ``close``, the keys loaded for each stored table
+    and the properties of the answer for ``question``; ``inserted`` counts the loaded keys that
+    were new. A batch that fails its checks is ``rejected`` whole. The notice is written to
+    ``notice.txt`` in the output folder.
+    """
     configure(spark)
     work_dir(spark)
     inputs = Inputs(spark, root)
@@ -67,12 +73,11 @@ def monthly_cycle(spark: SparkSession, root: str, month: str | dt.date = "2025-1
     after = parse_month(month).replace(day=28) + dt.timedelta(days=4)
     losses = negative_margin_last_month_of(view, region, after.replace(day=1)).count()
 
-    steps = [("close", f"consolidated/period={period}", n_snapshot),
-             ("export_feedbacks", f"feedbacks/period={period}", n_feedback)]
-    steps += [("load", f"{table}: {status}", batch_keys)
-              for table, _, batch_keys, _, _, _, status in report]
-    steps.append(("flagship", f"{region} {period}: margin below zero", losses))
-    steps.append(("notify", NOTICE.format(month=period, rows=n_snapshot, losses=losses,
-                                          region=region), None))
-    rows = [(i, *step) for i, step in enumerate(steps, start=1)]
-    return spark.createDataFrame(rows, CYCLE)
+    write_marker(spark, os.path.join(out, "notice.txt"),
+                 NOTICE.format(month=period, rows=n_snapshot, losses=losses, region=region))
+    loaded = {table: (batch_keys, inserted, "done" if status == "loaded" else status)
+              for table, _, batch_keys, inserted, _, _, status in report}
+    steps = [("close", n_snapshot, None, "done"),
+             *[(table, *loaded.get(table, (0, 0, "done"))) for table in TABLES],
+             ("question", losses, None, "done")]
+    return spark.createDataFrame(steps, CYCLE)

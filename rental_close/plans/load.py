@@ -194,7 +194,8 @@ def initialize_store(spark: SparkSession, root: str, output: str | None = None)
 
     The fact tables take the current records of their feeds. Those of properties that the
     master lacks are refused and kept apart under ``<output>/refused``. Tables that exist stay as
-    they are. The reporting view is registered over the stored tables.
+    they are; one that a load has built refused nothing. The reporting view is registered over
+    the stored tables.
     """
     configure(spark)
     work_dir(spark)
@@ -221,7 +222,8 @@ def initialize_store(spark: SparkSession, root: str, output: str | None = None)
         F.lit("properties").alias("table_name"), F.lit(None).cast("date").alias("month"),
         F.count("*").alias("stored"), F.lit(0).cast("bigint").alias("refused"))
     for table in facts:
-        refused = read_table(spark, refused_path(table), schemas.STORED[table])
+        refused = (read_table(spark, refused_path(table), schemas.STORED[table])
+                   if path_exists(spark, refused_path(table)) else store.read(table).where("false"))
         rows = store.read(table).select("month", F.lit(1).alias("kept")).unionByName(
             refused.select("month", F.lit(0).alias("kept")))
         counts = counts.unionByName(rows.groupBy("month").agg(

@@ -13,7 +13,7 @@ from rental_close.operators.checks import (key_problems, orphans, quarantine_rea
                                            tagged_records, without_copies)
 from rental_close.operators.current import KEY, current_bookings, current_financials
 from rental_close.schemas import FEE
-from rental_close.session import configure, output_root
+from rental_close.session import configure, output_root, work_dir
 from rental_close.sources.tables import Inputs, read_table, write_table
 
 
@@ -38,6 +38,7 @@ def duplicate_fact_keys(spark: SparkSession, root: str) -> DataFrame:
 def orphan_facts(spark: SparkSession, root: str) -> DataFrame:
     """Records of any feed, all versions, whose property id is unknown to the master."""
     inputs = _inputs(spark, root)
+    work_dir(spark)
     records = tagged_records(_feeds(inputs))
     return without_copies(orphans(records, inputs.rental_properties)).select(
         "feed", "record_id", "property_id", "month", "received_at")
@@ -74,7 +75,7 @@ def late_records(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """Records received at least ``days`` days after their month ended."""
     inputs = _inputs(spark, root)
     records = tagged_records(_feeds(inputs)).where(F.col("month").isNotNull())
-    end = F.add_months("month", 1)
+    end = F.add_months(F.trunc("month", "MM"), 1)
     late = F.datediff(F.to_date("received_at"), end)
     return (without_copies(records.withColumn("days_late", late.cast("int"))
                            .where(F.col("days_late") >= days))

@@ -54,8 +54,8 @@ def recover_lost_records(spark: SparkSession, root: str, output: str | None = No
     """Bring records of misspelt ids into the current tables; return the recovered ones.
 
     The current tables, with recovered records under their matched id, go to
-    ``<output>/bookings``, ``financials`` and ``feedbacks``, and the records that stay unknown
-    or lack a key part to ``<output>/quarantine``.
+    ``<output>/bookings``, ``financials`` and ``feedbacks``. The records that stay unknown or
+    lack a key part are only in ``<output>/quarantine``.
     """
     configure(spark)
     inputs = Inputs(spark, root)
@@ -71,7 +71,8 @@ def recover_lost_records(spark: SparkSession, root: str, output: str | None = No
 
     def write_current(name: str) -> None:
         mended = keyed_rows(feeds[name]).join(matches, "property_id", "left").withColumn(
-            "property_id", F.coalesce("matched_id", "property_id")).drop("matched_id")
+            "property_id", F.coalesce("matched_id", "property_id")).drop("matched_id").join(
+            inputs.rental_properties.select("property_id"), "property_id", "left_semi")
         write_table(CURRENT[name](mended), os.path.join(out, name))
 
     recovered = None

@@ -6,12 +6,14 @@ per property, then competes with the stored winner: the later ``received_at``
 wins, ties go to the record first on its attributes (ascending, NULL first),
 and a stored row that never saw an update loses to any update. So an update
 that arrives after a later one for the same id never overwrites it, and
-replaying a micro-batch leaves the same master.
+replaying a micro-batch leaves the same master. The master is dealt into buckets
+by the hash of the id; a micro-batch reads and rewrites only those of its ids.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,8 @@ from rental_close.sources.tables import Inputs
 from rental_close.streaming.runtime import KeyedTable, feed_stream, run_to_end
 
 LOADED_AT = dt.datetime(2026, 1, 6)
+#: Properties per bucket of the master.
+BUCKET_ROWS = 250_000
 MASTER_STATE = T.StructType(schemas.PROPERTIES.fields + [T.StructField("updated_from", TS)])
 
 
@@ -54,19 +58,18 @@ def stream_property_upserts(spark: SparkSession, root: str, loaded_at: dt.dateti
     """Apply the streamed property updates to the master; return the master."""
     configure(spark)
     out = output or output_root(spark, "stream_property_upserts", root)
+    master = Inputs(spark, root).rental_properties
     table = KeyedTable(spark, os.path.join(out, "table"), MASTER_STATE, ("property_id",),
-                       partition_by=())
+                       buckets=max(1, math.ceil(master.count() / BUCKET_ROWS)))
     if not table.exists():
-        start = Inputs(spark, root).rental_properties.withColumn(
-            "updated_from", F.lit(None).cast(TS))
-        table.replace_rows(start)
+        table.replace_rows(master.withColumn("updated_from", F.lit(None).cast(TS)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         staged, staging = table.stage(batch.select(*schemas.PROPERTY_UPDATES.fieldNames())
                                       .withColumnRenamed("received_at", "updated_from")
                                       .withColumn("created_at", F.lit(None).cast(TS)))
         updates = staged.withColumnRenamed("updated_from", "received_at")
-        table.replace_rows(merge_property_updates(table.read(), updates, loaded_at))
+        table.replace_rows(merge_property_updates(table.read_touched(staged), updates, loaded_at))
         remove_own(spark, staging)
 
     stream = feed_stream(spark, root, "property_updates", max_files_per_trigger)

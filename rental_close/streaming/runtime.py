@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rental_close import schemas
-from rental_close.sources.fs import has_data_files, path_exists, remove_own
+from rental_close.sources.fs import has_data_files, path_exists, read_marker, remove_own, write_marker
 from rental_close.sources.tables import (finish_publishing, publish, read_table, table_path,
                                          write_table)
 
@@ -48,47 +48,73 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 class KeyedTable:
-    """A Parquet table whose rows are replaced by key, batch after batch."""
+    """A Parquet table whose rows are replaced by key, batch after batch.
+
+    A batch rewrites only the partitions that it touches: the months of its rows, or with
+    ``buckets`` the parts into which the keys are dealt by their hash. The number of buckets is
+    settled when the table is first written and kept beside it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys,
-                 partition_by=("month",)):
+                 partition_by=("month",), buckets: int | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
-        self.partition_by = tuple(partition_by)
+        self.partition_by = ("bucket",) if buckets else tuple(partition_by)
+        self.buckets = buckets and int(self._settled("buckets") or buckets)
+        self.stored = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())]) if buckets else schema
+
+    def _settled(self, name: str) -> str | None:
+        return read_marker(self.spark, f"{self.path.rstrip('/')}.{name}")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        if self.buckets:
+            rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+        return rows.select(*self.stored.fieldNames())
 
     def exists(self) -> bool:
-        finish_publishing(self.spark, self.path, self.schema, self.partition_by)
+        finish_publishing(self.spark, self.path, self.stored, self.partition_by)
         return has_data_files(self.spark, self.path)
 
-    def read(self) -> DataFrame:
+    def _read(self) -> DataFrame:
         if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        return read_table(self.spark, self.path, self.schema)
+            return self.spark.createDataFrame([], self.stored)
+        return read_table(self.spark, self.path, self.stored)
+
+    def read(self) -> DataFrame:
+        return self._read().select(*self.schema.fieldNames())
+
+    def read_touched(self, rows: DataFrame) -> DataFrame:
+        """The table's rows in the partitions that hold the keys of ``rows``."""
+        return self._touched(self._placed(rows)).select(*self.schema.fieldNames())
+
+    def _touched(self, placed: DataFrame) -> DataFrame:
+        if not self.partition_by:
+            return self._read()
+        part = self.partition_by[0]
+        # Months are bounded by the calendar, buckets by their number.
+        values = [r[0] for r in placed.select(part).distinct().collect()]
+        return self._read().where(F.col(part).isin(values))
 
     def stage(self, rows: DataFrame) -> tuple[DataFrame, str]:
         """Write ``rows`` once to a staging folder and return them read back."""
         staging = os.path.join(os.path.dirname(self.path.rstrip("/")), "_staging",
                                uuid.uuid4().hex)
-        write_table(rows.select(*self.schema.fieldNames()), staging, partition_by=())
-        return read_table(self.spark, staging, self.schema), staging
+        write_table(self._placed(rows), staging, partition_by=())
+        return read_table(self.spark, staging, self.stored), staging
 
     def replace_rows(self, rows: DataFrame) -> None:
         """Replace the rows of the keys in ``rows`` (complete new values) and add new keys."""
         staged, staging = self.stage(rows)
         if not self.exists():
-            publish(self.spark, staging, self.path, self.schema, self.partition_by)
+            if self.buckets:
+                write_marker(self.spark, f"{self.path.rstrip('/')}.buckets", str(self.buckets))
+            publish(self.spark, staging, self.path, self.stored, self.partition_by)
             return
-        old = self.read()
-        if self.partition_by:
-            col = self.partition_by[0]
-            # Touched partitions per micro-batch are bounded by the calendar.
-            values = [r[0] for r in staged.select(col).distinct().collect()]
-            old = old.where(F.col(col).isin(values))
-        merged = old.join(staged.select(*self.keys), self.keys, "left_anti").unionByName(staged)
+        merged = self._touched(staged).join(staged.select(*self.keys), self.keys, "left_anti").unionByName(staged)
         _, complete = self.stage(merged)
-        publish(self.spark, complete, self.path, self.schema, self.partition_by,
+        publish(self.spark, complete, self.path, self.stored, self.partition_by,
                 dynamic=bool(self.partition_by))
         remove_own(self.spark, staging)
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 import tempfile
 from decimal import Decimal as D
 
@@ -9,8 +10,9 @@ from pyspark.sql import types as T
 
 from pyspark.sql import functions as F
 
-from rental_close.plans import chat, cycle, feeds, view
+from rental_close.plans import chat, close, cycle, feeds, view
 from rental_close.schemas import CHAT_QUESTIONS, VIEW_COLUMNS
+from rental_close.sources.tables import Inputs
 
 VIEW_TYPES = {"month": T.DateType(), "num_reservations": T.IntegerType(),
               "occupied_days": T.IntegerType(), "gross_revenue": T.DecimalType(18, 2),
@@ -81,13 +83,24 @@ def test_feedback_summary_text(spark, root):
 
 def test_monthly_cycle_runs_every_step(spark, root):
     out = tempfile.mkdtemp(prefix="rc-cycle-")
-    steps = {r.step_no: r for r in cycle.monthly_cycle(spark, root, output=out).collect()}
-    names = [steps[i].step for i in sorted(steps)]
-    assert names[:2] == ["close", "export_feedbacks"] and names[-2:] == ["flagship", "notify"]
-    assert names.count("load") == 4
-    flagship = view.negative_margin_last_month(spark, root).count()
-    assert steps[len(steps) - 1].rows == flagship
-    assert "2025-11" in steps[len(steps)].detail
+    steps = [tuple(r) for r in cycle.monthly_cycle(spark, root, output=out).collect()]
+    snapshot = close.monthly_close_rows(spark, root)
+    n = snapshot.count()
+    # Feedback of a property outside the master rejects the whole feedback batch.
+    inputs = Inputs(spark, root)
+    unknown = close.export_feedbacks(spark, root).join(inputs.rental_properties, "property_id", "left_anti")
+    feedback = close.export_feedbacks(spark, root).count()
+    rejected = unknown.count() > 0
+    losses = view.negative_margin_last_month(spark, root).count()
+    new_financials = snapshot.join(
+        inputs.financial_feed.where("month = date'2025-11-01'"), "property_id", "left_anti").count()
+    assert steps == [
+        ("close", n, None, "done"), ("properties", n, 0, "done"), ("bookings", n, 0, "done"),
+        ("financials", n, new_financials, "done"),
+        ("feedbacks", 0, 0, "rejected") if rejected else ("feedbacks", feedback, 0, "done"),
+        ("question", losses, None, "done")]
+    with open(os.path.join(out, "notice.txt"), encoding="utf-8") as notice:
+        assert f"2025-11 concluído. {n} imóveis" in notice.read()
 
 
 def test_top_questions_keep_the_first_rows_up_to_the_cap(spark):

@@ -10,7 +10,7 @@ import pytest
 from close_checks import duck_answer, sf_dir
 from export_expected import export_rows
 
-from rental_close.plans import exports, load
+from rental_close.plans import exports, load, recovery
 from rental_close.reference_sql import reference_sql
 
 LOADED = dt.datetime(2026, 1, 6)
@@ -280,3 +280,23 @@ def test_initialized_store_refuses_unknown_properties_and_keeps_its_tables(spark
             (t, m, expected[t, m, True], expected[t, m, False]) for t, m, _ in expected} | {
             ("properties", "None", len(known), 0)}
         assert spark.table("monthly_consolidated").count() >= len(known)
+
+
+def test_a_store_that_a_load_has_built_can_be_initialized(spark, root, tmp_path):
+    load.load_snapshot(spark, root, output=str(tmp_path))
+    got = {(r.table_name, r.month): (r.stored, r.refused)
+           for r in load.initialize_store(spark, root, output=str(tmp_path)).collect()}
+    store = load.Store(spark, str(tmp_path))
+    assert got["properties", None] == (store.read("properties").count(), 0)
+    for table in ("bookings", "financials", "feedbacks"):
+        counts = {(table, r["month"]): (r["count"], 0) for r in store.read(table).groupBy("month").count().collect()}
+        assert counts.items() <= got.items()
+
+
+def test_recovered_tables_hold_known_properties_only(spark, root, tmp_path):
+    recovered = recovery.recover_lost_records(spark, root, output=str(tmp_path))
+    known = spark.read.parquet(os.path.join(root, "rental_properties.parquet")).select("property_id")
+    for table in ("bookings", "financials", "feedbacks"):
+        current = spark.read.parquet(str(tmp_path / table))
+        assert current.join(known, "property_id", "left_anti").isEmpty() and not current.isEmpty()
+        assert not recovered.where(f"feed = '{table}' and becomes_current").isEmpty()

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from close_checks import sf_dir
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rental_close.operators.current import (current_bookings, current_feedbacks,
                                             current_financials)
@@ -20,6 +21,7 @@ from rental_close.plans import feeds, load, quality, report
 from rental_close.schemas import FEED_MEASURES
 from rental_close.sources.tables import Inputs
 from rental_close.streaming import kpis, latest, properties, quarantine
+from rental_close.streaming.runtime import KeyedTable
 
 
 def _split(src_root, dst_root, name, parts, first_round):
@@ -112,3 +114,23 @@ def test_stream_quarantine_equals_batch_quarantine(spark, root, streamed_root):
         assert _rows(quarantine.current_table(spark, out + "/q", feed).read().select(
             *[F.col(c).cast("string") for c in columns]).na.fill("")) == _rows(loadable.select(
                 *[F.col(c).cast("string") for c in columns]).na.fill(""))
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    schema = T.StructType([T.StructField("property_id", T.StringType()), T.StructField("status", T.StringType())])
+    path = str(tmp_path / "table")
+    table = KeyedTable(spark, path, schema, ("property_id",), buckets=8)
+    table.replace_rows(spark.createDataFrame([(f"P{k}", "old") for k in range(200)], schema))
+
+    def files():
+        return {(folder, name) for folder in os.listdir(path) if folder.startswith("bucket=")
+                for name in os.listdir(os.path.join(path, folder)) if name.endswith(".parquet")}
+
+    before = files()
+    # A later run may ask for another number of buckets; the table keeps its own.
+    again = KeyedTable(spark, path, schema, ("property_id",), buckets=3)
+    again.replace_rows(spark.createDataFrame([("P7", "new"), ("P7x", "new")], schema))
+    changed = {folder for folder, _ in before ^ files()}
+    assert len({folder for folder, _ in before}) == 8 and 1 <= len(changed) <= 2
+    rows = {r["property_id"]: r["status"] for r in again.read().collect()}
+    assert len(rows) == 201 and {k for k, v in rows.items() if v == "new"} == {"P7", "P7x"}
