@@ -50,15 +50,19 @@ def sum_or_zero(col: Column | str) -> Column:
 
 
 def exact_mean(col: Column | str, scale: int = 2, dtype=PCT) -> Column:
-    """Mean of the non-NULL values of a decimal column of ``scale`` places.
+    """Mean of the non-NULL values of a decimal column of ``scale`` places; NULL without any."""
+    c = _c(col)
+    return mean_of_total(F.sum(c), F.count(c), scale, dtype)
+
 
-    The sum of the values in units of the last place is an exact integer ``s``;
-    the mean rounded half away from zero is ``sign(s) * ((2|s| + n) div 2n)`` in
-    those units. NULL when there is no value.
+def mean_of_total(total: Column, count: Column, scale: int = 2, dtype=PCT) -> Column:
+    """``total / count`` for an exact total of ``scale`` places, rounded half away from zero.
+
+    In units of the last place the total is an exact integer ``s``; the mean is
+    ``sign(s) * ((2|s| + n) div 2n)`` in those units. NULL when the count is 0.
     """
-    c = _c(col)
-    units = F.sum((c * (10 ** scale)).cast("decimal(38,0)"))
-    n = F.count(c).cast("decimal(38,0)")
+    units = (total * (10 ** scale)).cast("decimal(38,0)")
+    n = count.cast("decimal(38,0)")
     x, d = F.abs(units) * 2 + n, n * 2
     q = (x - F.pmod(x, d)) / d
     mean = F.signum(units).cast("decimal(1,0)") * q / F.lit(10 ** scale).cast("decimal(38,0)")

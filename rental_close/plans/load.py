@@ -16,6 +16,8 @@ reads from itself; applying the same batch again leaves the same tables.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import math
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -41,6 +43,8 @@ from rental_close.sources.tables import (Inputs, conform_table, finish_publishin
                                          read_table, write_table)
 
 LOADED_AT = dt.datetime(2026, 1, 6)
+#: Properties per bucket of the stored tables, with all their months.
+BUCKET_PROPERTIES = 250_000
 TABLES = ("properties", "bookings", "financials", "feedbacks")
 MEASURES = {
     "properties": PROPERTY_ATTRS,
@@ -115,66 +119,109 @@ def split_consolidated(snapshot_rows: DataFrame) -> dict[str, DataFrame]:
 # ------------------------------------------------------------------ the store
 
 class Store:
-    """The stored tables under one folder, written through staging copies."""
+    """The stored tables under one folder, written through staging copies.
+
+    They are catalog tables with declared types, bucketed by property with one number of
+    buckets for all four, so facts and properties join without a shuffle. The number is settled
+    when the store is built and kept with it; a later session declares the tables again.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        for table in TABLES:
-            finish_publishing(spark, self.table_path(table), schemas.STORED[table], self._parts(table))
+        self.buckets = int(read_marker(spark, self._buckets_marker()) or 0)
+        for table in TABLES if self.buckets else ():
+            self._declare(table)
+            finish_publishing(spark, self.table_path(table), schemas.STORED[table], self._parts(table),
+                              write=lambda rows, t=table: self._write(rows, t))
+
+    def _buckets_marker(self) -> str:
+        return os.path.join(self.path, "buckets")
 
     def table_path(self, table: str) -> str:
         return os.path.join(self.path, "tables", table)
 
+    def table_name(self, table: str) -> str:
+        """The table's name in the catalog, which follows from the store's folder."""
+        return f"rental_{hashlib.sha1(self.path.encode()).hexdigest()[:12]}_{table}"
+
+    def _columns(self, table: str) -> list[str]:
+        parts = self._parts(table)
+        return [c for c in schemas.STORED[table].fieldNames() if c not in parts] + list(parts)
+
+    def _declare(self, table: str) -> None:
+        """Create the table in the catalog if it is absent; files that exist become its rows."""
+        name, parts = self.table_name(table), self._parts(table)
+        if self.spark.catalog.tableExists(name):
+            return
+        schema = schemas.STORED[table]
+        columns = ", ".join(f"`{c}` {schema[c].dataType.simpleString()}" for c in self._columns(table))
+        location = self.table_path(table).replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+                       + (f"PARTITIONED BY ({', '.join(parts)}) " if parts else "")
+                       + f"CLUSTERED BY (property_id) INTO {self.buckets} BUCKETS LOCATION '{location}'")
+        if parts and path_exists(self.spark, self.table_path(table)):
+            self.spark.catalog.recoverPartitions(name)
+
     def read(self, table: str) -> DataFrame:
-        return read_table(self.spark, self.table_path(table), schemas.STORED[table])
+        return self.spark.table(self.table_name(table)).select(*schemas.STORED[table].fieldNames())
 
     def exists(self, table: str) -> bool:
-        return path_exists(self.spark, os.path.join(self.table_path(table), "_SUCCESS"))
+        return path_exists(self.spark, self.table_path(table) + ".built")
 
     def _parts(self, table: str) -> tuple:
         return () if table == "properties" else ("month",)
 
-    def _staged(self, df: DataFrame, table: str) -> DataFrame:
-        staging = os.path.join(self.path, "_staging", f"{table}-{uuid.uuid4().hex}")
-        write_table(df, staging, partition_by=self._parts(table))
-        return staging
-
-    def replace(self, table: str, df: DataFrame, reads_table: bool = True) -> None:
-        """Rewrite ``table`` whole with ``df``.
-
-        When ``df`` reads the table itself it is staged first, so the table is
-        never overwritten while it is being read.
-        """
-        if not reads_table:
-            write_table(df, self.table_path(table), partition_by=self._parts(table))
-            return
-        publish(self.spark, self._staged(df, table), self.table_path(table),
-                schemas.STORED[table], self._parts(table))
+    def _write(self, rows: DataFrame, table: str) -> None:
+        """Overwrite the whole ``properties`` or the months of a fact table that ``rows`` has."""
+        (rows.select(*self._columns(table)).repartition(self.buckets, "property_id")
+         .write.insertInto(self.table_name(table), overwrite=True))
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Rewrite ``table`` whole with ``rows``, which don't come from the table itself."""
+        if self.exists(table) and self._parts(table):
+            # Months are bounded by the calendar. Those that the new rows lack are emptied.
+            kept = {r.month for r in rows.select("month").distinct().collect()}
+            for old in self.read(table).select("month").distinct().collect():
+                if old.month not in kept:
+                    self.spark.sql(f"INSERT OVERWRITE {self.table_name(table)} PARTITION (month = DATE'{old.month}') "
+                                   f"SELECT {', '.join(self._columns(table)[:-1])} FROM {self.table_name(table)} "
+                                   "WHERE false")
+        self._write(rows, table)
+        write_marker(self.spark, self.table_path(table) + ".built", "")
 
     def upsert(self, table: str, batch: DataFrame, loaded_at: dt.datetime) -> None:
         """Upsert ``batch``; fact tables rewrite only the months the batch touches."""
-        keys, columns = KEYS[table], MEASURES[table]
-        if table == "properties":
-            self.replace(table, upsert(self.read(table), batch, keys, columns, loaded_at))
-            return
-        # The months of one batch are bounded by the calendar; they prune the read.
-        months = [r.month for r in batch.select("month").distinct().collect()]
-        if not months:
-            return
-        target = self.read(table).where(F.col("month").isin(months))
-        merged = upsert(target, batch, keys, columns, loaded_at)
-        staging = self._staged(merged.select(*schemas.STORED[table].fieldNames()), table)
+        target = self.read(table)
+        if self._parts(table):
+            # The months of one batch are bounded by the calendar; they prune the read.
+            months = [r.month for r in batch.select("month").distinct().collect()]
+            if not months:
+                return
+            target = target.where(F.col("month").isin(months))
+        merged = upsert(target, batch, KEYS[table], MEASURES[table], loaded_at)
+        # Staged first, so that the table is never overwritten while it is being read.
+        staging = os.path.join(self.path, "_staging", f"{table}-{uuid.uuid4().hex}")
+        write_table(merged.select(*schemas.STORED[table].fieldNames()), staging, partition_by=())
         publish(self.spark, staging, self.table_path(table), schemas.STORED[table], self._parts(table),
-                dynamic=True)
+                write=lambda rows: self._write(rows, table))
+
+    def declare(self, inputs: Inputs) -> None:
+        """Create the four tables in the catalog, empty where the store has no rows yet."""
+        if not self.buckets:
+            self.buckets = max(1, math.ceil(inputs.rental_properties.count() / BUCKET_PROPERTIES))
+            write_marker(self.spark, self._buckets_marker(), str(self.buckets))
+        for table in TABLES:
+            self._declare(table)
 
     def initialize(self, inputs: Inputs, tables=TABLES, rebuild: bool = False) -> None:
         """Build the tables that are absent (all with ``rebuild``) from the master and the feeds.
 
         The tables are independent, so they are built side by side.
         """
+        self.declare(inputs)
         initial = initial_tables(inputs)
-        side_by_side({t: (lambda t=t: self.replace(t, initial[t], reads_table=False))
+        side_by_side({t: (lambda t=t: self.replace(t, initial[t]))
                       for t in tables if rebuild or not self.exists(t)})
 
 
@@ -212,7 +259,7 @@ def initialize_store(spark: SparkSession, root: str, output: str | None = None)
         records = initial[table].join(known, "property_id", "left").checkpoint()
         # The table comes last: once it exists, its refused records do too.
         write_table(records.where("known is null").drop("known"), refused_path(table), partition_by=())
-        store.replace(table, records.where("known").drop("known"), reads_table=False)
+        store.replace(table, records.where("known").drop("known"))
 
     facts = [t for t in TABLES if t != "properties"]
     side_by_side({t: (lambda t=t: fill(t)) for t in facts if not store.exists(t)})

@@ -22,6 +22,8 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Tables bucketed by property join on property and month without a shuffle.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 OUTPUT_CONF = "spark.rental_close.outputDir"

@@ -80,24 +80,32 @@ def conform_table(df: DataFrame, table: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, staging: str, path: str, schema, partition_by=("month",),
-            dynamic: bool = False) -> None:
+            dynamic: bool = False, write=None) -> None:
     """Overwrite the table at ``path`` with the complete copy at ``staging``, then drop the copy.
 
     A marker beside the table names the copy for as long as the table may be half written.
-    After a stop, ``finish_publishing`` finds it there and writes the table again.
+    After a stop, ``finish_publishing`` finds it there and writes the table again. ``write``
+    takes the rows in place of ``write_table``.
     """
     write_marker(spark, _marker(path), f"{'dynamic' if dynamic else 'static'} {staging}")
-    write_table(read_table(spark, staging, schema), path, partition_by=partition_by, dynamic=dynamic)
+    rows = read_table(spark, staging, schema)
+    if write:
+        write(rows)
+    else:
+        write_table(rows, path, partition_by=partition_by, dynamic=dynamic)
     write_marker(spark, _marker(path), "")
     remove_own(spark, staging)
 
 
-def finish_publishing(spark: SparkSession, path: str, schema, partition_by=("month",)) -> None:
+def finish_publishing(spark: SparkSession, path: str, schema, partition_by=("month",), write=None) -> None:
     """Complete a ``publish`` to ``path`` that was stopped; its copy stays where it is."""
     mode, _, staging = (read_marker(spark, _marker(path)) or "").partition(" ")
     if staging:
-        write_table(read_table(spark, staging, schema), path, partition_by=partition_by,
-                    dynamic=mode == "dynamic")
+        rows = read_table(spark, staging, schema)
+        if write:
+            write(rows)
+        else:
+            write_table(rows, path, partition_by=partition_by, dynamic=mode == "dynamic")
         write_marker(spark, _marker(path), "")
 
 

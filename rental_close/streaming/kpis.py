@@ -2,28 +2,29 @@
 
 Both feeds are read as one tagged stream. A streaming aggregation keeps, per
 ``(property_id, month)``, the winning booking version and the winning financial
-version side by side. Each micro-batch replaces the touched keys in a table of
-current records (partitioned by month) and then recomputes the KPIs of just the
-touched months from that table, so a late correction revises its month's row
-instead of adding to it.
+version side by side. The KPIs are running totals: each micro-batch compares the
+touched keys' new records with the ones before and stores, per month, by how much
+the totals change. A late correction so costs the records of its own keys; its
+month is never added up again. The changes of a micro-batch are stored once, before
+its records replace the old ones, so a replay after a stop counts nothing twice.
 """
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rental_close.functions.money import margin_pct, occupancy_pct, reconciled_gross
+from rental_close.functions.money import mean_of_total, occupancy_pct, reconciled_gross
 from rental_close.functions.months import month_label
 from rental_close.operators.current import KEY, keyed_rows
-from rental_close.plans.report import kpi_totals
 from rental_close.schemas import MONEY, PCT
 from rental_close.session import configure, output_root
-from rental_close.sources.fs import remove_own
-from rental_close.sources.tables import Inputs
+from rental_close.sources.fs import has_data_files, path_exists, remove_own
+from rental_close.sources.tables import Inputs, read_table, write_table
 from rental_close.streaming.runtime import KeyedTable, feed_stream, run_to_end
 
 CURRENT = T.StructType([
@@ -40,6 +41,15 @@ KPIS = T.StructType([
     T.StructField("total_gross", MONEY), T.StructField("total_net", MONEY),
     T.StructField("mean_occupancy", PCT),
 ])
+#: By how much a month's totals change: its bookings, money, and the sum and number of occupancies.
+TOTAL = T.DecimalType(38, 2)
+CHANGES = T.StructType([
+    T.StructField("month", T.DateType()), T.StructField("properties", T.LongType()),
+    T.StructField("total_gross", TOTAL), T.StructField("total_net", TOTAL),
+    T.StructField("occupancy", TOTAL), T.StructField("occupancies", T.LongType()),
+])
+#: Current records per bucket of their table, and the months that a property has records for.
+BUCKET_ROWS, PROPERTY_MONTHS = 2_000_000, 100
 
 
 def tagged_facts(bookings: DataFrame, financials: DataFrame) -> DataFrame:
@@ -74,15 +84,25 @@ def current_facts(tagged: DataFrame) -> DataFrame:
         F.col("f.net_revenue").alias("net_revenue"))
 
 
-def kpis_from_current(current: DataFrame, properties: DataFrame) -> DataFrame:
-    """KPIs per month over current bookings of known properties."""
-    rows = (current.where(F.col("has_booking"))
-            .join(properties.select("property_id"), "property_id", "left_semi"))
-    gross = reconciled_gross("gross_financial_revenue", "gross_booking_revenue")
-    snapshot = rows.select(month_label("month").alias("month"), gross.alias("gross_revenue"),
-                           "net_revenue", occupancy_pct("occupied_days").alias("occupancy_pct"),
-                           margin_pct("net_revenue", gross).alias("margin_pct"))
-    return kpi_totals(snapshot).select(*KPIS.fieldNames())
+def month_totals(current: DataFrame, sign: int = 1) -> DataFrame:
+    """What current bookings add to their months' totals, times ``sign``."""
+    rows = current.where(F.col("has_booking")).select(
+        "month", F.lit(1).alias("properties"),
+        reconciled_gross("gross_financial_revenue", "gross_booking_revenue").alias("total_gross"),
+        F.col("net_revenue").alias("total_net"), occupancy_pct("occupied_days").alias("occupancy"))
+    rows = rows.withColumn("occupancies", F.col("occupancy").isNotNull().cast("int"))
+    return rows.select("month", *[(F.lit(sign) * F.coalesce(F.col(f.name), F.lit(0))).cast(f.dataType).alias(f.name)
+                                  for f in CHANGES.fields[1:]])
+
+
+def kpis_of(changes: DataFrame) -> DataFrame:
+    """The KPIs of every month from all changes of its totals."""
+    total = {name: F.sum(name) for name in CHANGES.fieldNames()[1:]}
+    return changes.groupBy("month").agg(
+        total["properties"].alias("properties"), total["total_gross"].cast(MONEY).alias("total_gross"),
+        total["total_net"].cast(MONEY).alias("total_net"),
+        mean_of_total(total["occupancy"], total["occupancies"]).alias("mean_occupancy"),
+    ).where("properties > 0").withColumn("month", month_label("month"))
 
 
 def stream_month_kpis(spark: SparkSession, root: str, output: str | None = None,
@@ -90,16 +110,21 @@ def stream_month_kpis(spark: SparkSession, root: str, output: str | None = None,
     """Keep the monthly KPIs current from the streamed feeds; return the KPI table."""
     configure(spark)
     out = output or output_root(spark, "stream_month_kpis", root)
-    properties = Inputs(spark, root).rental_properties
-    current = KeyedTable(spark, os.path.join(out, "current"), CURRENT, KEY)
-    kpis = KeyedTable(spark, os.path.join(out, "kpis"), KPIS, ("month",), partition_by=())
+    properties = Inputs(spark, root).rental_properties.select("property_id")
+    buckets = max(1, math.ceil(properties.count() * PROPERTY_MONTHS / BUCKET_ROWS))
+    current = KeyedTable(spark, os.path.join(out, "current"), CURRENT, KEY, buckets=buckets)
+    changes = os.path.join(out, "changes")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        staged, staging = current.stage(batch)
-        months = [r.month for r in staged.select("month").distinct().collect()]
-        current.replace_rows(staged)
-        touched = current.read().where(F.col("month").isin(months))
-        kpis.replace_rows(kpis_from_current(touched, properties))
+        new, staging = current.stage(batch.join(properties, "property_id", "left_semi"))
+        stored = os.path.join(changes, f"batch_id={batch_id}")
+        if not path_exists(spark, os.path.join(stored, "_SUCCESS")):
+            old = current.read_touched(new).join(new.select(*KEY), KEY, "left_semi")
+            change = month_totals(new).unionByName(month_totals(old, sign=-1))
+            summed = change.groupBy("month").agg(*[F.sum(f.name).cast(f.dataType).alias(f.name)
+                                                   for f in CHANGES.fields[1:]])
+            write_table(summed.coalesce(1), stored, partition_by=())
+        current.replace_rows(new)
         remove_own(spark, staging)
 
     tagged = tagged_facts(feed_stream(spark, root, "booking_feed", max_files_per_trigger),
@@ -107,4 +132,6 @@ def stream_month_kpis(spark: SparkSession, root: str, output: str | None = None,
     updates = current_facts(tagged)
     run_to_end(updates.writeStream.outputMode("update").foreachBatch(apply),
                os.path.join(out, "checkpoint"))
-    return kpis.read()
+    if not has_data_files(spark, changes):
+        return spark.createDataFrame([], KPIS)
+    return kpis_of(read_table(spark, changes, CHANGES))

@@ -11,6 +11,7 @@ from close_checks import duck_answer, sf_dir
 from export_expected import export_rows
 
 from rental_close.plans import exports, load, recovery
+from rental_close.plans.view import consolidated_view
 from rental_close.reference_sql import reference_sql
 
 LOADED = dt.datetime(2026, 1, 6)
@@ -300,3 +301,23 @@ def test_recovered_tables_hold_known_properties_only(spark, root, tmp_path):
         current = spark.read.parquet(str(tmp_path / table))
         assert current.join(known, "property_id", "left_anti").isEmpty() and not current.isEmpty()
         assert not recovered.where(f"feed = '{table}' and becomes_current").isEmpty()
+
+
+def test_the_view_over_stored_tables_needs_no_shuffle(spark, root, tmp_path, monkeypatch):
+    monkeypatch.setattr(load, "BUCKET_PROPERTIES", 50)
+    load.initialize_store(spark, root, output=str(tmp_path))
+    store = load.Store(spark, str(tmp_path))
+    view = consolidated_view(*[store.read(t) for t in load.TABLES])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = view._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert store.buckets > 1 and plan.count("SortMergeJoin") == 3 and "Exchange" not in plan
+    # A session that finds only the files declares the same tables again.
+    rows = {t: store.read(t).count() for t in load.TABLES}
+    for table in load.TABLES:
+        spark.sql(f"DROP TABLE {store.table_name(table)}")
+    again = load.Store(spark, str(tmp_path))
+    assert {t: again.read(t).count() for t in load.TABLES} == rows and all(rows.values())
