@@ -46,6 +46,15 @@ def complaints_or_empty(text: Column | str) -> Column:
     return F.coalesce(parse_complaints(text), F.create_map().cast(COMPLAINT_MAP))
 
 
+def pack_complaints(categories=CATEGORIES) -> Column:
+    """The counts in the columns named as ``categories``, packed into one map.
+
+    A count of 0 stays, a NULL count leaves its category out; without any count the map is empty.
+    """
+    pairs = [part for c in categories for part in (F.lit(c), F.col(c).cast("int"))]
+    return F.map_filter(F.create_map(*pairs), lambda _, count: count.isNotNull())
+
+
 def complaints_json(complaints: Column | str) -> Column:
     """JSON object text of a complaint map; NULL stays NULL."""
     return F.to_json(_c(complaints))

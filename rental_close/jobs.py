@@ -27,6 +27,7 @@ JOBS = {
     "latest_financials": feeds.latest_financials,
     "latest_feedbacks": feeds.latest_feedbacks,
     "parse_complaints": feeds.parse_complaints_job,
+    "pack_complaints": feeds.pack_complaints_job,
     "normalize_feedbacks": feeds.normalize_feedbacks_job,
     "complaint_totals": feeds.complaint_totals,
     "summarize_feedback": feeds.summarize_feedback,

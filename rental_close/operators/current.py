@@ -6,10 +6,11 @@ as upserts leaves, per exact ``(property_id, month)``, the version with the late
 (same ``record_id``, same row) counts once. That end state does not depend on
 the order of arrival, so it is computed as one aggregation instead of a replay:
 
-* ``max`` over ``struct(received_at, record_id, measures...)`` picks the winning
-  version. It is a plain aggregate, so each map task first collapses its own
-  rows per key (map-side combine) and a key with very many versions, such as
-  the open month's running totals, never reaches one reducer whole.
+* Each measure comes from the version with the greatest order key, one number made
+  of ``received_at`` and ``record_id``. It is a plain aggregate, so each map task first
+  collapses its own rows per key (map-side combine) and a key with very many versions,
+  such as the open month's running totals, never reaches one reducer whole. With numbers
+  alone Spark keeps the groups in a hash table; text, as in feedback, makes it sort them.
 * The version count needs distinct ``record_id`` values. Records are first
   reduced per ``(key, record_id)``, which spreads a hot key over many tasks,
   and only the reduced rows are combined per key.
@@ -30,8 +31,14 @@ def keyed_rows(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("property_id").isNotNull() & F.col("month").isNotNull())
 
 
-def _version(measures) -> Column:
-    return F.struct(F.col("received_at"), F.col("record_id"), *[F.col(m) for m in measures])
+def version_order() -> Column:
+    """One number that orders versions by ``received_at``, then by ``record_id``.
+
+    The instant is counted in microseconds without a time zone, and shifted beyond any id.
+    """
+    since = F.expr("cast(received_at - timestamp_ntz'1970-01-01' as interval second)")
+    micros = (since.cast("decimal(18,6)") * 1_000_000).cast("decimal(18,0)")
+    return (micros * F.lit(str(2**64)).cast("decimal(20,0)") + F.col("record_id")).cast("decimal(38,0)")
 
 
 def current_records(feed: DataFrame, measures, versions: bool = False) -> DataFrame:
@@ -41,24 +48,15 @@ def current_records(feed: DataFrame, measures, versions: bool = False) -> DataFr
     winner's ``received_at``) and, with ``versions=True``, ``versions``: the number
     of distinct ``record_id`` values of the key. NULLs in the winner stay NULL.
     """
-    rows = keyed_rows(feed)
-    if versions:
-        per_record = rows.groupBy(*KEY, "record_id").agg(
-            F.max(_version(measures)).alias("v"))
-        grouped = per_record.groupBy(*KEY).agg(
-            F.max("v").alias("v"),
-            F.min("v.received_at").alias("created_at"),
-            F.count(F.lit(1)).alias("versions"),
-        )
-        extra = [F.col("created_at"), F.col("v.received_at").alias("updated_at"),
-                 F.col("versions")]
-    else:
-        grouped = rows.groupBy(*KEY).agg(
-            F.max(_version(measures)).alias("v"),
-            F.min("received_at").alias("created_at"),
-        )
-        extra = [F.col("created_at"), F.col("v.received_at").alias("updated_at")]
-    return grouped.select(*KEY, *[F.col(f"v.{m}").alias(m) for m in measures], *extra)
+    rows = keyed_rows(feed).select(*KEY, "record_id", "received_at", *measures, version_order().alias("_order"))
+    values = [F.max_by(m, "_order").alias(m) for m in measures]
+    times = [F.min("received_at").alias("created_at"), F.max("received_at").alias("updated_at")]
+    if not versions:
+        return rows.groupBy(*KEY).agg(*values, *times)
+    # Copies of a record are equal, so any of them stands for all.
+    per_record = rows.groupBy(*KEY, "record_id").agg(
+        F.max("_order").alias("_order"), F.max("received_at").alias("received_at"), *values)
+    return per_record.groupBy(*KEY).agg(*values, *times, F.count(F.lit(1)).alias("versions"))
 
 
 def current_bookings(booking_feed: DataFrame, versions: bool = False) -> DataFrame:

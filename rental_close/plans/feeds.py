@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from rental_close.functions.complaints import (CATEGORIES, category_count, complaints_json,
                                                complaints_or_empty, other_categories,
-                                               other_total, parse_complaints)
+                                               other_total, pack_complaints, parse_complaints)
 from rental_close.functions.money import margin_pct, net_revenue, occupancy_pct, reconciled_gross
 from rental_close.functions.months import days_in_month, month_label
 from rental_close.operators.current import (KEY, current_bookings, current_feedbacks,
@@ -123,6 +123,12 @@ def parse_complaints_job(spark: SparkSession, root: str) -> DataFrame:
     return parse_complaints_of(_inputs(spark, root).feedback_feed)
 
 
+def pack_complaints_job(spark: SparkSession, root: str) -> DataFrame:
+    """The three reported complaint counts of every feedback record as one JSON object."""
+    counts = parse_complaints_of(_inputs(spark, root).feedback_feed)
+    return counts.select("record_id", complaints_json(pack_complaints()).alias("complaint_categories"))
+
+
 def normalize_feedbacks_of(feedback_feed: DataFrame) -> DataFrame:
     """Every delivered feedback record, normalized for loading."""
     return normalize_feedbacks(distinct_records(feedback_feed)).select(

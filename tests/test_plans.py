@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from rental_close import schemas
-from rental_close.operators.current import current_bookings
+from rental_close.operators.current import current_bookings, current_financials
 from rental_close.plans import chat, close, feeds, quality, report, summaries, view
 from rental_close.sources.tables import Inputs
 
@@ -52,6 +52,13 @@ def test_results_do_not_depend_on_partitioning(spark, root):
         assert sorted(map(tuple, current_bookings(shuffled, versions=True).collect())) == base
 
 
+def test_current_numbers_are_kept_in_hash_tables(spark, root):
+    inputs = Inputs(spark, root)
+    for plan in (_plan(current_bookings(inputs.booking_feed)), _plan(current_bookings(inputs.booking_feed, versions=True)),
+                 _plan(current_financials(inputs.financial_feed))):
+        assert "HashAggregate" in plan and "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
 keys = st.sampled_from(["P1", "P2", "p1", " P1", None])
 months = st.sampled_from([dt.date(2025, 10, 1), dt.date(2025, 11, 1), None])
 instants = st.sampled_from([dt.datetime(2025, 12, d) for d in (1, 2, 3)])

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import types as T
 
 from rental_close import schemas
-from rental_close.functions.complaints import complaints_json, complaints_or_empty, parse_complaints
+from rental_close.functions.complaints import (complaints_json, complaints_or_empty, pack_complaints,
+                                               parse_complaints)
 from rental_close.functions.money import exact_mean, margin_pct, net_revenue, occupancy_pct
 from rental_close.functions.months import month_from_label, previous_month
 from rental_close.functions.regions import derived_region, platform_fee
@@ -179,3 +180,10 @@ def test_conform_and_split(spark):
     parts = split_consolidated(snap)
     assert parts["bookings"].first().gross_revenue == D("5.00")
     assert parts["financials"].first().net_revenue == D("0.00")
+
+
+def test_packed_complaints_keep_zero_and_drop_null(spark):
+    rows = [(1, 0, None), (None, None, None), (2, 3, 4)]
+    df = spark.createDataFrame(rows, "limpeza int, manutencao int, checkin int")
+    assert [r.m for r in df.select(pack_complaints().alias("m")).collect()] == [
+        {"limpeza": 1, "manutencao": 0}, {}, {"limpeza": 2, "manutencao": 3, "checkin": 4}]
