@@ -46,6 +46,7 @@ JOBS = {
     "orphan_facts": quality.orphan_facts,
     "quarantine_feed_records": quality.quarantine_feed_records,
     "late_records": quality.late_records,
+    "missing_booking_months": quality.missing_booking_months,
     "inactive_with_bookings": quality.inactive_with_bookings,
     "never_booked_properties": quality.never_booked_properties,
     "assign_region": quality.assign_region,
@@ -66,6 +67,7 @@ JOBS = {
     "close_restatements": statements.close_restatements,
     "owner_statements": statements.owner_statements,
     "unusual_revenue": statements.unusual_revenue,
+    "compare_with_city": statements.compare_with_city,
     "most_complained_properties": summaries.most_complained_properties,
     "property_history": master.property_history,
     "standardize_cities": master.standardize_cities,

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rental_close.functions.months import month_label
 from rental_close.functions.regions import derived_region, platform_fee
 from rental_close.operators.checks import (key_problems, orphans, quarantine_reason,
                                            tagged_records, without_copies)
@@ -82,6 +83,20 @@ def late_records(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
             .select("feed", "record_id", "property_id", "month", "received_at", "days_late"))
 
 
+def missing_booking_months(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of months without any booking record between two months of a property that have one."""
+    inputs = _inputs(spark, root)
+    # A property has at most one row per calendar month left, so its window stays small.
+    booked = (inputs.booking_feed.where("month is not null")
+              .select("property_id", F.trunc("month", "MM").alias("month")).distinct()
+              .join(inputs.rental_properties.select("property_id"), "property_id", "left_semi"))
+    before = F.lag("month").over(Window.partitionBy("property_id").orderBy("month"))
+    gaps = booked.withColumn("before", before).withColumn(
+        "months", (F.months_between("month", "before") - 1).cast("bigint")).where("months > 0")
+    return gaps.select("property_id", month_label(F.add_months("before", 1)).alias("first_missing"),
+                       month_label(F.add_months("month", -1)).alias("last_missing"), "months")
+
+
 def inactive_with_bookings(spark: SparkSession, root: str) -> DataFrame:
     """Current bookings with reservations whose property is not exactly 'active'."""
     inputs = _inputs(spark, root)

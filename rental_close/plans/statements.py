@@ -12,6 +12,7 @@ from rental_close.functions.money import reconciled_gross, sum_or_zero
 from rental_close.functions.months import month_label
 from rental_close.operators.current import KEY, keyed_rows
 from rental_close.plans.close import close_of
+from rental_close.plans.master import standardize_cities_of
 from rental_close.schemas import MONEY
 from rental_close.session import configure
 from rental_close.sources.tables import Inputs
@@ -77,8 +78,12 @@ def owner_statements(spark: SparkSession, root: str, year: int = 2025) -> DataFr
 
 def _middle_sum(values: Column) -> Column:
     """Twice the median of a sorted array, which is exact in decimals."""
-    size = F.size(values)
-    return F.get(values, F.floor((size - 1) / 2).cast("int")) + F.get(values, F.floor(size / 2).cast("int"))
+    def middle(held: Column) -> Column:
+        size = F.size(held)
+        return F.get(held, F.floor((size - 1) / 2).cast("int")) + F.get(held, F.floor(size / 2).cast("int"))
+
+    # The lambda binds the array, so it is sorted once for both values.
+    return F.get(F.transform(F.array(values), middle), F.lit(0))
 
 
 def unusual_revenue_of(snapshot: DataFrame, k: float = 5, least_months: int = 12) -> DataFrame:
@@ -109,3 +114,28 @@ def unusual_revenue(spark: SparkSession, root: str, k: float = 5, least_months:
     """Months in which a property's gross revenue lies far from its usual level."""
     configure(spark)
     return unusual_revenue_of(close_of(Inputs(spark, root)), k, least_months)
+
+
+def compare_with_city_of(snapshot: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each row's gross beside the median of its city and month.
+
+    ``cities`` gives the ``standard_city`` of each property. The median is exact: it comes from
+    the counts of equal amounts in cents, which every task adds up before they are shuffled.
+    """
+    rows = (snapshot.where("gross_revenue is not null").select("property_id", "month", "gross_revenue")
+            .join(cities.where("standard_city is not null").select(
+                "property_id", F.col("standard_city").alias("city")), "property_id"))
+    cents = (F.col("gross_revenue") * 100).cast("bigint")
+    medians = rows.groupBy("city", "month").agg(
+        F.percentile(cents, F.lit(0.5)).alias("middle"), F.count("*").alias("peers"))
+    return rows.join(medians, ["city", "month"]).select(
+        "property_id", "month", "city", "gross_revenue",
+        F.round(F.col("middle").cast("decimal(20,1)") * F.lit(Decimal("0.01")), 2).cast(MONEY).alias("city_median"),
+        "peers")
+
+
+def compare_with_city(spark: SparkSession, root: str) -> DataFrame:
+    """What each property earned in a month beside the median of its city."""
+    configure(spark)
+    inputs = Inputs(spark, root)
+    return compare_with_city_of(close_of(inputs), standardize_cities_of(inputs.rental_properties))
