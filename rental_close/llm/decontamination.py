@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,6 @@ from rental_close.llm.text import SLICE_BYTES, doc_slices, mix, text_bytes, word
 STEPS = 16
 #: Items looked for in one pass over the documents; more items take more passes.
 PASS_ITEMS = 20_000
-#: Items of fewer words are too short to tell a leak from common speech.
-MIN_WORDS = 5
 
 #: Finds whose windows are compared at once; bounds the memory of the temporary arrays.
 SLICE_FINDS = 1 << 15
@@ -71,7 +70,7 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray,
 class ItemIndex:
     """The walk keys of all items at all offsets."""
 
-    def __init__(self, ids: list[int], texts: list[str], max_edits: float):
+    def __init__(self, ids: tuple[int, ...], texts: tuple[str, ...], max_edits: float):
         data, offsets = text_bytes(pa.array(texts, pa.string()))
         words, ends = word_hashes(data, offsets)
         self.ids, self.items = ids, [words[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
@@ -80,7 +79,7 @@ class ItemIndex:
         item = np.repeat(np.arange(len(ids)), self.counts)
         # So many edits cut the words they leave into one run more than there are edits.
         run = np.maximum(1, -(-(self.counts - self.allowed) // (self.allowed + 1)))[item]
-        starts = np.flatnonzero((np.arange(len(words)) + run <= ends[item + 1]) & (self.counts[item] >= MIN_WORDS))
+        starts = np.flatnonzero(np.arange(len(words)) + run <= ends[item + 1])
         levels = walk_keys(words, starts, starts + run[starts])
         last = np.zeros(len(starts), np.int64)
         for level, (going, _) in enumerate(levels):
@@ -132,6 +131,12 @@ class ItemIndex:
         return shared >= self.counts[item] - self.allowed[item]
 
 
+@lru_cache(maxsize=1)
+def item_index(ids: tuple[int, ...], texts: tuple[str, ...], max_edits: float) -> ItemIndex:
+    """The index of these items, built once per worker."""
+    return ItemIndex(ids, texts, max_edits)
+
+
 def edit_distance_within(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
     """The fewest word edits that turn ``item`` into a part of ``window``, and where it ends.
 
@@ -165,7 +170,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
     Returns one row per document row and item found: the document's id, the item's id,
     ``edits`` (fewest words inserted, removed or replaced) and ``end_word`` (the document's
     word after which the best match ends). Case and punctuation do not count. Texts that are
-    NULL or have no words match nothing; neither do items of fewer than ``MIN_WORDS`` words.
+    NULL or have no words match nothing. Items of one to four words have to occur as they are.
     Equal items are all reported. Documents are read once per ``PASS_ITEMS`` items and never
     shuffled; only that bounded slice of the benchmark is sent to the executors.
     """
@@ -180,7 +185,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
         part = items if passes == 1 else items.where(
             F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
         held = part.collect()
-        sent = spark.sparkContext.broadcast(([r["item_id"] for r in held], [r["text"] for r in held]))
+        sent = spark.sparkContext.broadcast((tuple(r["item_id"] for r in held), tuple(r["text"] for r in held)))
         leaks = rows.mapInArrow(_search(sent, max_edits), f"doc_id {id_type}, item_id bigint, "
                                                           "edits int, end_word bigint")
         found = leaks if found is None else found.unionByName(leaks)
@@ -189,7 +194,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
 
 def _search(sent, max_edits: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(*sent.value, max_edits)
+        index = item_index(*sent.value, max_edits)
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             for a, b in doc_slices(offsets, SLICE_BYTES):

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rental_close.llm.components import connected_components
-from rental_close.llm.storage import stored
+from rental_close.llm.storage import stored, with_row_key
 from rental_close.llm.text import doc_slices, mix, shingle_hashes, text_bytes, word_hashes
 
 #: Bands and components per band: a pair of similarity 0.8 shares one with probability 0.9996.
@@ -110,9 +110,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(np.concatenate(([0], np.cumsum(np.where(shingles > 0, BANDS, 0)))), pa.int32()),
                 pa.array(bands[shingles > 0].ravel().view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(a, b - a), pa.array(copies[:, 0]), pa.array(copies[:, 1]),
+                [batch.column(0).slice(a, b - a), batch.column(2).slice(a, b - a), pa.array(copies[:, 0]), pa.array(copies[:, 1]),
                  pa.array(shingles.astype(np.int64)), lists],
-                names=["doc_id", "copy_1", "copy_2", "shingles", "bands"])
+                names=["doc_id", "id", "copy_1", "copy_2", "shingles", "bands"])
 
 
 def linked_sets(sets: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -181,20 +181,26 @@ def _links(threshold: float):
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    threshold: float = 0.8) -> DataFrame:
+                    threshold: float = 0.8, row_col: str | None = None) -> DataFrame:
     """Classes of documents linked by a weighted Jaccard similarity of ``threshold`` or more.
 
     Returns per row of ``documents`` the id, ``class_id`` (the smallest id of its class) and
-    ``kept`` (whether the row's id is that one). Case, punctuation and spacing do not count.
-    Equal texts are always of one class; NULL counts as the empty text. A text of one to four
-    words has one shingle of all its words; one without words is only linked to equal texts.
-    Ids are integers; rows that share an id share a class, and a row without id has a NULL
-    class and is kept. Other columns are ignored.
+    ``kept``, which is true for exactly one row of each class, the one with that id. Case,
+    punctuation and spacing do not count. Equal texts are always of one class; NULL counts as
+    the empty text. A text of one to four words has one shingle of all its words; one without
+    words is only linked to equal texts. Ids are integers that may be missing or repeat: of rows
+    with the same id one stays, and a class without any id has a NULL ``class_id``. Other columns
+    are ignored. Where ``row_col`` of ``documents`` numbers its rows, the result has it too; else
+    the rows are numbered here.
     """
-    rows = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    signed = stored(rows.mapInArrow(_signatures, "doc_id bigint, copy_1 bigint, copy_2 bigint, "
-                                                 "shingles bigint, bands array<bigint>"), "signatures")
-    copies = stored(signed.where("doc_id is not null").groupBy("copy_1", "copy_2").agg(
+    rows = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"),
+                            *([F.col(row_col).alias("doc_id")] if row_col else []))
+    if not row_col:
+        rows = with_row_key(rows, "doc_id")
+    signed = stored(rows.select("doc_id", "text", "id").mapInArrow(
+        _signatures, "doc_id bigint, id bigint, copy_1 bigint, copy_2 bigint, shingles bigint, "
+                     "bands array<bigint>"), "signatures")
+    copies = stored(signed.groupBy("copy_1", "copy_2").agg(
         F.min("doc_id").alias("first"), F.max("shingles").alias("shingles"),
         F.min("bands").alias("bands")), "distinct-texts")
     bands = copies.select(F.explode("bands").alias("band"), "first")
@@ -202,11 +208,14 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     clusters = connected_components(bands.join(shared, "band").select(F.col("first").alias("a"), "b"))
     links = connected_components(_verified(rows, copies, clusters, threshold))
     classes = (copies.join(links.withColumnRenamed("node", "first"), "first", "left")
-               .select("copy_1", "copy_2", F.coalesce("component", "first").alias("class_id")))
-    return (signed.select("doc_id", "copy_1", "copy_2").join(classes, ["copy_1", "copy_2"], "left")
-            .select(F.col("doc_id").alias(id_col),
-                    F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"),
-                    F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True)).alias("kept")))
+               .select("copy_1", "copy_2", F.coalesce("component", "first").alias("class")))
+    classed = stored(signed.select("doc_id", "id", "copy_1", "copy_2").join(classes, ["copy_1", "copy_2"])
+                     .select("doc_id", "id", "class"), "text-classes")
+    first = classed.groupBy("class").agg(F.min(F.struct(F.col("id").isNull(), "id", "doc_id")).alias("first"))
+    return classed.join(first, "class").select(
+        F.col("id").alias(id_col), F.col("first.id").alias("class_id"),
+        (F.col("doc_id") == F.col("first.doc_id")).alias("kept"),
+        *([F.col("doc_id").alias(row_col)] if row_col else []))
 
 
 def _verified(rows: DataFrame, copies: DataFrame, clusters: DataFrame, threshold: float) -> DataFrame:

@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rental_close.llm.text import doc_slices, mix, text_bytes, word_hashes
+from rental_close.llm.storage import chosen_by_hash
+from rental_close.llm.text import SLICE_BYTES, doc_slices, mix, text_bytes, word_hashes
 
-#: Documents that the scorer is fitted on, chosen by a hash of their text.
+#: Distinct texts that the scorer is fitted on, about so many, chosen by their hash.
 SAMPLE_DOCS = 8_000
 FEATURES = 1 << 10
 
@@ -151,7 +152,8 @@ def score_quality(documents: DataFrame, text_col: str = "text", min_score: float
     Returns all columns of ``documents`` with ``quality`` (0 to 1) and ``kept`` (whether it
     reaches ``min_score``), which replace columns of those names. A NULL or empty text, or one
     without words, scores 0. Repeated rows are scored alike. The votes of all documents are
-    counted; the scorer is fitted on about ``SAMPLE_DOCS`` of them.
+    counted; the scorer is fitted on about ``SAMPLE_DOCS`` distinct texts, each taken once
+    however many copies it has.
     """
     spark = documents.sparkSession
     texts = documents.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -162,9 +164,11 @@ def score_quality(documents: DataFrame, text_col: str = "text", min_score: float
     posterior = np.full(3 ** len(HEURISTICS), 0.5)
     if total:
         posterior[patterns] = pattern_posteriors(patterns, np.array([row["n"] for row in counted], float))
-    part = 1_000_000 * SAMPLE_DOCS // max(total, 1)
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part).mapInArrow(
-        _features, "pattern int, features binary").toArrow()
+    key = F.xxhash64("text")
+    distinct = texts.agg(F.approx_count_distinct(key)).first()[0]
+    sample = (texts.where(chosen_by_hash(key, SAMPLE_DOCS, distinct)).groupBy(key)
+              .agg(F.any_value("text").alias("text")).select("text")
+              .mapInArrow(_features, "pattern int, features binary").toArrow())
     rows = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32).reshape(-1, FEATURES)
     weights = spark.sparkContext.broadcast(
         fit_scorer(rows, posterior[sample["pattern"].to_numpy().astype(np.int64)]))
@@ -189,7 +193,7 @@ def score_quality(documents: DataFrame, text_col: str = "text", min_score: float
 
 def _measured(column: pa.Array) -> Iterator[tuple]:
     data, offsets = text_bytes(column)
-    for a, b in doc_slices(offsets):
+    for a, b in doc_slices(offsets, SLICE_BYTES):
         own = offsets[a:b + 1] - offsets[a]
         classes, n, measured = measures(data[offsets[a]:offsets[b]], own)
         yield classes, own, n, measured

@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rental_close.llm.components import connected_components
-from rental_close.llm.storage import stored
+from rental_close.llm.storage import chosen_by_hash, stored
 
 #: Numbers in the sample that the codebooks are fitted on, over all its vectors.
 SAMPLE_NUMBERS = 1_000_000
 #: Vectors per cell that the grid is made for, and the most codewords per half.
-CELL_VECTORS, MAX_CODEWORDS = 50, 512
+CELL_VECTORS, MAX_CODEWORDS = 50, 1024
 #: Share of partners at the threshold whose cell is visited; closer ones are found more often.
 TARGET_RECALL = 0.999
 #: Vectors of one side that are compared in one task.
@@ -78,6 +78,15 @@ class MultiIndex:
     def distances(self, rows: np.ndarray) -> list[np.ndarray]:
         return [square_distances(part, book) for part, book in zip(self._halves(rows), self.books, strict=True)]
 
+    def reaches(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether each of ``rows`` (down) visits the own cell of each of ``others`` (across)."""
+        first, second = self.distances(rows)
+        cells = [d.argmin(1) for d in self.distances(others)]
+        return first[:, cells[0]] + second[:, cells[1]] <= self._limit(first, second)[:, None]
+
+    def _limit(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return first.min(1) + second.min(1) + self.slack + 1e-12
+
     def visits(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Row numbers, first and second codewords of the visited cells.
 
@@ -87,7 +96,7 @@ class MultiIndex:
         first, second = self.distances(rows)
         orders = np.argsort(first, 1), np.argsort(second, 1)
         first, second = np.take_along_axis(first, orders[0], 1), np.take_along_axis(second, orders[1], 1)
-        limit = first[:, 0] + second[:, 0] + self.slack + 1e-12
+        limit = self._limit(first, second)
         for step in range(first.shape[1]):
             within = second <= (limit - first[:, step])[:, None]
             row, other = np.nonzero(within)
@@ -138,7 +147,7 @@ def _groups(linked: np.ndarray, visitors: np.ndarray, residents: np.ndarray) ->
         low = new
 
 
-def _compare(threshold: float, size: int):
+def _compare(index, threshold: float, size: int):
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         rows = unit_rows(table["vector"].chunk(0), size)
@@ -154,17 +163,19 @@ def _compare(threshold: float, size: int):
                 part = coming[start:start + 1024]
                 linked = rows[part] @ rows[here].T >= threshold
                 linked &= ids[part][:, None] != ids[here]
-                some = linked.any(1)
+                some, seen = linked.any(1), linked.any(0)
                 if some.any():
-                    linked, part = linked[some], part[some]
-                    found[part] += linked @ copies[here]
-                    pairs.append(_groups(linked, ids[part], ids[here]))
+                    part, near, linked = part[some], here[seen], linked[some][:, seen]
+                    found[part] += linked @ copies[near]
+                    # A resident that visits the visitor's cell counts this link there.
+                    unseen = linked & ~index.value.reaches(rows[near], rows[part]).T
+                    found[near] += copies[part] @ unseen
+                    pairs.append(_groups(linked, ids[part], ids[near]))
         a, b = np.concatenate([np.zeros((0, 2), np.int64), *pairs]).T
-        # One table carries both results: numbers of links, and pairs that connect vectors.
+        # One table carries both results: numbers of links, and pairs (with 0 links) that connect vectors.
         some = found > 0
-        none = np.full(some.sum(), -1)
         return pa.table({"a": np.concatenate((ids[some], a[a != b])),
-                         "b": np.concatenate((none, b[a != b])),
+                         "b": np.concatenate((ids[some], b[a != b])),
                          "links": np.concatenate((found[some], np.zeros((a != b).sum(), np.int64)))})
 
     return compare
@@ -176,30 +187,45 @@ def near_duplicate_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector
 
     Returns per row of ``embeddings``: its id, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id reachable over links) and ``kept`` (whether that is its
-    own). Ids are distinct integers of 0 or more. Vectors that are NULL, empty or zero, that hold NULL or
-    non-finite numbers, or whose size is not the table's most common one, link with nothing.
-    Equal vectors are compared once and always linked. Other columns are ignored.
+    own). Ids are distinct integers. Vectors that are NULL, empty or zero, or that hold NULL or
+    non-finite numbers, link with nothing. Vectors of different sizes don't link; each size, of
+    which a table has one per model that made its vectors, has an index of its own. Equal
+    vectors are compared once and always linked. Other columns are ignored.
     """
-    spark = embeddings.sparkSession
     rows = embeddings.select(F.col(id_col).cast("bigint").alias("vec_id"), F.col(vector_col).alias("vector"))
     usable = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(
         "vector", lambda x: x != 0)
     rows = rows.withColumns({
         "size": F.when(usable, F.size("vector")), "key_1": F.xxhash64("vector"),
         "key_2": F.xxhash64(F.lit(1), "vector")})
-    sizes = rows.where("size > 0").groupBy("size").count().orderBy(F.desc("count"), "size").first()
-    size = sizes["size"] if sizes else 0
-    distinct = stored(rows.where(F.col("size") == size).groupBy("key_1", "key_2").agg(
+    distinct = stored(rows.where("size > 0").groupBy("size", "key_1", "key_2").agg(
         F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")),
         "distinct-vectors")
-    count = distinct.count()
-    part = 1_000_000 * (SAMPLE_NUMBERS // max(size, 1)) // max(count, 1)
-    sample = distinct.where(F.pmod("key_1", F.lit(1_000_000)) < part).select("vector").toArrow()
+    found = rows.drop("vector")
+    known = None
+    for row in distinct.groupBy("size").count().orderBy("size").collect():
+        own = _links_of_size(distinct.where(F.col("size") == row["size"]), row["size"], row["count"], threshold)
+        known = own if known is None else known.unionByName(own)
+    if known is None:
+        found = found.withColumns({"group": F.lit(None).cast("bigint"), "n_links": F.lit(0)})
+    else:
+        found = found.join(known, ["size", "key_1", "key_2"], "left")
+    component = F.coalesce("group", "vec_id")
+    return found.select(
+        F.col("vec_id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
+        component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
+
+
+def _links_of_size(distinct: DataFrame, size: int, count: int, threshold: float) -> DataFrame:
+    """Per distinct vector of one size its keys, the smallest id of its group and its links."""
+    spark = distinct.sparkSession
+    wanted = max(SAMPLE_NUMBERS // size, 1)
+    sample = distinct.where(chosen_by_hash(F.col("key_1"), wanted, count)).select("vector").toArrow()
     sample = np.concatenate([np.zeros((0, size)), *[
         unit_rows(chunk, size) for chunk in sample["vector"].chunks if len(chunk)]])
     codewords = int(min(max(math.sqrt(count / CELL_VECTORS), 1), MAX_CODEWORDS, max(len(sample) / 20, 1)))
     if not len(sample):
-        sample = np.eye(1, max(size, 1))
+        sample = np.eye(1, size)
     index = spark.sparkContext.broadcast(MultiIndex(sample, codewords, threshold))
 
     kind = distinct.schema["vector"].dataType.simpleString()
@@ -220,16 +246,10 @@ def near_duplicate_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector
         F.when(F.col("visits"), F.col("other")).otherwise(F.col("own")).alias("block"),
         F.when(F.col("visits"), F.col("own")).otherwise(F.col("other")).alias("visitor_block"))
         .groupBy("cell", "block", "visitor_block")
-        .applyInArrow(_compare(threshold, size), "a bigint, b bigint, links bigint"), "vector-links")
-    links = compared.where("b < 0").groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
-    groups = connected_components(compared.where("b >= 0").select("a", "b"))
-    known = (distinct.drop("vector").join(links, "first", "left")
-             .join(groups.withColumnRenamed("node", "first"), "first", "left")
-             .select("key_1", "key_2", F.coalesce("component", "first").alias("group"),
-                     (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    found = rows.withColumn("fits", F.coalesce(F.col("size") == size, F.lit(False))).drop("vector", "size")
-    known = known.withColumn("fits", F.lit(True))
-    component = F.coalesce("group", "vec_id")
-    return found.join(known, ["key_1", "key_2", "fits"], "left").select(
-        F.col("vec_id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-        component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
+        .applyInArrow(_compare(index, threshold, size), "a bigint, b bigint, links bigint"), "vector-links")
+    links = compared.where("links > 0").groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
+    groups = connected_components(compared.where("links = 0").select("a", "b"))
+    return (distinct.drop("vector").join(links, "first", "left")
+            .join(groups.withColumnRenamed("node", "first"), "first", "left")
+            .select("size", "key_1", "key_2", F.coalesce("component", "first").alias("group"),
+                    (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rental_close.llm import quality, toxicity
+from rental_close.llm.storage import chosen_by_hash
 from tests_llm_data import invented_words
 
 
@@ -22,6 +23,16 @@ def test_quality_agrees_with_labels_it_has_not_seen(corpus):
     assert rate[1] >= 0.99 and rate[0] <= 0.05
 
 
+def test_samples_neither_vanish_nor_fill_with_copies(spark):
+    """A count of 10 billion rows still leaves the wanted share; one copied text enters once."""
+    keys = spark.range(1_000_000).select(F.xxhash64("id").alias("key"))
+    for count, expected in ((10**6 // 2, 16_000), (10**10, 1)):
+        got = keys.where(chosen_by_hash(F.col("key"), 8_000, count)).count()
+        assert abs(got - expected) <= 5 * expected**0.5
+    copied = spark.createDataFrame([(k, "one text that every row has, word for word") for k in range(3000)], "doc_id long, text string")
+    assert quality.score_quality(copied).select("quality").distinct().count() == 1
+
+
 def test_toxic_documents_are_found_with_half_of_the_labels(corpus):
     documents, labels = corpus
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0

@@ -68,6 +68,14 @@ def test_items_with_all_allowed_edits_are_found(spark):
     assert {r["doc_id"]: r["count"] for r in found.collect()} == dict.fromkeys(range(len(items)), 2)
 
 
+def test_short_items_are_found_as_they_are(spark):
+    table = spark.createDataFrame([(1, "What is the boiling point of lead?"), (2, "The boiling points, of lead")],
+                                  "doc_id long, text string")
+    items = spark.createDataFrame([(1, "boiling point of lead"), (2, "Lead!"), (3, "point lead")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_leaks(table, items).collect()}
+    assert found == {(1, 1), (1, 2), (2, 2)}
+
+
 def test_odd_and_no_documents(spark, odd_documents, no_documents):
     benchmark = spark.createDataFrame([(1, "word " * 20), (2, None)], "item_id int, text string")
     out = decontamination.benchmark_leaks(odd_documents, benchmark).collect()

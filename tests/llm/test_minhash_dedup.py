@@ -66,6 +66,17 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
         assert all(r["kept"] == (r["doc_id"] == r["class_id"]) for r in out)
 
 
+def test_one_row_stays_where_ids_are_missing_or_repeat(spark):
+    """Made-up rows: copies and near copies of three texts."""
+    chance, words = random.Random(4), invented_words(500)
+    texts = [" ".join(chance.choices(words, k=200)) for _ in range(3)]
+    rows = [(7, texts[0]), (7, texts[0]), (None, texts[0] + " more"), (None, texts[1]), (None, texts[1] + " more"),
+            (3, texts[2]), (3, texts[1] + " other words")]
+    out = minhash_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted(map(tuple, out), key=str) == sorted(
+        [(7, 7, True), (7, 7, False), (None, 7, False), (None, 3, False), (None, 3, False), (3, 3, True), (3, 3, True)], key=str)
+
+
 def test_odd_and_no_documents(odd_documents, no_documents):
     out = sorted(map(tuple, minhash_dedup.near_duplicates(odd_documents).collect()))
     assert len(out) == odd_documents.count()

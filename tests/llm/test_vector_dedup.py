@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 
 from rental_close.llm import vector_dedup
@@ -36,6 +38,26 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, monkeypatch):
         pairs = sum(n for n, _, _ in wanted.values())
         assert 0.99 * pairs <= sum(n for n, _, _ in out.values()) <= pairs
         assert np.mean([out[i][1:] == wanted[i][1:] for i in out]) >= 0.99
+        grouped = Counter(component for _, component, _ in out.values())
+        assert all((n > 0) == (grouped[component] > 1) for n, component, _ in out.values())
+
+
+def test_links_at_the_threshold_count_for_both_vectors(spark):
+    """Pairs made just above the threshold, in two sizes; a link that is found counts twice."""
+    chance, rows = np.random.default_rng(6), []
+    for size in (16, 24):
+        one = chance.standard_normal((2000, size))
+        one /= np.linalg.norm(one, axis=1)[:, None]
+        aside = chance.standard_normal(one.shape)
+        aside -= (aside * one).sum(1)[:, None] * one
+        aside /= np.linalg.norm(aside, axis=1)[:, None]
+        other = 0.951 * one + (1 - 0.951**2) ** 0.5 * aside
+        for a, b in zip(one, other, strict=True):
+            rows += [(len(rows) - 5, a.tolist()), (len(rows) - 4, b.tolist())]
+    out = {r["vec_id"]: r for r in vector_dedup.near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    both = [(out[k]["n_links"] > 0, out[k + 1]["n_links"] > 0) for k in range(-5, len(rows) - 5, 2)]
+    assert all(a == b for a, b in both) and np.mean(both) >= 0.99
 
 
 def test_odd_vectors_link_with_nothing(spark):
