@@ -2,6 +2,7 @@
 
 Every stage works on all that the one before kept. ``run`` writes each stage's rows to the
 shared folder before the next one reads them, so a lost executor costs no finished stage.
+Where a stage has to tell rows apart it numbers them itself: ids may be missing or repeat.
 """
 
 from __future__ import annotations
@@ -10,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rental_close.llm import byte_bpe, decontamination, jobs, line_dedup, minhash_dedup, quality
-from rental_close.llm.storage import stored
+from rental_close.llm.storage import stored, with_row_key
+
+#: The column that numbers a stage's rows; no table of documents has it.
+ROW = "row of the stage"
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,20 +27,22 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     So of a text with ten copies one stays whole. ``n_chars`` follows the new text.
     """
-    kept = line_dedup.drop_repeated_lines(docs, keep_first=True).select(docs.columns)
+    kept = line_dedup.drop_repeated_lines(with_row_key(docs, ROW), ROW, keep_first=True).select(docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every class of near-duplicates."""
-    classes = minhash_dedup.near_duplicates(docs)
-    return docs.join(classes.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_key(docs, ROW)
+    classes = minhash_dedup.near_duplicates(rows, row_col=ROW)
+    return rows.join(classes.where("not kept").select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = decontamination.benchmark_leaks(docs, jobs.table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_key(docs, ROW)
+    leaks = decontamination.benchmark_leaks(rows, jobs.table(spark, sf_dir, "benchmark"), ROW)
+    return rows.join(leaks.select(ROW).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
