@@ -28,6 +28,8 @@ from rental_close.llm.text import mix
 SHARD_LINES = 250_000
 #: Shards that one pass over the documents carries: at most about 30 MB each million lines.
 PASS_SHARDS = 16
+#: Texts that are split into lines at once.
+GROUP_TEXTS = 512
 
 _U = np.uint64
 _WHITE = b" \t\n\x0b\x0c\r"
@@ -38,6 +40,13 @@ def line_keys(text: str | None) -> list[bytes]:
     return [line.strip(_WHITE).lower() for line in (text or "").encode("utf-8", "replace").split(b"\n")]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of ``GROUP_TEXTS`` rows, whose lines fit in memory as objects."""
+    for batch in batches:
+        for start in range(0, len(batch), GROUP_TEXTS):
+            yield batch.slice(start, GROUP_TEXTS)
+
+
 def _hashes(keys: list[bytes]) -> np.ndarray:
     """Two independent 64-bit hashes per key, as an array of two columns."""
     digests = b"".join(map(xxhash.xxh3_128_digest, keys))
@@ -97,7 +106,7 @@ def count_lines(documents: DataFrame, min_docs: int, min_chars: int) -> DataFram
     its own lines first, so a line that every document has costs a row per batch.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             keys, ids = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 own = {k for k in line_keys(text.as_py()) if _long_enough(k, min_chars)}
@@ -174,7 +183,7 @@ def _probe(documents: DataFrame, arrays, shards: int, id_col: str, text_col: str
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = {shard: pickle.loads(held) for shard, held in arrays.value.items()}
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(text_at).to_pylist()
             keys = [line_keys(text) for text in texts]
             ends = np.cumsum([len(own) for own in keys])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rental_close.llm.components import connected_components
 from rental_close.llm.storage import stored, with_row_key
-from rental_close.llm.text import doc_slices, mix, shingle_hashes, text_bytes, word_hashes
+from rental_close.llm.text import SLICE_BYTES, doc_slices, mix, shingle_hashes, text_bytes, word_hashes
 
 #: Bands and components per band: a pair of similarity 0.8 shares one with probability 0.9996.
 BANDS, BAND_SIZE = 20, 5
@@ -94,7 +94,7 @@ def _scatter(signature: np.ndarray, size: int, seed: np.ndarray, text: np.ndarra
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
-        for a, b in doc_slices(offsets):
+        for a, b in doc_slices(offsets, SLICE_BYTES):
             part = offsets[a:b + 1] - offsets[a]
             own = data[offsets[a]:offsets[b]]
             keys, runs = shingle_runs(own, part)
