@@ -109,7 +109,7 @@ class Codec:
     """Encodes texts to token ids, pre-token by pre-token, and decodes ids to bytes."""
 
     def __init__(self, tokens: list[bytes]):
-        self.tokens = tokens
+        self.tokens, self.cache_entries = tokens, CACHE_ENTRIES
         self._model = sentencepiece.SentencePieceProcessor(
             model_proto=sentencepiece_model(tokens))
         self._characters = dict(enumerate(byte_characters()))
@@ -126,7 +126,7 @@ class Codec:
     def encode_split(self, parts: list[list[str]]) -> list[list[bytes]]:
         """As ``encode``, for texts that are split. A pre-token is encoded once, then looked up."""
         known = self._known
-        if len(known) > CACHE_ENTRIES:
+        if len(known) > self.cache_entries:
             known.clear()
         found = [list(map(known.get, part)) for part in parts]
         new = list({piece for part, ids in zip(parts, found, strict=True) if None in ids
@@ -158,7 +158,8 @@ def packed_ranks(path: str) -> bytes:
 
 
 def encode_documents(documents: DataFrame, rank_file: str, id_col: str = "doc_id",
-                     text_col: str = "text", keep_ids: bool = True) -> DataFrame:
+                     text_col: str = "text", keep_ids: bool = True,
+                     cache_entries: int = CACHE_ENTRIES) -> DataFrame:
     """Encode every whole text and decode it again.
 
     Returns per row of ``documents``: the id column, ``token_ids`` (array of int; left out
@@ -166,7 +167,8 @@ def encode_documents(documents: DataFrame, rank_file: str, id_col: str = "doc_id
     32-bit integers) and ``decoded_sha256`` (of the decoded bytes). A NULL text counts as an
     empty one, which has no tokens. Repeated rows each get their own result row; other
     columns are ignored. The rank file is read on the driver and broadcast: its size is
-    that of the vocabulary, whatever the corpus.
+    that of the vocabulary, whatever the corpus. Each worker keeps up to ``cache_entries``
+    pre-tokens with their ids from task to task: fewer take less memory and more time.
     """
     spark = documents.sparkSession
     ranks = spark.sparkContext.broadcast(packed_ranks(rank_file))
@@ -177,6 +179,7 @@ def encode_documents(documents: DataFrame, rank_file: str, id_col: str = "doc_id
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = codec(ranks.value)
+        coder.cache_entries = cache_entries
         for batch in batches:
             ids, counts, digests, decoded = [], [], [], []
             for start in range(0, len(batch), GROUP_TEXTS):
