@@ -47,7 +47,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with digests of the ids and of the text decoded from them."""
-    return byte_bpe.encode_documents(docs, jobs.rank_file())
+    # The workers that run the other stages as well have less memory to spare for known words.
+    return byte_bpe.encode_documents(docs, jobs.rank_file(), cache_entries=150_000)
 
 
 STAGES = [
