@@ -99,7 +99,9 @@ def test_stream_month_kpis_equal_batch_kpis(spark, root, streamed_root):
     assert _rows(got) == _rows(report.monthly_kpis(spark, root))
     # A stop before the last batch was committed: it runs again and changes nothing.
     commits = os.path.join(out, "k/checkpoint/commits")
-    os.remove(os.path.join(commits, max((n for n in os.listdir(commits) if n.isdigit()), key=int)))
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in {last, f".{last}.crc"} & set(os.listdir(commits)):
+        os.remove(os.path.join(commits, name))
     again = kpis.stream_month_kpis(spark, data, output=out + "/k", max_files_per_trigger=1)
     assert _rows(again) == _rows(got)
 
