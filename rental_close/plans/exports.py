@@ -11,15 +11,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rental_close.functions.months import label, month_label
+from rental_close.functions.months import label, month_from_label, month_label
 from rental_close.plans.close import close_of
+from rental_close.schemas import FEEDBACK_EXPORT_COLUMNS, SNAPSHOT_COLUMNS
 from rental_close.session import configure, output_root
-from rental_close.sources.export_csv import (DATASETS, PERIOD_PATTERN, bad_export_lines_of,
-                                             consolidated_lines_of, feedback_lines_of,
-                                             read_consolidated_lines, read_feedback_lines)
+from rental_close.sources.export_csv import (DATASETS, PERIOD_PATTERN, bad_export_lines_of, bad_lines,
+                                             consolidated_lines_of, export_line_fields,
+                                             typed_feedback_lines, typed_snapshot_lines)
 from rental_close.sources.tables import Inputs, write_table
 
 
@@ -28,28 +29,37 @@ def _inputs(spark: SparkSession, root: str) -> Inputs:
     return Inputs(spark, root)
 
 
-def _quarantine(spark: SparkSession, lines: DataFrame, job: str, root: str,
-                output: str | None) -> None:
-    path = os.path.join(output or output_root(spark, job, root), "bad_lines")
-    write_table(bad_export_lines_of(lines), path, partition_by=())
+def _split_lines(spark: SparkSession, root: str, dataset: str, output: str) -> DataFrame:
+    """The lines of ``dataset`` split into fields, stored under ``output``, bad ones set aside.
+
+    Each line is split once: the stored fields serve the quarantine table and the typed rows.
+    """
+    lines = export_line_fields(_inputs(spark, root).export_lines)
+    columns = ["line_id", "file_path", "line_no", "period", "dataset", "fields", "reason"]
+    path = os.path.join(output, "split_lines")
+    write_table(lines.where((F.col("dataset") == dataset) | F.col("reason").isNotNull()).select(columns),
+                path, partition_by=())
+    stored = spark.read.schema(lines.select(columns).schema).parquet(path)
+    write_table(bad_lines(stored), os.path.join(output, "bad_lines"), partition_by=())
+    return stored
 
 
 def read_consolidated_csv(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Typed 17-column rows of the good snapshot export lines.
+    """Typed 17-column rows of the good snapshot export lines, keyed by file and line.
 
     Bad lines go to a quarantine table beside the job's output, with the first
     failing check as their reason.
     """
-    lines = _inputs(spark, root).export_lines
-    _quarantine(spark, lines, "read_consolidated_csv", root, output)
-    return read_consolidated_lines(lines)
+    lines = _split_lines(spark, root, "consolidated",
+                         output or output_root(spark, "read_consolidated_csv", root))
+    return typed_snapshot_lines(lines).select("file_path", "line_no", *SNAPSHOT_COLUMNS)
 
 
 def read_feedbacks_csv(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Typed rows of the good feedback export lines; complaints as JSON text."""
-    lines = _inputs(spark, root).export_lines
-    _quarantine(spark, lines, "read_feedbacks_csv", root, output)
-    return read_feedback_lines(lines)
+    lines = _split_lines(spark, root, "feedbacks",
+                         output or output_root(spark, "read_feedbacks_csv", root))
+    return typed_feedback_lines(lines).select("file_path", "line_no", *FEEDBACK_EXPORT_COLUMNS)
 
 
 def bad_export_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -83,19 +93,22 @@ def select_snapshot(spark: SparkSession, root: str, month: str | dt.date = "2026
 
 def batch_violations_of(export_lines: DataFrame, properties: DataFrame) -> DataFrame:
     """Repeated keys per dataset and period, and feedback for unknown properties."""
-    cons = consolidated_lines_of(export_lines).select(
-        F.lit("consolidated").alias("dataset"), "period", "property_id", "month")
-    fb = feedback_lines_of(export_lines).select(
-        F.lit("feedbacks").alias("dataset"), "period", "property_id", "month")
-    per_key = (cons.unionByName(fb).groupBy("dataset", "period", "property_id", "month")
+    month = F.lit(None)
+    for dataset, columns in DATASETS.items():
+        month = F.when(F.col("dataset") == dataset, F.get("fields", F.lit(columns.index("month")))).otherwise(month)
+    per_key = (export_line_fields(export_lines).where(F.col("reason").isNull())
+               .select("dataset", "period", F.get("fields", F.lit(0)).alias("property_id"),
+                       month_from_label(month).alias("month"))
+               .groupBy("dataset", "period", "property_id", "month")
                .agg(F.count(F.lit(1)).alias("rows")))
     duplicates = (per_key.where(F.col("rows") > 1)
                   .withColumn("violation", F.lit("duplicate_key")))
-    known = properties.select("property_id")
-    on_snapshot = cons.select("period", "property_id").distinct()
-    unknown = (per_key.where(F.col("dataset") == "feedbacks")
-               .join(known, "property_id", "left_anti")
-               .join(on_snapshot, ["period", "property_id"], "left_anti")
+    # Both kinds of violation read the same counts, so the lines are read and split once.
+    on_snapshot = F.max((F.col("dataset") == "consolidated") & F.col("period").isNotNull()).over(
+        Window.partitionBy("period", "property_id"))
+    unknown = (per_key.withColumn("on_snapshot", on_snapshot)
+               .where((F.col("dataset") == "feedbacks") & ~F.col("on_snapshot")).drop("on_snapshot")
+               .join(properties.select("property_id"), "property_id", "left_anti")
                .withColumn("violation", F.lit("unknown_property")))
     return (duplicates.unionByName(unknown)
             .select("dataset", "period", "property_id", month_label("month").alias("month"),

@@ -152,7 +152,9 @@ def export_line_fields(export_lines: DataFrame) -> DataFrame:
              .where(F.trim(F.col("text")) != "")
              .withColumn("period", F.nullif(F.regexp_extract("file_path", PERIOD_PATTERN, 1),
                                             F.lit("")))
-             .withColumn("fields", split_csv_line(F.col("text"))))
+             # As a table of one row, the fields are worked out once however many columns and
+             # filters read them; as a plain column Spark would split the line again in each filter.
+             .select("*", F.inline(F.array(F.struct(split_csv_line(F.col("text")).alias("fields"))))))
     reason = F.lit(None).cast("string")
     checks = []
     for name, columns in DATASETS.items():
@@ -176,19 +178,24 @@ def export_line_fields(export_lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", reason)
 
 
+def bad_lines(split_lines: DataFrame) -> DataFrame:
+    """The lines of ``export_line_fields`` that fail a check, with the first one as their reason."""
+    return (split_lines.where(F.col("reason").isNotNull())
+            .select("line_id", "file_path", "line_no", "reason"))
+
+
 def bad_export_lines_of(export_lines: DataFrame) -> DataFrame:
     """Quarantine: one row per unparsable data line with the first failing check."""
-    return (export_line_fields(export_lines).where(F.col("reason").isNotNull())
-            .select("line_id", "file_path", "line_no", "reason"))
+    return bad_lines(export_line_fields(export_lines))
 
 
 def _num(field: Column, dtype) -> Column:
     return field.try_cast("decimal(38,10)").try_cast(dtype)
 
 
-def consolidated_lines_of(export_lines: DataFrame) -> DataFrame:
-    """Good snapshot export lines as typed rows, with ``period`` and ``line_id``."""
-    good = export_line_fields(export_lines).where(
+def typed_snapshot_lines(split_lines: DataFrame) -> DataFrame:
+    """The good snapshot lines of ``export_line_fields`` as typed rows."""
+    good = split_lines.where(
         (F.col("dataset") == "consolidated") & F.col("reason").isNull())
     f = {c: F.get(F.col("fields"), i) for i, c in enumerate(schemas.SNAPSHOT_COLUMNS)}
     typed = []
@@ -203,9 +210,15 @@ def consolidated_lines_of(export_lines: DataFrame) -> DataFrame:
     return good.select("line_id", "file_path", "line_no", "period", *typed)
 
 
-def feedback_lines_of(export_lines: DataFrame) -> DataFrame:
-    """Good feedback export lines as typed rows; complaints as JSON text (``{}`` if unreadable)."""
-    good = export_line_fields(export_lines).where(
+def consolidated_lines_of(export_lines: DataFrame) -> DataFrame:
+    """Good snapshot export lines as typed rows, with ``period`` and ``line_id``."""
+    return typed_snapshot_lines(export_line_fields(export_lines))
+
+
+def typed_feedback_lines(split_lines: DataFrame) -> DataFrame:
+    """The good feedback lines of ``export_line_fields`` as typed rows; complaints as JSON text
+    (``{}`` if unreadable)."""
+    good = split_lines.where(
         (F.col("dataset") == "feedbacks") & F.col("reason").isNull())
     fields = [F.get(F.col("fields"), i) for i in range(4)]
     return good.select(
@@ -217,14 +230,6 @@ def feedback_lines_of(export_lines: DataFrame) -> DataFrame:
     )
 
 
-def read_consolidated_lines(export_lines: DataFrame) -> DataFrame:
-    """The typed 17-column rows of good snapshot lines, keyed by file and line."""
-    rows = consolidated_lines_of(export_lines)
-    return rows.select("file_path", "line_no", *[c for c in rows.columns
-                                                  if c in schemas.SNAPSHOT_COLUMNS])
-
-
-def read_feedback_lines(export_lines: DataFrame) -> DataFrame:
-    """The typed rows of good feedback lines, keyed by file and line."""
-    return feedback_lines_of(export_lines).select(
-        "file_path", "line_no", "property_id", "month", "avg_rating", "complaint_categories")
+def feedback_lines_of(export_lines: DataFrame) -> DataFrame:
+    """Good feedback export lines as typed rows, with ``period`` and ``line_id``."""
+    return typed_feedback_lines(export_line_fields(export_lines))

@@ -10,8 +10,9 @@ import duckdb
 import pytest
 from export_expected import parse_complaints
 
+from rental_close.plans.exports import read_consolidated_csv, read_feedbacks_csv
 from rental_close.sources.export_csv import (NUMERIC_FIELDS, bad_export_lines_of,
-                                             read_consolidated_lines, read_feedback_lines,
+                                             consolidated_lines_of, feedback_lines_of,
                                              split_csv_line)
 from rental_close.sources.tables import read_input
 from rental_close.schemas import SNAPSHOT_COLUMNS
@@ -54,14 +55,18 @@ def brute_force(root):
 
 
 @pytest.mark.parametrize("which", ["odd", "sf0.1"])
-def test_quarantine_and_typed_rows_match_csv_module(spark, which):
+def test_quarantine_and_typed_rows_match_csv_module(spark, tmp_path, which):
     root = os.path.join(os.environ["TEST_DATA_DIR"], which)
     bad, good = brute_force(root)
     lines = read_input(spark, root, "export_lines")
     got_bad = {r.line_id: r.reason for r in bad_export_lines_of(lines).collect()}
     assert got_bad == bad
-    got = {(r.file_path, r.line_no): r for r in read_consolidated_lines(lines).collect()}
-    got.update({(r.file_path, r.line_no): r for r in read_feedback_lines(lines).collect()})
+    got = {}
+    for job in (read_consolidated_csv, read_feedbacks_csv):
+        output = str(tmp_path / job.__name__)
+        got.update({(r.file_path, r.line_no): r for r in job(spark, root, output).collect()})
+        aside = spark.read.parquet(f"{output}/bad_lines").collect()
+        assert {r.line_id: r.reason for r in aside} == bad
     assert set(got) == set(good)
     for key, rec in good.items():
         row = got[key]
@@ -85,3 +90,15 @@ def test_split_handles_quotes_commas_and_empty_fields(spark):
     df = spark.createDataFrame([(",a,",), ('"x, y","say ""hi""",3',), ("",), ('"",z',)], "line string")
     got = [r.f for r in df.select(split_csv_line(df.line).alias("f")).collect()]
     assert got == [[None, "a", None], ["x, y", 'say "hi"', "3"], [None], [None, "z"]]
+
+
+def times_split(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(")
+
+
+def test_each_line_is_split_once(spark, odd_root, tmp_path):
+    lines = read_input(spark, odd_root, "export_lines")
+    for rows in (consolidated_lines_of(lines), feedback_lines_of(lines), bad_export_lines_of(lines)):
+        assert times_split(rows) == 1
+    for job in (read_consolidated_csv, read_feedbacks_csv):
+        assert times_split(job(spark, odd_root, str(tmp_path / job.__name__))) == 0
