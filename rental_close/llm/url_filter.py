@@ -15,7 +15,8 @@ from rental_close.llm.storage import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Levels of the tree; what lies deeper belongs to the template of its first levels.
+#: Levels of the tree, or as many as the deepest rule has. Pages that share these segments are
+#: labelled alike, so what lies deeper belongs to the template of its first levels.
 LEVELS = 3
 #: A segment with a smaller share of its parent's pages varies from page to page.
 MIN_BRANCH = 0.02
@@ -55,7 +56,12 @@ def matching_rule(rules: list[tuple[str, str, str]]) -> tuple[Column, Column]:
     return rule, verdict
 
 
-def path_templates(shapes: DataFrame) -> DataFrame:
+def tree_levels(rules: list[tuple[str, str, str]]) -> int:
+    """How many levels of segments tell apart all pages that the rules label differently."""
+    return max([LEVELS, *(len([s for s in path.split("/") if s]) for _, _, path in rules)])
+
+
+def path_templates(shapes: DataFrame, levels: int = LEVELS) -> DataFrame:
     """The template of each path shape, with the labelled and blocked pages of the template.
 
     ``shapes`` has a row per ``host`` and ``shape`` (array of segments) with its number of
@@ -63,7 +69,7 @@ def path_templates(shapes: DataFrame) -> DataFrame:
     """
     counts = ("pages", "labelled", "blocked")
     tree = shapes.withColumn("template", F.lit(""))
-    for level in range(LEVELS):
+    for level in range(levels):
         tree = tree.withColumn("segment", F.coalesce(F.get("shape", F.lit(level)), F.lit("")))
         branches = tree.groupBy("host", "template", "segment").agg(*[F.sum(c).alias(c) for c in counts])
         parents = branches.groupBy("host", "template").agg(
@@ -97,18 +103,19 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str
     no ``://`` have an empty host and path, which no rule fits, and are allowed. Other columns
     are ignored; repeated rows count as pages of their own.
     """
+    levels = tree_levels(rules)
     rule, verdict = matching_rule(rules)
     named = (pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"),
                           url_path(F.col(url_col)).alias("path"))
              .withColumns({"rule": rule, "decided": verdict}))
     # Numbers differ from page to page: with them as wildcards few shapes are left to count.
     segments = F.filter(F.split(F.regexp_replace("path", "[^/]*[0-9][^/]*", VARIES), "/"), lambda s: s != "")
-    named = named.withColumn("shape", F.slice(segments, 1, LEVELS))
+    named = named.withColumn("shape", F.slice(segments, 1, levels))
     shapes = named.groupBy("host", "shape").agg(
         F.count("*").alias("pages"), F.count("decided").alias("labelled"),
         F.count(F.when(F.col("decided") == "block", 1)).alias("blocked"))
     share = (F.col("of_blocked") + PRIOR_PAGES * PRIOR_SHARE) / (F.col("of_labelled") + PRIOR_PAGES)
-    return (named.join(path_templates(stored(shapes, "path-shapes")), ["host", "shape"], "left")
+    return (named.join(path_templates(stored(shapes, "path-shapes"), levels), ["host", "shape"], "left")
             .withColumn("blocked_share", share)
             .select(F.col("page_id").alias(id_col), "host", "path", "rule",
                     F.coalesce("decided", F.when(F.col("blocked_share") > max_blocked, "block"),

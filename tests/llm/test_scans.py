@@ -3,6 +3,7 @@ import re
 
 from rental_close.llm import license_scan, url_filter
 from rental_close.llm.jobs import URL_RULES
+from tests_llm_data import invented_words
 
 PHRASES = {"gpl": "gnu general public license", "apache": "apache license", "cc-by": "cc by", "mit": "mit license"}
 
@@ -93,3 +94,12 @@ def test_small_sections_without_a_rule_stay_allowed(spark):
     verdicts = {(r["host"], r["path"].split("/")[1], r["verdict"]) for r in out.collect()}
     assert verdicts == {(host, section, "block" if section in ("fr", "es") else "allow")
                         for host, sections in sizes.items() for section in sections}
+
+
+def test_a_deep_blocked_section_leaves_its_siblings_allowed(spark):
+    folder = "http://site.org/a/b/c/d"
+    urls = [f"{folder}/{section}/{name}" for section in ("ads", "news", "help") for name in invented_words(60)]
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    out = url_filter.filter_urls(table, [("block", "site.org", "/a/b/c/d/ads/")]).collect()
+    verdicts = {(r["path"].split("/")[5], r["verdict"]) for r in out}
+    assert verdicts == {("ads", "block"), ("news", "allow"), ("help", "allow")}
