@@ -173,9 +173,15 @@ class Store:
         return () if table == "properties" else ("month",)
 
     def _write(self, rows: DataFrame, table: str) -> None:
-        """Overwrite the whole ``properties`` or the months of a fact table that ``rows`` has."""
-        (rows.select(*self._columns(table)).repartition(self.buckets, "property_id")
-         .write.insertInto(self.table_name(table), overwrite=True))
+        """Overwrite the whole ``properties`` or the months of a fact table that ``rows`` has.
+
+        Tasks take whole months of a bucket, as many as make a useful size, so that none has to
+        sort a bucket with all its months and each month still gets one file a bucket.
+        """
+        # Spark deals rows to buckets by this hash.
+        bucket = F.pmod(F.hash("property_id"), F.lit(self.buckets))
+        (rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket", *self._parts(table))
+         .select(*self._columns(table)).write.insertInto(self.table_name(table), overwrite=True))
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Rewrite ``table`` whole with ``rows``, which don't come from the table itself."""

@@ -321,3 +321,24 @@ def test_the_view_over_stored_tables_needs_no_shuffle(spark, root, tmp_path, mon
         spark.sql(f"DROP TABLE {store.table_name(table)}")
     again = load.Store(spark, str(tmp_path))
     assert {t: again.read(t).count() for t in load.TABLES} == rows and all(rows.values())
+
+
+def test_several_tasks_write_a_bucket_and_each_month_stays_in_one_file(spark, root, tmp_path, monkeypatch):
+    sizes = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+             "spark.sql.adaptive.coalescePartitions.parallelismFirst": "true",
+             "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "false",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
+    before = {key: spark.conf.get(key) for key in sizes}
+    for key, value in sizes.items():
+        spark.conf.set(key, value)
+    try:
+        load.initialize_store(spark, root, output=str(tmp_path))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    store = load.Store(spark, str(tmp_path))
+    assert store.buckets == 1
+    for table in ("bookings", "financials", "feedbacks"):
+        files = list((tmp_path / "tables" / table).glob("month=*/part-*.parquet"))
+        assert len(files) == len({f.parent for f in files}) > 1
+        assert len({f.name.split("-")[1] for f in files}) > 1  # the number of the task that wrote it
