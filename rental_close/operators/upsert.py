@@ -40,20 +40,30 @@ def stamp_created_at(in_target, target_created_at, loaded_at: dt.datetime):
     return F.when(in_target, target_created_at).otherwise(local_instant(loaded_at))
 
 
-def upsert_counts(target_keys: DataFrame, batch_keys: DataFrame, keys) -> dict[str, int]:
-    """Distinct batch keys, how many are new or already present, and target keys kept.
+def keys_by_side(target_keys: DataFrame, batch_keys: DataFrame, keys) -> DataFrame:
+    """Each distinct key once, with ``_t`` and ``_b``: whether the target and the batch have it.
 
-    All four numbers come from one aggregate over a ``full_outer`` join of the
-    two key sets.
+    Rows are dealt out by key before they are grouped. A task so holds a share of the keys, not
+    all those of a stored table's bucket. As in ``upsert``, a key with a NULL part equals none of
+    the other side.
     """
     keys = list(keys)
-    t = target_keys.select(*keys).distinct().withColumn("_t", F.lit(1))
-    b = batch_keys.select(*keys).distinct().withColumn("_b", F.lit(1))
-    row = t.join(b, keys, "full_outer").agg(
-        F.count("_b").alias("batch_keys"),
-        F.count(F.when(F.col("_b").isNotNull() & F.col("_t").isNull(), 1)).alias("inserted"),
-        F.count(F.when(F.col("_b").isNotNull() & F.col("_t").isNotNull(), 1)).alias("updated"),
-        F.count(F.when(F.col("_b").isNull(), 1)).alias("kept"),
+    rows = target_keys.select(*keys, F.lit(True).alias("_t"), F.lit(False).alias("_b")).unionByName(
+        batch_keys.select(*keys, F.lit(False).alias("_t"), F.lit(True).alias("_b")))
+    complete = F.lit(True)
+    for key in keys:
+        complete = complete & F.col(key).isNotNull()
+    return (rows.repartition(*keys).groupBy(*keys, F.when(~complete, F.col("_b")).alias("_side"))
+            .agg(F.bool_or("_t").alias("_t"), F.bool_or("_b").alias("_b")).drop("_side"))
+
+
+def upsert_counts(target_keys: DataFrame, batch_keys: DataFrame, keys) -> dict[str, int]:
+    """Distinct batch keys, how many are new or already present, and target keys kept."""
+    row = keys_by_side(target_keys, batch_keys, keys).agg(
+        F.count_if("_b").alias("batch_keys"),
+        F.count_if(F.col("_b") & ~F.col("_t")).alias("inserted"),
+        F.count_if(F.col("_b") & F.col("_t")).alias("updated"),
+        F.count_if(~F.col("_b")).alias("kept"),
     ).first()
     return {k: int(row[k]) for k in ("batch_keys", "inserted", "updated", "kept")}
 

@@ -10,6 +10,7 @@ import pytest
 from close_checks import duck_answer, sf_dir
 from export_expected import export_rows
 
+from rental_close.operators.upsert import keys_by_side, upsert_counts
 from rental_close.plans import exports, load, recovery
 from rental_close.plans.view import consolidated_view
 from rental_close.reference_sql import reference_sql
@@ -342,3 +343,17 @@ def test_several_tasks_write_a_bucket_and_each_month_stays_in_one_file(spark, ro
         files = list((tmp_path / "tables" / table).glob("month=*/part-*.parquet"))
         assert len(files) == len({f.parent for f in files}) > 1
         assert len({f.name.split("-")[1] for f in files}) > 1  # the number of the task that wrote it
+
+
+def test_keys_are_dealt_out_before_they_are_grouped(spark, root, tmp_path):
+    load.upsert_bookings(spark, root, output=str(tmp_path))
+    bookings, keys = load.Store(spark, str(tmp_path)).read("bookings"), ["property_id", "month"]
+    plan = keys_by_side(bookings, bookings, keys)._jdf.queryExecution().executedPlan().toString()
+    above, _, below = plan.partition("Exchange hashpartitioning")
+    assert "Aggregate" in above and "Scan" in below and "Aggregate" not in below
+
+
+def test_upsert_counts_take_each_key_once_and_match_no_null(spark):
+    target = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 1), (None, 1)], "k string, n int")
+    batch = spark.createDataFrame([("a", 1), ("c", 1), ("c", 1), (None, 1)], "k string, n int")
+    assert upsert_counts(target, batch, ["k", "n"]) == {"batch_keys": 3, "inserted": 2, "updated": 1, "kept": 3}
