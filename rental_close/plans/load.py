@@ -196,6 +196,21 @@ class Store:
         self._write(rows, table)
         write_marker(self.spark, self.table_path(table) + ".built", "")
 
+    def count_upsert(self, table: str, batch: DataFrame) -> dict[str, int]:
+        """What an upsert of ``batch`` would do: its keys, how many are new or present, and keys kept.
+
+        A stored fact has one row a key, so the months that the batch lacks are kept row by row;
+        only the keys of its own months are compared.
+        """
+        target = self.read(table)
+        if not self._parts(table):
+            return upsert_counts(target, batch, KEYS[table])
+        # The months of one batch are bounded by the calendar; they prune the read.
+        months = [r.month for r in batch.select("month").distinct().collect()]
+        touched = F.coalesce(F.col("month").isin(months), F.lit(False))
+        counts = upsert_counts(target.where(F.col("month").isin(months)), batch, KEYS[table])
+        return counts | {"kept": counts["kept"] + target.where(~touched).count()}
+
     def upsert(self, table: str, batch: DataFrame, loaded_at: dt.datetime) -> None:
         """Upsert ``batch``; fact tables rewrite only the months the batch touches."""
         target = self.read(table)
@@ -332,7 +347,7 @@ def plan_load(store: Store, snapshot_rows: DataFrame | None, cons_period: str |
             batches["feedbacks"] = feedbacks_batch(feedback_rows)
     for table in periods:
         if table in batches:
-            counts_of[table] = (lambda t=table: upsert_counts(store.read(t), batches[t], KEYS[t]))
+            counts_of[table] = (lambda t=table: store.count_upsert(t, batches[t]))
         else:
             counts_of[table] = (lambda t=table: store.read(t).count())
     counted = side_by_side(counts_of)

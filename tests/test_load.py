@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from close_checks import duck_answer, sf_dir
 from export_expected import export_rows
+from pyspark.sql import functions as F
 
 from rental_close.operators.upsert import keys_by_side, upsert_counts
 from rental_close.plans import exports, load, recovery
@@ -357,3 +358,23 @@ def test_upsert_counts_take_each_key_once_and_match_no_null(spark):
     target = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 1), (None, 1)], "k string, n int")
     batch = spark.createDataFrame([("a", 1), ("c", 1), ("c", 1), (None, 1)], "k string, n int")
     assert upsert_counts(target, batch, ["k", "n"]) == {"batch_keys": 3, "inserted": 2, "updated": 1, "kept": 3}
+
+
+def test_a_load_compares_only_the_keys_of_its_months(spark, root, tmp_path, monkeypatch):
+    load.upsert_bookings(spark, root, output=str(tmp_path))
+    store, compared = load.Store(spark, str(tmp_path)), []
+
+    def counts(target, batch, keys):
+        compared.append({r.month for r in target.select("month").distinct().collect()})
+        return upsert_counts(target, batch, keys)
+
+    monkeypatch.setattr(load, "upsert_counts", counts)
+    bookings, month = store.read("bookings"), dt.date(2025, 11, 1)
+    stored = bookings.where(bookings.month == month)
+    new = stored.limit(1).withColumn("property_id", F.lit("new"))
+    batch = stored.unionByName(new)
+    n = stored.count()
+    assert store.count_upsert("bookings", batch) == {
+        "batch_keys": n + 1, "inserted": 1, "updated": n, "kept": bookings.count() - n}
+    assert store.count_upsert("bookings", batch.limit(0))["kept"] == bookings.count()
+    assert compared == [{month}, set()]
